@@ -92,26 +92,41 @@ def band_histogram(
     lo: str = "min_income",
     hi: str = "max_income",
     label: str = "wage_band",
+    band_keys: Sequence[str] = (),
     closed: str = "both",
     exclude: Sequence[str] = ("Alls",),
+    bucket: float = 100_000.0,
 ) -> DataFrame:
     """Count and percent of each group's rows in each band, zero cells included.
 
     ``closed='both'`` counts a boundary value in both adjacent bands;
     ``'left'`` makes bands ``[lo, hi)``.  A null upper bound is open.  The
-    denominator is every row of the group with a value.  Rows are first
-    reduced to counts per (group, value), then range-joined to the bands,
-    which are few and broadcast after a size check.
+    denominator is every row of the group with a value.  ``band_keys`` name
+    band sets (for example one per source file); each set gets its own
+    histogram.
+
+    Rows are first reduced to counts per (group, value).  The range join is
+    an equi-join on fixed-width buckets: each band is exploded into the
+    buckets it spans and each value looks up its own bucket, so the cost
+    grows with rows plus band-buckets rather than rows times bands.
     """
+    keys = list(band_keys)
     kept = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     if exclude:
         kept = kept.where(~F.col(group).isin(*exclude))
     per_value = kept.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = per_value.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket)).cast("long"))
     totals = per_value.groupBy(group).agg(F.sum("_n").alias("_total"))
-    b = bands.select(F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct()
+    top = per_value.agg(F.max("_bucket")).first()[0]
+    top = 0 if top is None else int(top)
+    b = bands.select(*keys, F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct()
+    first = F.floor(F.col("band_lo") / F.lit(bucket)).cast("long")
+    last = F.coalesce(F.floor(F.col("band_hi") / F.lit(bucket)).cast("long"), F.greatest(first, F.lit(top)))
+    spans = b.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, F.least(last, F.greatest(first, F.lit(top))))))
     upper = F.col("band_hi").isNull() | (F.col(value) <= F.col("band_hi") if closed == "both" else F.col(value) < F.col("band_hi"))
-    cond = (F.col(value) >= F.col("band_lo")) & upper
-    hits = per_value.join(broadcast_if_small(b, 100_000), cond, "inner").groupBy(group, "band").agg(F.sum("_n").alias("count"))
-    grid = totals.crossJoin(F.broadcast(b.select("band", "band_lo", "band_hi")))
-    out = grid.join(hits, [group, "band"], "left").withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
+    hits = per_value.join(spans, "_bucket").where((F.col(value) >= F.col("band_lo")) & upper)
+    counts = hits.groupBy(group, *keys, "band", "band_lo").agg(F.sum("_n").alias("count"))
+    grid = totals.crossJoin(broadcast_if_small(b))
+    out = grid.join(counts, [group, *keys, "band", "band_lo"], "left")
+    out = out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
     return out.withColumn("percent", F.col("count") * F.lit(100.0) / F.col("_total")).drop("_total")
