@@ -28,7 +28,8 @@ def attach_profile(
     """
     prof = profile.select(*on, *[F.col(c).alias(prefix + c) for c in cols]).withColumn("_hit", F.lit(True))
     joined = df.join(broadcast_if_small(prof), list(on), "left")
-    scope = F.lit(True) if in_scope is None else in_scope
+    scope = F.lit(True) if in_scope is None else F.coalesce(in_scope, F.lit(False))
+    exempt = F.coalesce(exempt, F.lit(False))
     miss = F.raise_error(F.concat(F.lit("no profile row for "), F.to_json(F.struct(*[F.col(k) for k in on]))))
     out = joined.withColumns(
         {
