@@ -202,8 +202,8 @@ def group_means_job(spark: SparkSession, folder: str) -> DataFrame:
 
 GROUP_MEANS_SQL = """
 SELECT tax_year, gender, age, count(*) AS people,
-       avg((CASE WHEN isnan(wages) THEN NULL ELSE wages END)) AS wages, avg((CASE WHEN isnan(capital_gains) THEN NULL ELSE capital_gains END)) AS capital_gains,
-       avg((CASE WHEN isnan(other_income) THEN NULL ELSE other_income END)) AS other_income, avg((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END)) AS total_income
+       avg((CASE WHEN lower(wages::VARCHAR) LIKE '%nan' THEN NULL ELSE wages END)) AS wages, avg((CASE WHEN lower(capital_gains::VARCHAR) LIKE '%nan' THEN NULL ELSE capital_gains END)) AS capital_gains,
+       avg((CASE WHEN lower(other_income::VARCHAR) LIKE '%nan' THEN NULL ELSE other_income END)) AS other_income, avg((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END)) AS total_income
 FROM residents WHERE gender IS NOT NULL AND age IS NOT NULL AND tax_year IS NOT NULL
 GROUP BY tax_year, gender, age"""
 
@@ -224,9 +224,9 @@ def top_tail_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOP_TAIL_SQL = """
-WITH t AS (SELECT quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0.999) AS threshold FROM residents)
+WITH t AS (SELECT quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0.999) AS threshold FROM residents)
 SELECT person_id, tax_year, recorded_at, total_income, threshold
-FROM residents, t WHERE (CASE WHEN isnan(total_income) THEN NULL ELSE total_income END) >= threshold"""
+FROM residents, t WHERE (CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END) >= threshold"""
 
 
 def top_tail_approx_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,11 +256,11 @@ def occupation_income_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 OCCUPATION_INCOME_STATS_SQL = """
 SELECT tax_year, age, gender, occupation, count(*) AS count,
        count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY tax_year, age, gender) AS probability,
-       quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0.0) AS income_min,
-       quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0.25) AS income_p25,
-       quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0.5) AS income_p50,
-       quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0.75) AS income_p75,
-       quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 1.0) AS income_max
+       quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0.0) AS income_min,
+       quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0.25) AS income_p25,
+       quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0.5) AS income_p50,
+       quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0.75) AS income_p75,
+       quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 1.0) AS income_max
 FROM residents
 WHERE tax_year IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL AND occupation IS NOT NULL
 GROUP BY tax_year, age, gender, occupation"""
@@ -301,7 +301,7 @@ def format_amounts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 FORMAT_AMOUNTS_SQL = """
 SELECT person_id, tax_year, recorded_at, total_income,
-       replace(format('{:,}', round_even((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0)::BIGINT), ',', '.') AS text
+       replace(format('{:,}', round_even((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0)::BIGINT), ',', '.') AS text
 FROM residents"""
 
 
@@ -422,7 +422,7 @@ def draw_cascade_job(spark: SparkSession, folder: str) -> DataFrame:
 _K = "person_id::VARCHAR || ':' || tax_year::VARCHAR"
 
 DRAW_CASCADE_SQL = f"""
-WITH c AS (SELECT *, (CASE WHEN isnan(total_income) THEN NULL ELSE total_income END) AS _x FROM residents)
+WITH c AS (SELECT *, (CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END) AS _x FROM residents)
 SELECT person_id, tax_year, recorded_at,
   CASE WHEN age IS NULL THEN NULL
        WHEN age < 13 THEN 'Student'
@@ -443,7 +443,7 @@ def jitter_clipped_job(spark: SparkSession, folder: str) -> DataFrame:
 def _jitter_sql(c: str) -> str:
     z = f"(sqrt(-2.0 * ln({uniform_sql(_K, c + '1')})) * cos(2.0 * pi() * {uniform_sql(_K, c + '2')}))"
     f = f"least(1.15, greatest(0.85, 1.0 + (CASE WHEN age >= 90 THEN 0.03 ELSE 0.08 END) * {z}))"
-    return f"CASE WHEN age IS NULL OR (CASE WHEN isnan({c}) THEN NULL ELSE {c} END) IS NULL THEN NULL ELSE round_even((CASE WHEN isnan({c}) THEN NULL ELSE {c} END) * {f}, 0) END"
+    return f"CASE WHEN age IS NULL OR (CASE WHEN lower({c}::VARCHAR) LIKE '%nan' THEN NULL ELSE {c} END) IS NULL THEN NULL ELSE round_even((CASE WHEN lower({c}::VARCHAR) LIKE '%nan' THEN NULL ELSE {c} END) * {f}, 0) END"
 
 
 JITTER_CLIPPED_SQL = f"""
@@ -464,7 +464,7 @@ def taper_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _taper_sql(c: str) -> str:
-    return f"CASE WHEN age >= 85 THEN round_even((CASE WHEN isnan({c}) THEN NULL ELSE {c} END) * greatest(0.98, 1.0 - (age - 85) * 0.001), 0) ELSE {c} END"
+    return f"CASE WHEN age >= 85 THEN round_even((CASE WHEN lower({c}::VARCHAR) LIKE '%nan' THEN NULL ELSE {c} END) * greatest(0.98, 1.0 - (age - 85) * 0.001), 0) ELSE {c} END"
 
 
 TAPER_SQL = f"""
@@ -474,7 +474,7 @@ WITH t AS (
   FROM residents
 )
 SELECT person_id, tax_year, recorded_at, age, wages, capital_gains, other_income,
-       CASE WHEN age >= 85 THEN (CASE WHEN isnan(wages) THEN NULL ELSE wages END) + (CASE WHEN isnan(capital_gains) THEN NULL ELSE capital_gains END) + (CASE WHEN isnan(other_income) THEN NULL ELSE other_income END)
+       CASE WHEN age >= 85 THEN (CASE WHEN lower(wages::VARCHAR) LIKE '%nan' THEN NULL ELSE wages END) + (CASE WHEN lower(capital_gains::VARCHAR) LIKE '%nan' THEN NULL ELSE capital_gains END) + (CASE WHEN lower(other_income::VARCHAR) LIKE '%nan' THEN NULL ELSE other_income END)
             ELSE _total END AS total_income
 FROM t"""
 
@@ -516,10 +516,10 @@ def boost_tail_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BOOST_TAIL_SQL = """
-WITH t AS (SELECT quantile_cont((CASE WHEN isnan(total_income) THEN NULL ELSE total_income END), 0.999) AS threshold FROM residents),
+WITH t AS (SELECT quantile_cont((CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END), 0.999) AS threshold FROM residents),
 h AS (
-  SELECT r.*, coalesce((CASE WHEN isnan(r.total_income) THEN NULL ELSE r.total_income END) >= t.threshold AND r.age >= 65
-                       AND (CASE WHEN isnan(r.capital_gains) THEN NULL ELSE r.capital_gains END) IS NOT NULL, false) AS hit
+  SELECT r.*, coalesce((CASE WHEN lower(r.total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE r.total_income END) >= t.threshold AND r.age >= 65
+                       AND (CASE WHEN lower(r.capital_gains::VARCHAR) LIKE '%nan' THEN NULL ELSE r.capital_gains END) IS NOT NULL, false) AS hit
   FROM residents r, t
 ),
 b AS (

@@ -3,7 +3,7 @@
 # Person records with NaN read as null.
 CLEAN_RESIDENTS = """
 clean AS (
-  SELECT *, (CASE WHEN isnan(total_income) THEN NULL ELSE total_income END) AS _x, (CASE WHEN isnan(capital_gains) THEN NULL ELSE capital_gains END) AS _g
+  SELECT *, (CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END) AS _x, (CASE WHEN lower(capital_gains::VARCHAR) LIKE '%nan' THEN NULL ELSE capital_gains END) AS _g
   FROM residents
 )"""
 
