@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsmith.functions.numbers import null_if_nan
-from statsmith.operators.common import as_list
+from statsmith.operators.common import as_list, broadcast_if_small
+from statsmith.session import ensure_checkpoint_dir
 
 # Most distinct values ranked in one task when a global quantile is exact.
 CANDIDATE_LIMIT = 2_000_000
@@ -78,35 +79,141 @@ def approx_quantile(df: DataFrame, value: str, q: float, accuracy: int = 100_000
     return df.agg(F.percentile_approx(x, F.lit(q), accuracy)).first()[0]
 
 
-def grouped_exact_quantiles(df: DataFrame, keys: str | Sequence[str], value: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+# Largest group, in known values, whose values are ranked whole in one task.
+WHOLE_GROUP_LIMIT = 1_000_000
+
+
+def grouped_exact_quantiles(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    value: str,
+    qs: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = 10_000,
+    whole_group_limit: int = WHOLE_GROUP_LIMIT,
+) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group, plus ``count`` of rows.
 
-    One row per group present (null values still count in ``count``).
-    Duplicates are combined map-side by counting ``(keys, value)`` pairs, so a
-    hot group is split across reducers by value; the running sum over a
-    group's distinct values is a sorted, spillable window.
+    One row per group present (null values still count in ``count``).  A
+    quantile ``q`` of a group with ``n`` known values lies between the order
+    statistics ``k = floor(q (n - 1))`` and ``k + 1``.
+
+    One aggregate gives each group's counts, minimum and maximum.  If no
+    group holds more than ``whole_group_limit`` known values, each group's
+    distinct values are ranked whole.  Otherwise the aggregate also sketches a
+    bracket around each wanted quantile, is checkpointed to the shared folder,
+    and only the values inside the brackets are ranked, so a group holding a
+    third of all rows costs a few thousandths of its size in one task (see
+    ``_ranked_in_brackets``).  Both ways are exact.
     """
     keys = as_list(keys)
+    qs = [float(q) for q in qs]
     x = null_if_nan(F.col(value))
-    pairs = df.select(*keys, x.alias("_x")).groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    rows = df.select(*keys, x.alias("_x"))
+    inner = [i for i, q in enumerate(qs) if 0.0 < q < 1.0]
+    slack = 3.0 / accuracy
+    probes = [p for i in inner for p in (max(0.0, qs[i] - slack), min(1.0, qs[i] + slack))]
+    aggs = [F.count(F.lit(1)).alias("count"), F.count("_x").alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max")]
+    if not inner:
+        groups = rows.groupBy(*keys).agg(*aggs)
+        return groups.select(*keys, "count", *[F.col("_min" if q <= 0.0 else "_max").alias(n) for q, n in zip(qs, names)])
+    groups = rows.groupBy(*keys).agg(*aggs)
+    largest = groups.agg(F.max("_n")).first()[0] or 0
+    if largest <= whole_group_limit:
+        picks = _ranked_whole(rows, keys, qs, inner)
+    else:
+        ensure_checkpoint_dir(df.sparkSession)
+        groups = rows.groupBy(*keys).agg(*aggs, F.percentile_approx("_x", probes, accuracy).alias("_probe")).checkpoint()
+        picks = _ranked_in_brackets(rows, groups, keys, qs, inner)
+    out = groups.join(picks, keys, "left")
+    cols = {}
+    for i, (q, name) in enumerate(zip(qs, names)):
+        if q <= 0.0:
+            cols[name] = F.col("_min")
+        elif q >= 1.0:
+            cols[name] = F.col("_max")
+        else:
+            pos = F.lit(q) * (F.col("_n") - F.lit(1)).cast("double")
+            frac = pos - F.floor(pos)
+            a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
+            cols[name] = a + (b - a) * frac
+    return out.select(*keys, "count", *[c.alias(n) for n, c in cols.items()])
+
+
+def _order_statistics(n: Column, q: float) -> tuple[Column, Column]:
+    k = F.floor(F.lit(q) * (n - F.lit(1)).cast("double")).cast("long")
+    return k, F.least(k + F.lit(1), n - F.lit(1))
+
+
+def _ranked_whole(rows: DataFrame, keys: list[str], qs: list[float], inner: list[int]) -> DataFrame:
+    """Order statistics ``_a<i>``, ``_b<i>`` per group from a running count over all its distinct values."""
+    known = rows.where(F.col("_x").isNotNull())
+    pairs = known.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
     group = Window.partitionBy(*keys)
-    running = group.orderBy(F.col("_x").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = F.when(F.col("_x").isNotNull(), F.col("_c")).otherwise(F.lit(0))
-    ranked = pairs.withColumn("_n", F.sum(known).over(group)).withColumn("_cum", F.sum(known).over(running))
-    aggs = [F.sum("_c").alias("count")]
-    for q, name in zip(qs, names):
-        pos = F.lit(float(q)) * (F.col("_n") - F.lit(1)).cast("double")
-        i = F.floor(pos)
-        j = F.least(i + F.lit(1), F.col("_n") - F.lit(1))
-        lo = F.min(F.when(F.col("_x").isNotNull() & (F.col("_cum") > i), F.col("_x")))
-        hi = F.min(F.when(F.col("_x").isNotNull() & (F.col("_cum") > j), F.col("_x")))
-        frac = F.first(pos - i)
-        aggs += [lo.alias(f"_{name}_lo"), hi.alias(f"_{name}_hi"), frac.alias(f"_{name}_f")]
-    out = ranked.groupBy(*keys).agg(*aggs)
-    for name in names:
-        lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-        out = out.withColumn(name, lo + (hi - lo) * f).drop(f"_{name}_lo", f"_{name}_hi", f"_{name}_f")
-    return out
+    running = group.orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = pairs.withColumn("_n", F.sum("_c").over(group)).withColumn("_cum", F.sum("_c").over(running))
+    aggs = []
+    for i in inner:
+        k, k2 = _order_statistics(F.col("_n"), qs[i])
+        aggs += [
+            F.min(F.when(F.col("_cum") > k, F.col("_x"))).alias(f"_a{i}"),
+            F.min(F.when(F.col("_cum") > k2, F.col("_x"))).alias(f"_b{i}"),
+        ]
+    return ranked.groupBy(*keys).agg(*aggs)
+
+
+def _ranked_in_brackets(rows: DataFrame, groups: DataFrame, keys: list[str], qs: list[float], inner: list[int]) -> DataFrame:
+    """Order statistics ``_a<i>``, ``_b<i>`` per group, ranking only values inside sketch brackets.
+
+    A count of the values below each bracket and up to its top checks that
+    the bracket holds both order statistics; a side that misses is opened,
+    so the ranks stay exact whatever the sketch returned.  The checked
+    brackets are checkpointed; then the values inside a bracket are counted
+    per distinct value and ranked per group and quantile, starting from the
+    count below the bracket.
+    """
+    known = rows.where(F.col("_x").isNotNull())
+    cols = []
+    for j, i in enumerate(inner):
+        k, k2 = _order_statistics(F.col("_n"), qs[i])
+        cols += [k.alias(f"_k{i}"), k2.alias(f"_k2{i}"), F.get(F.col("_probe"), 2 * j).alias(f"_lo{i}"),
+                 F.get(F.col("_probe"), 2 * j + 1).alias(f"_hi{i}")]
+    brackets = groups.where(F.col("_n") > 0).select(*keys, *cols)
+    checks = known.join(broadcast_if_small(brackets), keys).groupBy(*keys).agg(
+        *[F.count_if(F.col("_x") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in inner],
+        *[F.count_if(F.col("_x") <= F.col(f"_hi{i}")).alias(f"_upto{i}") for i in inner],
+    )
+    fixed_cols = []
+    for i in inner:
+        low_ok = F.col(f"_below{i}") <= F.col(f"_k{i}")
+        high_ok = F.col(f"_upto{i}") >= F.col(f"_k2{i}") + F.lit(1)
+        fixed_cols += [
+            F.when(low_ok, F.col(f"_lo{i}")).alias(f"_lo{i}"),
+            F.when(low_ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_below{i}"),
+            F.when(high_ok, F.col(f"_hi{i}")).alias(f"_hi{i}"),
+            F.col(f"_k{i}"),
+            F.col(f"_k2{i}"),
+        ]
+    fixed = brackets.join(checks, keys).select(*keys, *fixed_cols).checkpoint()
+    tags = []
+    for i in inner:
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        inside = (lo.isNull() | (F.col("_x") >= lo)) & (hi.isNull() | (F.col("_x") <= hi))
+        tag = F.struct(F.lit(i).alias("i"), F.col(f"_below{i}").alias("below"), F.col(f"_k{i}").alias("k"), F.col(f"_k2{i}").alias("k2"))
+        tags.append(F.when(inside, tag))
+    cand = known.join(broadcast_if_small(fixed), keys).select(
+        *keys, "_x", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_t")
+    )
+    pairs = cand.groupBy(*keys, "_t", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys, F.col("_t.i")).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = pairs.withColumn("_cum", F.sum("_c").over(running) + F.col("_t.below"))
+    picks = ranked.groupBy(*keys, F.col("_t.i").alias("_i")).agg(
+        F.min(F.when(F.col("_cum") > F.col("_t.k"), F.col("_x"))).alias("_a"),
+        F.min(F.when(F.col("_cum") > F.col("_t.k2"), F.col("_x"))).alias("_b"),
+    )
+    return picks.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == F.lit(i), F.col(c))).alias(f"{c}{i}") for i in inner for c in ("_a", "_b")]
+    )
 
 
 def grouped_approx_quantiles(

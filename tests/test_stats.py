@@ -42,7 +42,7 @@ def test_grouped_exact_quantiles_match_numpy(spark):
     rows += [("hot", None), ("hot", float("nan")), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     qs = (0.0, 0.1, 0.5, 0.999, 1.0)
-    out = grouped_exact_quantiles(df, ["g"], "x", qs, [f"q{i}" for i in range(len(qs))]).collect()
+    out = grouped_exact_quantiles(df, ["g"], "x", qs, [f"q{i}" for i in range(len(qs))], whole_group_limit=0).collect()
     for r in out:
         xs = [x for g, x in rows if g == r.g and x is not None and x == x]
         assert r["count"] == sum(1 for g, _ in rows if g == r.g)
@@ -137,3 +137,20 @@ def test_ledger_totals_fill_absent_groups(spark):
     df = spark.createDataFrame([(1, "A", 1000.0), (1, "A", None), (2, "B", 500.0), (2, "X", 7.0)], "wb int, part string, amount double")
     got = {(r.wb, r.part): r.amount for r in ledger_totals(df, ["wb"], "part", ["A", "B"], "amount", scale=1000.0).collect()}
     assert got == {(1, "A"): 1.0, (1, "B"): 0.0, (2, "A"): 0.0, (2, "B"): 0.5}
+
+
+@pytest.mark.parametrize("accuracy", [20, 200, 10_000])
+@pytest.mark.parametrize("whole_group_limit", [0, 1_000_000])
+def test_grouped_exact_quantiles_with_coarse_sketches(spark, accuracy, whole_group_limit):
+    rng = random.Random(accuracy)
+    rows = [("hot", float(rng.randint(0, 5_000))) for _ in range(20_000)]
+    rows += [("tied", 5.0)] * 3_000 + [("tied", 6.0)] * 10 + [("one", 3.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(7)
+    qs = (0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0)
+    names = [f"q{i}" for i in range(len(qs))]
+    out = grouped_exact_quantiles(df, "g", "x", qs, names, accuracy=accuracy, whole_group_limit=whole_group_limit).collect()
+    assert len(out) == 3
+    for r in out:
+        xs = [x for g, x in rows if g == r.g]
+        for i, q in enumerate(qs):
+            assert r[f"q{i}"] == pytest.approx(float(np.quantile(xs, q))), (r.g, q)
