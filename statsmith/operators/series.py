@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from statsmith.operators.common import as_list
 
 
-def _neighbours(df: DataFrame, axis: str, col: str, keys: list[str]):
+def _neighbours(axis: str, col: str, keys: list[str]):
+    """Nearest known ``(axis, value)`` at or before and at or after each point.
+
+    Two running frames (ascending and descending), so each series is sorted
+    twice whatever the number of columns: every column's neighbours share the
+    same two window operators.
+    """
     up = Window.partitionBy(*keys).orderBy(F.col(axis).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     down = Window.partitionBy(*keys).orderBy(F.col(axis).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.when(F.col(col).isNotNull(), F.struct(F.col(axis).alias("a"), F.col(col).alias("v")))
@@ -23,6 +29,15 @@ def _neighbours(df: DataFrame, axis: str, col: str, keys: list[str]):
     return prev, nxt
 
 
+def _with_neighbours(df: DataFrame, axis: str, cols: Sequence[str], keys: list[str]) -> DataFrame:
+    both = {}
+    for c in cols:
+        prev, nxt = _neighbours(axis, c, keys)
+        both[f"_{c}_prev"] = prev
+        both[f"_{c}_next"] = nxt
+    return df.withColumns(both)
+
+
 def interpolate_linear(df: DataFrame, axis: str, cols: Sequence[str], keys: str | Sequence[str] | None = None) -> DataFrame:
     """Fill inner gaps on a straight line between the nearest known points.
 
@@ -30,25 +45,21 @@ def interpolate_linear(df: DataFrame, axis: str, cols: Sequence[str], keys: str
     trailing gaps take the last known value.  Known values are unchanged.
     """
     keys = as_list(keys)
-    out = df
+    out = _with_neighbours(df, axis, cols, keys)
+    filled = {}
     for c in cols:
-        prev, nxt = _neighbours(out, axis, c, keys)
-        out = out.withColumn(f"_{c}_prev", prev).withColumn(f"_{c}_next", nxt)
         p, n = F.col(f"_{c}_prev"), F.col(f"_{c}_next")
         line = p["v"] + (n["v"] - p["v"]) * (F.col(axis) - p["a"]) / (n["a"] - p["a"])
-        filled = F.when(F.col(c).isNotNull(), F.col(c)).when(p.isNull(), F.lit(None)).when(n.isNull(), p["v"]).otherwise(line)
-        out = out.withColumn(c, filled.cast("double")).drop(f"_{c}_prev", f"_{c}_next")
-    return out
+        filled[c] = F.when(F.col(c).isNotNull(), F.col(c)).when(p.isNull(), F.lit(None)).when(n.isNull(), p["v"]).otherwise(line).cast("double")
+    return out.withColumns(filled).drop(*[f"_{c}_{s}" for c in cols for s in ("prev", "next")])
 
 
 def fill_edges(df: DataFrame, axis: str, cols: Sequence[str], keys: str | Sequence[str] | None = None) -> DataFrame:
     """Backward fill, then forward fill: a null takes the next known value, else the previous."""
     keys = as_list(keys)
-    out = df
-    for c in cols:
-        prev, nxt = _neighbours(out, axis, c, keys)
-        out = out.withColumn(c, F.coalesce(F.col(c), nxt["v"], prev["v"]).cast("double"))
-    return out
+    out = _with_neighbours(df, axis, cols, keys)
+    filled = {c: F.coalesce(F.col(c), F.col(f"_{c}_next")["v"], F.col(f"_{c}_prev")["v"]).cast("double") for c in cols}
+    return out.withColumns(filled).drop(*[f"_{c}_{s}" for c in cols for s in ("prev", "next")])
 
 
 def pin_ranges(
@@ -62,21 +73,17 @@ def pin_ranges(
     """Set an inclusive axis range to 0 and hold later points at one point's value.
 
     Points in ``zero`` become 0; points in ``plateau`` take the group's value
-    at ``plateau[0]`` (null if that value is null).
+    at ``plateau[0]`` (null if that value is null).  One window for all columns.
     """
     keys = as_list(keys)
     group = Window.partitionBy(*keys)
     x = F.col(axis)
-    out = df
-    for c in cols:
-        anchor = F.max(F.when(x == F.lit(plateau[0]), F.col(c))).over(group)
-        out = out.withColumn(
-            c,
-            F.when(x.between(zero[0], zero[1]), F.lit(0.0))
-            .when(x.between(plateau[0], plateau[1]), anchor)
-            .otherwise(F.col(c)),
-        )
-    return out
+    anchors = df.withColumns({f"_{c}_anchor": F.max(F.when(x == F.lit(plateau[0]), F.col(c))).over(group) for c in cols})
+    pinned = {
+        c: F.when(x.between(zero[0], zero[1]), F.lit(0.0)).when(x.between(plateau[0], plateau[1]), F.col(f"_{c}_anchor")).otherwise(F.col(c))
+        for c in cols
+    }
+    return anchors.withColumns(pinned).drop(*[f"_{c}_anchor" for c in cols])
 
 
 def smooth_centered(df: DataFrame, axis: str, cols: Sequence[str], width: int = 5, keys: str | Sequence[str] | None = None) -> DataFrame:
