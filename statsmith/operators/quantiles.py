@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from statsmith.functions.numbers import null_if_nan
 from statsmith.operators.common import as_list, broadcast_if_small
-from statsmith.session import ensure_checkpoint_dir
+from statsmith.session import materialize
 
 # Most distinct values ranked in one task when a global quantile is exact.
 CANDIDATE_LIMIT = 2_000_000
@@ -101,7 +101,7 @@ def grouped_exact_quantiles(
     One aggregate gives each group's counts, minimum and maximum.  If no
     group holds more than ``whole_group_limit`` known values, each group's
     distinct values are ranked whole.  Otherwise the aggregate also sketches a
-    bracket around each wanted quantile, is checkpointed to the shared folder,
+    bracket around each wanted quantile, is written once to the shared folder,
     and only the values inside the brackets are ranked, so a group holding a
     third of all rows costs a few thousandths of its size in one task (see
     ``_ranked_in_brackets``).  Both ways are exact.
@@ -122,8 +122,7 @@ def grouped_exact_quantiles(
     if largest <= whole_group_limit:
         picks = _ranked_whole(rows, keys, qs, inner)
     else:
-        ensure_checkpoint_dir(df.sparkSession)
-        groups = rows.groupBy(*keys).agg(*aggs, F.percentile_approx("_x", probes, accuracy).alias("_probe")).checkpoint()
+        groups = materialize(rows.groupBy(*keys).agg(*aggs, F.percentile_approx("_x", probes, accuracy).alias("_probe")), "quantile_groups")
         picks = _ranked_in_brackets(rows, groups, keys, qs, inner)
     out = groups.join(picks, keys, "left")
     cols = {}
@@ -168,7 +167,7 @@ def _ranked_in_brackets(rows: DataFrame, groups: DataFrame, keys: list[str], qs:
     A count of the values below each bracket and up to its top checks that
     the bracket holds both order statistics; a side that misses is opened,
     so the ranks stay exact whatever the sketch returned.  The checked
-    brackets are checkpointed; then the values inside a bracket are counted
+    brackets are written once to the shared folder; then the values inside a bracket are counted
     per distinct value and ranked per group and quantile, starting from the
     count below the bracket.
     """
@@ -194,7 +193,7 @@ def _ranked_in_brackets(rows: DataFrame, groups: DataFrame, keys: list[str], qs:
             F.col(f"_k{i}"),
             F.col(f"_k2{i}"),
         ]
-    fixed = brackets.join(checks, keys).select(*keys, *fixed_cols).checkpoint()
+    fixed = materialize(brackets.join(checks, keys).select(*keys, *fixed_cols), "quantile_brackets")
     tags = []
     for i in inner:
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")

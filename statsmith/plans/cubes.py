@@ -194,14 +194,15 @@ SELECT doc_id, age, unnest(range(1, population + 1))::BIGINT AS ordinal FROM dis
 )
 
 
-def numbered_persons(spark: SparkSession, folder: str) -> DataFrame:
+def numbered_persons(spark: SparkSession, folder: str, counts: DataFrame | None = None) -> DataFrame:
     """Expanded persons with gap-free ids per document, in age then ordinal order.
 
-    Offsets come from a running sum over the small count table, so the
+    ``counts`` is the dense age distribution (built from the cubes if not
+    given).  Offsets come from a running sum over that small table, so the
     expanded rows are never sorted or numbered globally.
     """
-    counts = running_offset(build_age_distribution_frame(spark, folder), "age", "population", "doc_id")
-    rows = expand_counts(counts, "population", ["doc_id", "age"])
+    counts = build_age_distribution_frame(spark, folder) if counts is None else counts
+    rows = expand_counts(running_offset(counts, "age", "population", "doc_id"), "population", ["doc_id", "age"])
     return rows.withColumn("row_id", (F.col("offset") + F.col("ordinal")).cast("long"))
 
 

@@ -11,7 +11,8 @@ from statsmith.functions.text import clean_header_name, path_kind, split_delimit
 from statsmith.operators.joins import band_histogram, reprice_by_index
 from statsmith.operators.stats import distinct_values, latest_row
 from statsmith.presets import HEADER_RENAMES, OCCUPATIONS, WAGE_SHARE_COLUMNS
-from statsmith.session import table_path
+from statsmith.operators.common import broadcast_if_small
+from statsmith.session import materialize, table_path
 from statsmith.sources.cubes import NUMBER_PATTERN
 from statsmith.sources.delimited import field_by_name, file_headers, long_fields, split_lines
 from statsmith.sources.tables import read_table, replace_table
@@ -357,7 +358,9 @@ def load_landing_files_job(spark: SparkSession, folder: str) -> DataFrame:
     (decimal point or decimal comma), else ``string``.  Files sharing a
     header layout are written together, partitioned by table name, so each
     table is its own folder (``table=<stem>``); the loop runs once per
-    distinct layout, not per file.  Returns one row per table and column with
+    distinct layout, not per file.  The inferred schema (one row per file
+    and column) is written once, so the inference is not repeated per
+    layout; each layout's file keys join by broadcast when they are few.  Returns one row per table and column with
     its type and row count.
     """
     lines = file_lines(spark, folder)
@@ -376,13 +379,13 @@ def load_landing_files_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = schema.withColumn("name", names).withColumn(
         "type", F.element_at(F.array(F.lit("bigint"), F.lit("double"), F.lit("string")), F.coalesce(F.col("_rank"), F.lit(2)) + 1)
     )
-    schema = schema.join(stems, "file_id")
-    layout = schema.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "name", "type"))).alias("layout"))
+    schema = materialize(schema.join(stems, "file_id"), "landing_schema")
+    layout = schema.groupBy("file_id", "table").agg(F.array_sort(F.collect_list(F.struct("position", "name", "type"))).alias("layout"))
     layouts = [r["layout"] for r in layout.select("layout").distinct().collect()]
     base = table_path(spark, "landing")
     for cols in layouts:
         ids = layout.where(F.col("layout") == F.lit(F.array(*[F.struct(F.lit(c["position"]).alias("position"), F.lit(c["name"]).alias("name"), F.lit(c["type"]).alias("type")) for c in cols])))
-        rows = split_lines(lines).join(ids.select("file_id"), "file_id").join(stems, "file_id")
+        rows = split_lines(lines).join(broadcast_if_small(ids.select("file_id", "table")), "file_id")
         select = [F.col("table"), F.col("line_no")]
         for c in cols:
             raw = F.trim(F.get(F.col("fields"), F.lit(c["position"])))

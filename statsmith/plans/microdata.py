@@ -10,10 +10,10 @@ from statsmith.operators.joins import attach_profile
 from statsmith.operators.quantiles import exact_quantile
 from statsmith.operators.reshape import densify_axis
 from statsmith.operators.series import fill_edges, smooth_centered
-from statsmith.plans.cubes import PERSON_MEASURES, build_income_profile_frame, numbered_persons
+from statsmith.plans.cubes import PERSON_MEASURES, build_age_distribution_frame, build_income_profile_frame, numbered_persons
 from statsmith.plans.persons import status_rules
 from statsmith.presets import SEED
-from statsmith.session import table_path
+from statsmith.session import materialize, table_path
 from statsmith.sources.tables import read_table, replace_table
 
 INCOME_PARTS = ["wages", "capital_gains", "other_income"]
@@ -66,15 +66,19 @@ def synthesize_microdata(
     top-income persons.  Every draw is keyed by ``doc_id:id``, so the output
     is the same under any partitioning or retry.
 
-    The persons are written once below the shared folder before the tail
-    threshold is computed, so the quantile pass and the final pass read the
-    stored rows instead of recomputing the expansion.
+    The small inputs (the dense age counts and the smoothed profile, one row
+    per cube or municipality, gender and age) are written once to the shared
+    folder, so their cube parsing and windows run once.  The persons are
+    written once below the shared folder before the tail threshold is
+    computed, so the quantile pass and the final pass read the stored rows
+    instead of recomputing the expansion.
     """
-    persons = numbered_persons(spark, folder).select("doc_id", "municipality_id", "year", "age", F.col("row_id").alias("id"))
+    counts = materialize(build_age_distribution_frame(spark, folder), "synthesis_counts")
+    persons = numbered_persons(spark, folder, counts).select("doc_id", "municipality_id", "year", "age", F.col("row_id").alias("id"))
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("id").cast("string"))
     persons = impute.draw_uniform_category(persons, key, ["Male", "Female"], seed, "gender", "gender")
-    munis = persons.select("municipality_id").distinct()
-    profile = synthesis_profile(spark, folder, munis)
+    munis = counts.where(F.col("population") > 0).select("municipality_id").distinct()
+    profile = materialize(synthesis_profile(spark, folder, munis), "synthesis_profile")
     scope = F.col("age").between(0, 110)
     with_means = attach_profile(persons, profile, ["municipality_id", "gender", "age"], INCOME_PARTS, F.col("age") < 13, scope)
     jittered = impute.jitter_clipped(with_means, key, INCOME_PARTS, seed, total="total_income")

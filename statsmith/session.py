@@ -53,6 +53,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/statsmith/runs/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+
+    Cuts the lineage of a small intermediate table that later steps read
+    several times: its plan runs exactly once (an eager ``checkpoint()``
+    of an uncached plan runs it twice), and the files outlive any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``checkpoint()`` at the shared folder if the context has none yet."""
     if not spark.sparkContext.getCheckpointDir():
