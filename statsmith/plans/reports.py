@@ -15,7 +15,8 @@ from statsmith.operators.reshape import densify_axis
 from statsmith.operators.series import fill_edges
 from statsmith.plans.cubes import PERSON_MEASURES, build_income_profile_frame
 from statsmith.plans.files import file_lines, latest_row_job
-from statsmith.plans.persons import LEVIES, ROW_KEY, assessed_residents, current_residents_frame, residents
+from statsmith.operators.taxes import assess_taxes
+from statsmith.plans.persons import LEVIES, ROW_KEY, current_residents_frame, residents
 from statsmith.plans.sheets import (
     budget_revenue_targets_job,
     ledger_totals_frame,
@@ -23,7 +24,7 @@ from statsmith.plans.sheets import (
     property_tax_rate_frame,
     sheet_rows,
 )
-from statsmith.presets import AGE_BIN_EDGES
+from statsmith.presets import AGE_BIN_EDGES, ICELAND_2025
 
 METRICS = {m: (m, m) for m in PERSON_MEASURES}
 
@@ -151,8 +152,13 @@ def property_levy_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def computed_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tax year, each levy and the fees summed over current records, in million ISK."""
-    assessed = assessed_residents(spark, folder)
+    """Per tax year, each levy and the fees summed over current records, in million ISK.
+
+    Each person and year counts once, with its latest delivery: re-deliveries
+    would otherwise double a person's tax and superseded amounts would count
+    beside their corrections.
+    """
+    assessed = assess_taxes(current_residents_frame(residents(spark, folder)), ICELAND_2025)
     cols = LEVIES + ["broadcasting_fee", "elderly_fund_fee"]
     return assessed.groupBy("tax_year").agg(*[(F.sum(c) / F.lit(1_000_000.0)).alias(f"{c}_mkr") for c in cols])
 
