@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.functions.bands import parse_age_band
+from statsmith.operators.common import broadcast_if_small
 from statsmith.operators.reshape import densify_axis, expand_counts, pivot_first, union_groups
 from statsmith.operators.series import fill_edges, interpolate_linear, pin_ranges, running_offset, smooth_centered
 from statsmith.presets import (
@@ -18,7 +19,7 @@ from statsmith.presets import (
     UNDER_15_WEIGHTS,
 )
 from statsmith.session import table_path
-from statsmith.sources.cubes import flatten_cube, quarantine
+from statsmith.sources.cubes import flatten_cube, parse_cubes, quarantine
 from statsmith.sources.tables import read_table, replace_table
 
 DOC_COLUMNS = ["doc_id", "cube", "municipality_id", "period"]
@@ -508,3 +509,37 @@ SELECT label,
   CASE WHEN len(n) = 1 THEN TRY_CAST(n[1] AS INTEGER) WHEN len(n) = 2 THEN TRY_CAST(n[2] AS INTEGER) END AS hi,
   len(n) IN (1, 2) AS valid
 FROM nums"""
+
+
+# ---------------------------------------------------------------- employment rates
+
+
+def newest_documents(spark: SparkSession, folder: str, cube: str) -> DataFrame:
+    """Key of the newest valid fetch of each municipality and period of one cube kind.
+
+    A cube fetched twice lands as two documents; counting both would double
+    it.  One row per municipality and period, so it is small.
+    """
+    docs = parse_cubes(cube_documents(spark, folder).where(F.col("cube") == F.lit(cube))).where(F.col("valid"))
+    newest = docs.groupBy("municipality_id", "period").agg(F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
+    return newest.select("doc_id")
+
+
+def employment_rate_by_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Employed share of the population per municipality, year and single age.
+
+    Employed persons of both genders (spread over single ages as in the
+    employment profile) over the dense population count of the same
+    municipality, year and age, each from the newest fetch of its cube.  The
+    rate is null where the population is 0 or missing; it is not capped, so
+    inconsistent cubes stay visible.  Synthesis can take this table as the
+    employment chance of the status cascade.
+    """
+    emp = build_employment_profile_frame(spark, folder).join(broadcast_if_small(newest_documents(spark, folder, "employment")), "doc_id", "left_semi")
+    emp = emp.withColumn("year", F.substring("period", 1, 4).try_cast("int"))
+    emp = emp.groupBy("municipality_id", "year", "age").agg(F.sum("employed").cast("long").alias("employed"))
+    pop = build_age_distribution_frame(spark, folder).join(broadcast_if_small(newest_documents(spark, folder, "population")), "doc_id", "left_semi")
+    pop = pop.groupBy("municipality_id", "year", "age").agg(F.sum("population").cast("long").alias("population"))
+    out = emp.join(pop, ["municipality_id", "year", "age"], "left")
+    rate = F.try_divide(F.col("employed").cast("double"), F.when(F.col("population") > 0, F.col("population").cast("double")))
+    return out.select("municipality_id", "year", "age", "employed", "population", rate.alias("rate"))

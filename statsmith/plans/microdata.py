@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.operators import impute
+from statsmith.operators.common import broadcast_if_small
 from statsmith.operators.joins import attach_profile
 from statsmith.operators.quantiles import exact_quantile
 from statsmith.operators.reshape import densify_axis
@@ -53,6 +54,7 @@ def synthesize_microdata(
     tail_q: float = 0.999,
     employment_rate: F.Column | None = None,
     stage: str | None = None,
+    employment_rates: DataFrame | None = None,
 ) -> DataFrame:
     """One seeded row per person of every population cube, with income, gender, status and occupation.
 
@@ -63,7 +65,9 @@ def synthesize_microdata(
     taper incomes from 85; draw a status through the cascade (employment
     chance 0.5 unless ``employment_rate`` gives one) and an occupation from
     the gender weights for the employed; finally boost capital gains of old
-    top-income persons.  Every draw is keyed by ``doc_id:id``, so the output
+    top-income persons.  ``employment_rates`` (``municipality_id``, ``year``,
+    ``age``, ``rate``, as from ``employment_rate_by_age_job``) gives each
+    person's employment chance, capped at 1, with 0.5 where it has none.  Every draw is keyed by ``doc_id:id``, so the output
     is the same under any partitioning or retry.
 
     The small inputs (the dense age counts and the smoothed profile, one row
@@ -83,6 +87,10 @@ def synthesize_microdata(
     with_means = attach_profile(persons, profile, ["municipality_id", "gender", "age"], INCOME_PARTS, F.col("age") < 13, scope)
     jittered = impute.jitter_clipped(with_means, key, INCOME_PARTS, seed, total="total_income")
     tapered = impute.taper(jittered, "age", INCOME_PARTS, total="total_income")
+    if employment_rates is not None:
+        rates = employment_rates.select("municipality_id", "year", "age", F.col("rate").alias("_rate"))
+        tapered = tapered.join(broadcast_if_small(rates), ["municipality_id", "year", "age"], "left")
+        employment_rate = F.least(F.coalesce(F.col("_rate"), F.lit(0.5)), F.lit(1.0))
     status = impute.draw_cascade(tapered, key, status_rules("age", "total_income", employment_rate), "Disabled", seed, "status")
     weights = read_table(spark, folder, "occupation_weights").distinct()
     employed = F.col("status") == F.lit("Employed")
