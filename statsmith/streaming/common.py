@@ -15,10 +15,12 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_dir(spark)}/statsmith/streams/{name}/{tag}"
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000) -> DataFrame:
     """``<folder>/<name>.parquet`` (and any later files of that name) as a file stream.
 
     The schema is taken from the stored files, so the stream never infers.
+    A micro-batch takes at most ``max_files`` new files: enough to keep a
+    large cluster busy, while a backlog is still worked off in bounded steps.
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
     return (
