@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statsmith.operators.stats import revenue_totals
 from statsmith.operators.taxes import assess_taxes
 from statsmith.plans.persons import LEVIES, current_residents_frame
-from statsmith.streaming.current_residents import current_residents_stream
+from statsmith.streaming.current_residents import current_residents_stream, newest_base
 from statsmith.streaming.tax_totals import tax_totals_stream
 
 
@@ -46,12 +46,14 @@ def test_tax_totals_resume_without_double_counting(spark, deliveries, tmp_path):
     same_totals(second, batch_totals(spark, folder))
 
 
-def test_current_residents_upsert_matches_batch(spark, deliveries, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 20])
+def test_current_residents_upsert_matches_batch(spark, deliveries, tmp_path, compact_every):
     folder, later = deliveries
     state = str(tmp_path / "state")
-    current_residents_stream(spark, str(folder), state).count()
+    current_residents_stream(spark, str(folder), state, compact_every).count()
     pq.write_table(later, folder / "residents_2.parquet")
-    got = current_residents_stream(spark, str(folder), state)
+    got = current_residents_stream(spark, str(folder), state, compact_every)
+    assert (newest_base(spark, state) is not None) == (compact_every == 1)
     want = current_residents_frame(spark.read.parquet(str(folder / "residents*.parquet")))
     key = ["person_id", "tax_year"]
     assert got.count() == want.count() == want.select(*key).distinct().count()
