@@ -1,4 +1,4 @@
-"""SQL text shared by the reference queries of several jobs (DuckDB dialect)."""
+"""SQL text shared by the queries that state several jobs' results (DuckDB dialect)."""
 
 # Person records with NaN read as null.
 CLEAN_RESIDENTS = """
