@@ -182,14 +182,16 @@ FROM v"""
 
 
 def drop_footer_frame(lines: DataFrame, n: int = 3) -> DataFrame:
-    """Lines of each file except its ``n`` highest line numbers.
+    """Lines of each file except those holding its ``n`` highest line numbers.
 
-    The last ``n`` line numbers per file are found with a group-limited
-    window (``row_number() <= n`` keeps only n rows per file before the
-    shuffle) and removed with an anti join, so no file is gathered whole.
+    The last ``n`` distinct line numbers per file are found with a
+    group-limited window (``dense_rank() <= n`` keeps only those rows per file
+    before the shuffle) and removed with an anti join, so no file is gathered
+    whole.  A line delivered twice counts once, so a repeated last line does
+    not let a footer line through.
     """
     last = Window.partitionBy("file_id").orderBy(F.col("line_no").desc())
-    tail = lines.select("file_id", "line_no").withColumn("_r", F.row_number().over(last)).where(F.col("_r") <= n).drop("_r")
+    tail = lines.select("file_id", "line_no").withColumn("_r", F.dense_rank().over(last)).where(F.col("_r") <= n).drop("_r")
     return lines.join(tail, ["file_id", "line_no"], "left_anti")
 
 
@@ -201,7 +203,7 @@ def drop_footer_job(spark: SparkSession, folder: str) -> DataFrame:
 
 DROP_FOOTER_SQL = """
 SELECT file_id, line_no, line FROM (
-  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no DESC) AS r
+  SELECT *, dense_rank() OVER (PARTITION BY file_id ORDER BY line_no DESC) AS r
   FROM file_lines WHERE regexp_extract(path, '^landing/([^/]+)/', 1) = 'household_spending'
 ) WHERE r > 3"""
 

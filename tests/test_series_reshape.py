@@ -168,3 +168,14 @@ def test_band_histogram_matches_brute_force(spark, closed):
             inside = [x for x in xs if x >= lo and (hi is None or (x <= hi if closed == "both" else x < hi))]
             assert got[(g, label)] == (len(inside), pytest.approx(100.0 * len(inside) / len(xs)))
     assert {k[0] for k in got} == {"A", "B"}
+
+
+def test_drop_footer_drops_highest_line_numbers_and_limits_before_shuffle(spark):
+    from statsmith.plans.files import drop_footer_frame
+
+    rows = [(1, n, f"line {n}") for n in range(1, 8)] + [(1, 7, "line 7")] + [(2, 1, "a"), (2, 2, "b"), (2, 3, "c")]
+    df = spark.createDataFrame(rows, "file_id bigint, line_no int, line string")
+    out = drop_footer_frame(df, 3)
+    assert sorted((r.file_id, r.line_no) for r in out.collect()) == [(1, 1), (1, 2), (1, 3), (1, 4)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
