@@ -347,10 +347,17 @@ SELECT r.person_id, r.tax_year, r.recorded_at, r.municipality_id, coalesce(m.mun
 FROM residents r LEFT JOIN municipalities m ON m.municipality_id = r.municipality_id"""
 
 
-def current_residents_frame(df: DataFrame) -> DataFrame:
-    """Latest delivered record per person and tax year (re-deliveries collapse, corrections win)."""
-    latest = stats.latest_row(df, ["recorded_at"], [], ["person_id", "tax_year"])
-    return latest.select(*RESIDENT_COLUMNS)
+def current_residents_frame(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest delivered record per person and tax year (re-deliveries collapse, corrections win).
+
+    ``columns`` (default: every person column) are the ones kept; only they
+    and the row key are read and shuffled, so a report that needs a few
+    measures does not move whole records.
+    """
+    columns = list(RESIDENT_COLUMNS if columns is None else columns)
+    keep = ROW_KEY + [c for c in columns if c not in ROW_KEY]
+    latest = stats.latest_row(df.select(*keep), ["recorded_at"], [], ["person_id", "tax_year"])
+    return latest.select(*columns)
 
 
 def current_residents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def official_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_records_for_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Current person records (latest delivery per person and year) with recoded gender, ages 1..109."""
-    cur = current_residents_frame(residents(spark, folder))
+    cur = current_residents_frame(residents(spark, folder), ["gender", "age", *PERSON_MEASURES])
     cur = cur.withColumn("gender", recode_gender(F.col("gender")))
     return cur.where(F.col("gender").isNotNull() & F.col("age").between(1, 109))
 
@@ -158,7 +158,8 @@ def computed_revenue(spark: SparkSession, folder: str) -> DataFrame:
     would otherwise double a person's tax and superseded amounts would count
     beside their corrections.
     """
-    assessed = assess_taxes(current_residents_frame(residents(spark, folder)), ICELAND_2025)
+    current = current_residents_frame(residents(spark, folder), ["tax_year", "age", "total_income", "capital_gains"])
+    assessed = assess_taxes(current, ICELAND_2025)
     cols = LEVIES + ["broadcasting_fee", "elderly_fund_fee"]
     return assessed.groupBy("tax_year").agg(*[(F.sum(c) / F.lit(1_000_000.0)).alias(f"{c}_mkr") for c in cols])
 
