@@ -25,6 +25,7 @@ from statsmith.plans.sheets import (
     sheet_rows,
 )
 from statsmith.presets import AGE_BIN_EDGES, ICELAND_2025
+from statsmith.session import materialize
 
 METRICS = {m: (m, m) for m in PERSON_MEASURES}
 
@@ -75,8 +76,13 @@ def worst_cells_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_diagnostics_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit of person records to the official profile: per-cell errors with their bin's bias and the overall MAE."""
-    errors = compare_means_job(spark, folder)
+    """Fit of person records to the official profile: per-cell errors with their bin's bias and the overall MAE.
+
+    The per-cell errors (one row per gender and age) are written once below
+    the shared folder, so the person records are read and reduced once, not
+    once for each of the three figures derived from them.
+    """
+    errors = materialize(compare_means_job(spark, folder), "fit_errors")
     lo, hi = bucketize(F.col("age"), AGE_BIN_EDGES)
     binned = errors.withColumn("bin_lo", lo.cast("int")).withColumn("bin_hi", hi.cast("int"))
     bias = stats.bias_by_bin(errors, "age", AGE_BIN_EDGES, [f"err_{m}" for m in PERSON_MEASURES])
