@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from statsmith.functions.numbers import bucketize, null_if_nan
 from statsmith.operators.common import as_list
 from statsmith.operators.quantiles import exact_quantile, grouped_approx_quantiles, grouped_exact_quantiles
-from statsmith.operators.reshape import densify_axis
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 QUARTILE_NAMES = ("income_min", "income_p25", "income_p50", "income_p75", "income_max")
@@ -26,6 +25,22 @@ def group_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str], count:
     return kept.groupBy(*keys).agg(F.count(F.lit(1)).alias(count), *[F.avg(null_if_nan(F.col(c))).alias(c) for c in cols])
 
 
+def _zero_filled(agg: DataFrame, keys: list[str], axis: str, lo: int, hi: int, cols: Sequence[str], fill: object) -> DataFrame:
+    """Expand ``agg`` (one row per group and axis point) onto every point ``lo..hi`` of each group.
+
+    Each group's in-range points are gathered into one map (at most
+    ``hi - lo + 1`` entries, whatever the size of the facts behind them), and
+    the axis is generated from it.  So the facts are scanned and aggregated
+    once; no second pass over them finds the groups, and no join is needed.
+    """
+    point = F.col(axis).cast("int")
+    inside = F.when(point.between(lo, hi), F.struct(point.alias("k"), F.struct(*[F.col(c) for c in cols]).alias("v")))
+    per = agg.groupBy(*keys).agg(F.map_from_entries(F.collect_list(inside)).alias("_m"))
+    rows = per.select(*keys, "_m", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(axis))
+    hit = F.try_element_at(F.col("_m"), F.col(axis))
+    return rows.select(*keys, axis, *[F.coalesce(hit[c], F.lit(fill)).alias(c) for c in cols])
+
+
 def sum_by_axis(
     df: DataFrame, axis: str, value: str, lo: int, hi: int, keys: str | Sequence[str] | None = None, out: str = "total"
 ) -> DataFrame:
@@ -36,8 +51,7 @@ def sum_by_axis(
     """
     keys = as_list(keys)
     agg = df.groupBy(*keys, axis).agg(F.sum(null_if_nan(F.col(value))).alias(out))
-    grid_groups = agg.select(*keys).distinct()
-    return densify_axis(agg, axis, lo, hi, keys, {out: 0.0}, groups=grid_groups)
+    return _zero_filled(agg, keys, axis, lo, hi, [out], 0.0)
 
 
 def count_by_axis(
@@ -50,15 +64,17 @@ def count_by_axis(
     keys: str | Sequence[str] | None = None,
     out: str = "people",
 ) -> DataFrame:
-    """Head count of each listed category per group and axis point, zero-filled."""
+    """Head count of each listed category per group and axis point, zero-filled.
+
+    One aggregate over the facts counts every listed category per group and
+    axis point side by side; the zero-filled grid is built from its output.
+    """
     keys = as_list(keys)
-    agg = df.groupBy(*keys, axis, category).agg(F.count(F.lit(1)).alias(out))
-    groups = agg.select(*keys).distinct()
-    grid = groups.withColumn(axis, F.explode(F.sequence(F.lit(lo), F.lit(hi)))).withColumn(
-        category, F.explode(F.array(*[F.lit(v) for v in values]))
-    )
-    inside = agg.where(F.col(axis).between(lo, hi) & F.col(category).isin(*values))
-    return grid.join(inside, keys + [axis, category], "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
+    counts = [F.count_if(F.col(category) == F.lit(v)).alias(f"_c{i}") for i, v in enumerate(values)]
+    agg = df.groupBy(*keys, axis).agg(*counts)
+    dense = _zero_filled(agg, keys, axis, lo, hi, [f"_c{i}" for i in range(len(values))], 0)
+    cells = F.explode(F.array(*[F.struct(F.lit(v).alias(category), F.col(f"_c{i}").cast("long").alias(out)) for i, v in enumerate(values)]))
+    return dense.select(*keys, axis, cells.alias("_cell")).select(*keys, axis, "_cell.*")
 
 
 def value_counts(df: DataFrame, col: str, out: str = "count") -> DataFrame:

@@ -50,9 +50,14 @@ def test_scan_reads_only_needed_columns(spark, root):
 
 
 def test_tax_by_age_reads_only_what_it_needs(spark, root):
-    """The tax sum reads four columns with the age range pushed down; the year list reads one column."""
+    """The person records are scanned once, four columns wide; the zero-filled grid needs no join."""
     plan = executed_plan(persons.tax_by_age_job(spark, str(root / "sf0.001")))
     big = "ReadSchema: struct<tax_year:int,age:int,capital_gains:double,total_income:double>"
     assert plan.count(big) == 1
-    assert "GreaterThanOrEqual(age,1), LessThanOrEqual(age,108)" in plan
-    assert plan.count("FileScan parquet") == 2 and "ReadSchema: struct<tax_year:int>" in plan
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
+
+
+def test_status_by_age_scans_once(spark, root):
+    plan = executed_plan(persons.status_by_age_job(spark, str(root / "sf0.001")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan

@@ -83,6 +83,17 @@ def test_sum_and_count_by_axis_zero_filled(spark):
     assert len(c) == 6 and c[(1, "Student")] == 2 and c[(3, "Retired")] == 1 and c[(2, "Student")] == 0
 
 
+def test_axis_grids_keep_groups_without_rows_in_range(spark):
+    rows = [(2023, 150, "Student", 4.0), (2024, 2, "Retired", float("nan")), (2024, 2, "Retired", None), (2024, None, "Student", 1.0),
+            (None, 1, "Disabled", 3.0), (2024, 1, None, 2.0)]
+    df = spark.createDataFrame(rows, "y int, age int, status string, tax double")
+    s = {(r.y, r.age): r.total for r in sum_by_axis(df, "age", "tax", 1, 2, "y").collect()}
+    assert s == {(2023, 1): 0.0, (2023, 2): 0.0, (2024, 1): 2.0, (2024, 2): 0.0, (None, 1): 3.0, (None, 2): 0.0}
+    c = {(r.y, r.age, r.status): r.people for r in count_by_axis(df, "age", "status", ["Student", "Retired"], 1, 2, "y").collect()}
+    assert len(c) == 3 * 2 * 2
+    assert c[(2024, 2, "Retired")] == 2 and c[(2023, 1, "Student")] == 0 and sum(c.values()) == 2
+
+
 def test_latest_row_prefers_later_record(spark):
     rows = [(1, 2024, 10.0, "2025-01-01"), (1, 2024, 10.0, "2025-01-01"), (1, 2024, 12.0, "2025-06-01"), (2, 2024, 5.0, "2025-02-01")]
     df = spark.createDataFrame(rows, "p int, y int, x double, t string").withColumn("t", F.to_timestamp("t"))
