@@ -25,7 +25,7 @@ def group_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str], count:
     return kept.groupBy(*keys).agg(F.count(F.lit(1)).alias(count), *[F.avg(null_if_nan(F.col(c))).alias(c) for c in cols])
 
 
-def _zero_filled(agg: DataFrame, keys: list[str], axis: str, lo: int, hi: int, cols: Sequence[str], fill: object) -> DataFrame:
+def zero_filled_axis(agg: DataFrame, keys: list[str], axis: str, lo: int, hi: int, cols: Sequence[str], fill: object) -> DataFrame:
     """Expand ``agg`` (one row per group and axis point) onto every point ``lo..hi`` of each group.
 
     Each group's in-range points are gathered into one map (at most
@@ -51,7 +51,7 @@ def sum_by_axis(
     """
     keys = as_list(keys)
     agg = df.groupBy(*keys, axis).agg(F.sum(null_if_nan(F.col(value))).alias(out))
-    return _zero_filled(agg, keys, axis, lo, hi, [out], 0.0)
+    return zero_filled_axis(agg, keys, axis, lo, hi, [out], 0.0)
 
 
 def count_by_axis(
@@ -72,7 +72,7 @@ def count_by_axis(
     keys = as_list(keys)
     counts = [F.count_if(F.col(category) == F.lit(v)).alias(f"_c{i}") for i, v in enumerate(values)]
     agg = df.groupBy(*keys, axis).agg(*counts)
-    dense = _zero_filled(agg, keys, axis, lo, hi, [f"_c{i}" for i in range(len(values))], 0)
+    dense = zero_filled_axis(agg, keys, axis, lo, hi, [f"_c{i}" for i in range(len(values))], 0)
     cells = F.explode(F.array(*[F.struct(F.lit(v).alias(category), F.col(f"_c{i}").cast("long").alias(out)) for i, v in enumerate(values)]))
     return dense.select(*keys, axis, cells.alias("_cell")).select(*keys, axis, "_cell.*")
 
@@ -176,11 +176,19 @@ def latest_row(df: DataFrame, order: Sequence[str], required: Sequence[str], key
 
 
 def ledger_totals(df: DataFrame, keys: Sequence[str], group: str, groups: Sequence[str], value: str, scale: float = 1.0) -> DataFrame:
-    """Sum of ``value`` per key and listed group; a null value or an absent group counts 0."""
-    sums = df.where(F.col(group).isin(*groups)).groupBy(*keys, group).agg(F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_s"))
-    grid = df.select(*keys).distinct().withColumn(group, F.explode(F.array(*[F.lit(g) for g in groups])))
-    out = grid.join(sums, list(keys) + [group], "left")
-    return out.withColumn("amount", F.coalesce(F.col("_s"), F.lit(0.0)) / F.lit(float(scale))).drop("_s")
+    """Sum of ``value`` per key and listed group; a null value or an absent group counts 0.
+
+    One aggregate sums every listed group side by side per key, so each key
+    gets all its groups without a second pass over the records or a join.
+    """
+    amount = F.coalesce(F.col(value), F.lit(0.0))
+    sums = [F.sum(F.when(F.col(group) == F.lit(g), amount)).alias(f"_s{i}") for i, g in enumerate(groups)]
+    agg = df.groupBy(*keys).agg(*sums)
+    cells = F.array(*[
+        F.struct(F.lit(g).alias(group), (F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / F.lit(float(scale))).alias("amount"))
+        for i, g in enumerate(groups)
+    ])
+    return agg.select(*keys, F.explode(cells).alias("_c")).select(*keys, "_c.*")
 
 
 def effective_rate(

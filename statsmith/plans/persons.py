@@ -11,7 +11,6 @@ from statsmith.functions.numbers import bucketize, format_amount, null_if_nan
 from statsmith.functions.text import recode_gender
 from statsmith.operators import impute, stats
 from statsmith.operators.quantiles import approx_quantile, exact_quantile
-from statsmith.operators.reshape import densify_axis
 from statsmith.operators.series import normalize_weights
 from statsmith.operators.taxes import apportion_credit, assess_taxes, fixed_fees
 from statsmith.plans.sql_fragments import ASSESSED_RESIDENTS, CLEAN_RESIDENTS, bracket_sql, recode_gender_sql, uniform_sql
@@ -182,8 +181,7 @@ def densify_axis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Head count per municipality, tax year and every age 0..110, zero where none."""
     r = residents(spark, folder)
     counts = r.groupBy("municipality_id", "tax_year", "age").agg(F.count(F.lit(1)).alias("people"))
-    groups = counts.select("municipality_id", "tax_year").distinct()
-    out = densify_axis(counts, "age", 0, 110, ["municipality_id", "tax_year"], {"people": 0}, groups=groups)
+    out = stats.zero_filled_axis(counts, ["municipality_id", "tax_year"], "age", 0, 110, ["people"], 0)
     return out.select("municipality_id", "tax_year", "age", F.col("people").cast("long").alias("people"))
 
 
