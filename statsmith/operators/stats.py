@@ -175,6 +175,19 @@ def latest_row(df: DataFrame, order: Sequence[str], required: Sequence[str], key
     return packed.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def latest_by_column(df: DataFrame, order: str, keys: str | Sequence[str]) -> DataFrame:
+    """The latest value of every other column per group, each column taken on its own.
+
+    Only for tables whose ``order`` is never null and where rows of one group
+    that tie on ``order`` are copies: then every column's latest value comes
+    from the same row.  Each aggregation buffer is a plain value and an order
+    value, so numeric columns are combined by hash, map-side, with no sort.
+    """
+    keys = as_list(keys)
+    others = [c for c in df.columns if c not in keys and c != order]
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in others], F.max(F.col(order)).alias(order))
+
+
 def ledger_totals(df: DataFrame, keys: Sequence[str], group: str, groups: Sequence[str], value: str, scale: float = 1.0) -> DataFrame:
     """Sum of ``value`` per key and listed group; a null value or an absent group counts 0.
 

@@ -350,11 +350,14 @@ def current_residents_frame(df: DataFrame, columns: list[str] | None = None) ->
 
     ``columns`` (default: every person column) are the ones kept; only they
     and the row key are read and shuffled, so a report that needs a few
-    measures does not move whole records.
+    measures does not move whole records.  Every person record has a
+    delivery time, and records of one person and year delivered at the same
+    time are copies, so each column takes its own latest value: for numeric
+    measures this is a hash aggregate, combined map-side without sorting.
     """
     columns = list(RESIDENT_COLUMNS if columns is None else columns)
     keep = ROW_KEY + [c for c in columns if c not in ROW_KEY]
-    latest = stats.latest_row(df.select(*keep), ["recorded_at"], [], ["person_id", "tax_year"])
+    latest = stats.latest_by_column(df.select(*keep), "recorded_at", ["person_id", "tax_year"])
     return latest.select(*columns)
 
 

@@ -16,6 +16,7 @@ from statsmith.operators.stats import (
     count_by_axis,
     effective_rate,
     group_means,
+    latest_by_column,
     latest_row,
     ledger_totals,
     mean_absolute_error,
@@ -101,6 +102,18 @@ def test_latest_row_prefers_later_record(spark):
     assert got == {(1, 2024): 12.0, (2, 2024): 5.0}
 
 
+def test_latest_by_column_matches_latest_row_and_hashes(spark):
+    rows = [(1, 2024, 10.0, None, "2025-01-01"), (1, 2024, 12.0, None, "2025-06-01"), (1, 2024, 12.0, None, "2025-06-01"),
+            (2, 2024, 5.0, 7.0, "2025-02-01"), (2, 2024, None, 8.0, "2025-03-01"), (2, 2023, 1.0, 1.0, "2024-03-01")]
+    df = spark.createDataFrame(rows, "p int, y int, x double, z double, t string").withColumn("t", F.to_timestamp("t"))
+    fast = latest_by_column(df, "t", ["p", "y"])
+    want = {tuple(r) for r in latest_row(df, ["t"], [], ["p", "y"]).select("p", "y", "x", "z", "t").collect()}
+    assert {tuple(r) for r in fast.select("p", "y", "x", "z", "t").collect()} == want
+    assert (2, 2024, None, 8.0) in {tuple(r)[:4] for r in want}
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_compare_means_missing_sides(spark):
     actual = spark.createDataFrame([("M", 20, 10.0), ("M", 20, 20.0), ("M", 30, 5.0)], "g string, age int, w double")
     target = spark.createDataFrame([("M", 20, 12.0), ("M", 40, 7.0)], "g string, age int, w double")
