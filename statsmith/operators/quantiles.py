@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 in-memory map.  Here exact quantiles come from counts of distinct values and
 a running sum, which spills like any sort; global quantiles first narrow the
-search with a sketch and only rank the few values near the target.
+search with bucket counts and only rank the few values near the target.
 """
 
 from __future__ import annotations
@@ -18,50 +18,95 @@ from statsmith.functions.numbers import null_if_nan
 from statsmith.operators.common import as_list, broadcast_if_small
 from statsmith.session import materialize
 
-# Most distinct values ranked in one task when a global quantile is exact.
+# Most values ranked in one task when a global quantile is exact.
 CANDIDATE_LIMIT = 2_000_000
 
+# Buckets per pass when a range of values is split evenly to narrow a search.
+HISTOGRAM_BUCKETS = 1 << 16
 
-def exact_quantile(df: DataFrame, value: str, q: float, candidate_limit: int = CANDIDATE_LIMIT) -> float | None:
+# Buckets per power of two in the first, logarithmic pass.
+LOG_STEPS = 64
+
+
+def _log_bucket(x: Column) -> Column:
+    """An order-preserving bucket of a double by sign and log2 of its size, ``LOG_STEPS`` per octave."""
+    inf = float("inf")
+    top = F.lit(1 << 40)
+    mag = F.floor(F.log2(F.abs(x)) * F.lit(LOG_STEPS)).cast("long") + F.lit(1 << 20)
+    return (
+        F.when(x == F.lit(inf), top)
+        .when(x == F.lit(-inf), -top)
+        .when(x > 0, mag)
+        .when(x < 0, -mag)
+        .otherwise(F.lit(0).cast("long"))
+    )
+
+
+def _histogram(values: DataFrame, bucket: Column) -> DataFrame:
+    """Count, smallest and largest value per bucket, written once below the shared folder."""
+    h = values.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    return materialize(h, "quantile_histogram")
+
+
+def _locate(hist: DataFrame, below: int, k: int, k2: int):
+    """The buckets holding order statistics ``k`` and ``k2`` (rows with ``b``, ``lo``, ``hi``, ``c``, ``before``).
+
+    ``below`` values lie under the histogram's range.  The running count is a
+    window over the histogram alone (at most ``HISTOGRAM_BUCKETS`` rows, or
+    the octaves present), never over the facts.
+    """
+    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("cum", F.sum("c").over(w) + F.lit(below))
+    pick = F.struct("b", "lo", "hi", "c", (F.col("cum") - F.col("c")).alias("before"))
+    row = cum.agg(
+        F.min_by(pick, F.when(F.col("cum") > F.lit(k), F.col("b"))).alias("first"),
+        F.min_by(pick, F.when(F.col("cum") > F.lit(k2), F.col("b"))).alias("second"),
+    ).first()
+    return row["first"], row["second"]
+
+
+def exact_quantile(
+    df: DataFrame, value: str, q: float, candidate_limit: int = CANDIDATE_LIMIT, buckets: int = HISTOGRAM_BUCKETS
+) -> float | None:
     """The ``q`` quantile of the non-null, non-NaN values, linearly interpolated.
 
-    Position ``q * (n - 1)`` of the sorted values, as ``quantile_cont``.  For
-    large inputs a quantile sketch brackets the two order statistics needed;
-    a count confirms the bracket (else it is widened, so the result is always
-    exact), and only the distinct values inside it are ranked.  Returns a
-    Python float (a few scalars reach the driver, never rows).
+    Position ``q * (n - 1)`` of the sorted values, as ``quantile_cont``.  The
+    two order statistics needed are found by narrowing, as a distributed
+    selection: a first pass counts the values per logarithmic bucket (and so
+    gives ``n``), later passes split the bucket holding the wanted ranks into
+    ``buckets`` equal parts, and once it holds at most ``candidate_limit``
+    values they are ranked directly.  Every pass is a hash aggregate with a
+    bounded output, so no task holds more than one bucket table or one
+    bracket of values, however many rows there are.  If the two ranks fall in
+    different buckets, they are the last value of one and the first of the
+    next, and no further pass is needed.  Returns a Python float (a few
+    scalars reach the driver, never rows).
     """
-    x = null_if_nan(F.col(value))
-    base = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    n = base.count()
-    if n == 0:
+    base = df.select(null_if_nan(F.col(value)).alias("x")).where(F.col("x").isNotNull())
+    hist = _histogram(base, _log_bucket(F.col("x")))
+    n = hist.agg(F.sum("c")).first()[0]
+    if not n:
         return None
     pos = q * (n - 1)
     k = int(math.floor(pos))
     k2 = min(k + 1, n - 1)
     frac = pos - k
-    lo_v = hi_v = None
     below = 0
-    if n > candidate_limit:
-        accuracy = int(min(10_000_000, max(10_000, 8 * n // candidate_limit)))
-        slack = 3.0 / accuracy
-        ql = max(0.0, k / n - slack)
-        qh = min(1.0, k2 / n + slack)
-        lo_v, hi_v = base.agg(F.percentile_approx("x", [ql, qh], accuracy)).first()[0]
-        row = base.agg(
-            F.count_if(F.col("x") < F.lit(lo_v)).alias("below"),
-            F.count_if(F.col("x") <= F.lit(hi_v)).alias("upto"),
-        ).first()
-        below, upto = row["below"], row["upto"]
-        if below > k:
-            lo_v, below = None, 0
-        if upto < k2 + 1:
-            hi_v = None
-    cand = base
-    if lo_v is not None:
-        cand = cand.where(F.col("x") >= F.lit(lo_v))
-    if hi_v is not None:
-        cand = cand.where(F.col("x") <= F.lit(hi_v))
+    first, second = _locate(hist, below, k, k2)
+    while True:
+        if first["b"] != second["b"]:
+            return _between(first["hi"], second["lo"], frac)
+        lo, hi, inside, below = first["lo"], first["hi"], first["c"], first["before"]
+        if lo == hi:
+            return lo
+        width = (hi - lo) / buckets
+        if inside <= candidate_limit or width == 0.0 or lo + width == lo:
+            break
+        x = F.col("x")
+        part = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("long")
+        hist = _histogram(base.where((x >= F.lit(lo)) & (x <= F.lit(hi))), part)
+        first, second = _locate(hist, below, k, k2)
+    cand = base.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
     counts = cand.groupBy("x").count()
     w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumn("cum", F.sum("count").over(w) + F.lit(below))
@@ -69,8 +114,12 @@ def exact_quantile(df: DataFrame, value: str, q: float, candidate_limit: int = C
         F.min(F.when(F.col("cum") > F.lit(k), F.col("x"))).alias("a"),
         F.min(F.when(F.col("cum") > F.lit(k2), F.col("x"))).alias("b"),
     ).first()
-    a, b = row["a"], row["b"]
-    return a + (b - a) * frac
+    return _between(row["a"], row["b"], frac)
+
+
+def _between(a: float, b: float, frac: float) -> float:
+    """``a + (b - a) * frac``; exactly ``a`` when ``frac`` is 0, even next to an infinite ``b``."""
+    return a if frac == 0.0 or a == b else a + (b - a) * frac
 
 
 def approx_quantile(df: DataFrame, value: str, q: float, accuracy: int = 100_000) -> float | None:

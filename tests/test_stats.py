@@ -61,6 +61,29 @@ def test_exact_quantile_with_and_without_sketch(spark, limit):
         assert exact_quantile(df, "x", q, candidate_limit=limit) == pytest.approx(float(np.quantile(xs, q)))
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_exact_quantile_narrowing_passes_match_numpy(spark, seed):
+    """Tiny bucket tables and candidate limits force several narrowing passes and cross-bucket ranks."""
+    rng = random.Random(seed)
+    xs = [rng.choice([0.0, -0.0]) for _ in range(30)] + [rng.uniform(-5e6, 5e6) for _ in range(300)]
+    xs += [rng.lognormvariate(15, 1) for _ in range(500)] + [12345.678] * 200 + [-1e-300, 1e-300, 5e-324, 1e300]
+    df = spark.createDataFrame([(x,) for x in xs] + [(None,), (float("nan"),)], "x double").repartition(4)
+    for q in (0.0, 0.001, 0.25, 0.5, 0.9, 0.999, 1.0):
+        want = float(np.quantile(np.array(xs), q))
+        got = exact_quantile(df, "x", q, candidate_limit=3, buckets=4)
+        assert got == pytest.approx(want, rel=1e-12, abs=1e-300)
+
+
+def test_exact_quantile_with_infinities_and_empty_input(spark):
+    xs = [float("-inf"), -2.0, 0.0, 3.0, float("inf")]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    assert exact_quantile(df, "x", 0.5, candidate_limit=1, buckets=2) == 0.0
+    assert exact_quantile(df, "x", 0.75, candidate_limit=1, buckets=2) == 3.0
+    assert exact_quantile(df, "x", 1.0, candidate_limit=1, buckets=2) == float("inf")
+    empty = spark.createDataFrame([(None,), (float("nan"),)], "x double")
+    assert exact_quantile(empty, "x", 0.5) is None
+
+
 def test_top_tail_keeps_ties(spark):
     df = spark.createDataFrame(list(enumerate([1.0, 2.0, 3.0, 10.0, 10.0, None])), "id int, x double")
     got = sorted(r.id for r in top_tail(df, "x", 0.75).collect())
