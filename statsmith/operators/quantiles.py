@@ -147,7 +147,9 @@ def grouped_exact_quantiles(
     quantile ``q`` of a group with ``n`` known values lies between the order
     statistics ``k = floor(q (n - 1))`` and ``k + 1``.
 
-    One aggregate gives each group's counts, minimum and maximum.  If no
+    One aggregate gives each group's counts, minimum and maximum; it is
+    written once (one row per group), so checking the largest group and
+    joining the counts to the result do not scan the facts again.  If no
     group holds more than ``whole_group_limit`` known values, each group's
     distinct values are ranked whole.  Otherwise the aggregate also sketches a
     bracket around each wanted quantile, is written once to the shared folder,
@@ -166,7 +168,7 @@ def grouped_exact_quantiles(
     if not inner:
         groups = rows.groupBy(*keys).agg(*aggs)
         return groups.select(*keys, "count", *[F.col("_min" if q <= 0.0 else "_max").alias(n) for q, n in zip(qs, names)])
-    groups = rows.groupBy(*keys).agg(*aggs)
+    groups = materialize(rows.groupBy(*keys).agg(*aggs), "quantile_groups")
     largest = groups.agg(F.max("_n")).first()[0] or 0
     if largest <= whole_group_limit:
         picks = _ranked_whole(rows, keys, qs, inner)

@@ -148,6 +148,7 @@ def bias_by_bin(errors: DataFrame, axis: str, edges: Sequence[int], cols: Sequen
     lo, hi = bucketize(F.col(axis), edges)
     binned = errors.withColumn("bin_lo", lo).where(F.col("bin_lo").isNotNull())
     means = binned.groupBy("bin_lo").agg(*[F.bround(F.avg(F.col(c)), 1).alias(c) for c in cols])
+    # At most one row per bin edge, whatever the size of ``errors``.
     return bins.join(F.broadcast(means), "bin_lo", "left").select("bin_lo", "bin_hi", "label", *cols)
 
 

@@ -89,6 +89,7 @@ def fit_diagnostics_job(spark: SparkSession, folder: str) -> DataFrame:
     bias = bias.select("bin_lo", F.col("label").alias("bin_label"), *[F.col(f"err_{m}").alias(f"bias_{m}") for m in PERSON_MEASURES])
     mae = stats.mean_absolute_error(errors, [f"err_{m}" for m in PERSON_MEASURES], prefix="mae_")
     mae = mae.select(*[F.col(f"mae_err_{m}").alias(f"mae_{m}") for m in PERSON_MEASURES])
+    # One row per age bin and a single MAE row: both bounded by the bin edges, not by the data.
     return binned.join(F.broadcast(bias), "bin_lo", "left").crossJoin(F.broadcast(mae))
 
 
@@ -130,7 +131,7 @@ def estimate_levy_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     rates = property_tax_rate_frame(spark, folder).withColumn("rate_year", path_year(F.col("path")))
     val = latest_valuation(spark, folder).select(F.col("year").alias("value_year"), F.col("assessed_value").alias("assessed_value_mkr"))
-    out = rates.crossJoin(F.broadcast(val))
+    out = rates.crossJoin(F.broadcast(val))  # val is a single row
     levy = F.when(F.col("rate") != 0, F.col("assessed_value_mkr") * F.col("rate"))
     return out.select("workbook_id", "rate_year", (F.col("tax") / F.lit(1000.0)).alias("tax_mkr"), (F.col("base") / F.lit(1000.0)).alias("base_mkr"),
                       "rate", "value_year", "assessed_value_mkr", levy.alias("levy_mkr"))
@@ -145,7 +146,7 @@ def property_levy_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     rates = property_tax_rate_frame(spark, folder).withColumn("rate_year", path_year(F.col("path")))
     newest = stats.latest_row(rates.withColumn("_k", F.lit(0)), ["rate_year", "workbook_id"], [], "_k")
     val = latest_valuation(spark, folder).withColumn("_k", F.lit(0))
-    one = F.broadcast(newest).join(F.broadcast(val), "_k", "full_outer")
+    one = F.broadcast(newest).join(F.broadcast(val), "_k", "full_outer")  # at most one row each
     levy = F.when(F.col("rate") != 0, F.col("assessed_value") * F.col("rate"))
     return one.select(
         F.col("workbook_id"), F.col("rate_year"), (F.col("tax") / F.lit(1000.0)).alias("property_tax_total_mkr"),

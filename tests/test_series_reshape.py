@@ -179,3 +179,17 @@ def test_drop_footer_drops_highest_line_numbers_and_limits_before_shuffle(spark)
     assert sorted((r.file_id, r.line_no) for r in out.collect()) == [(1, 1), (1, 2), (1, 3), (1, 4)]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_broadcast_only_after_rows_and_bytes_are_checked(spark):
+    from statsmith.operators.common import broadcast_if_small
+
+    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, `label.text` string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_small(dim))
+    assert not hinted(broadcast_if_small(dim, limit=49))
+    assert not hinted(broadcast_if_small(dim, byte_limit=1000))
+    assert hinted(broadcast_if_small(dim, byte_limit=100_000))
