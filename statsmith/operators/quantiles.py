@@ -43,26 +43,34 @@ def _log_bucket(x: Column) -> Column:
 
 
 def _histogram(values: DataFrame, bucket: Column) -> DataFrame:
-    """Count, smallest and largest value per bucket, written once below the shared folder."""
-    h = values.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    return materialize(h, "quantile_histogram")
+    """Count, smallest and largest value per bucket (a hash aggregate with one row per bucket)."""
+    return values.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
 
 
-def _locate(hist: DataFrame, below: int, k: int, k2: int):
-    """The buckets holding order statistics ``k`` and ``k2`` (rows with ``b``, ``lo``, ``hi``, ``c``, ``before``).
+def _locate(hist: DataFrame, below: int, q: float | None = None, ranks: tuple[int, int] | None = None):
+    """The buckets holding the two wanted order statistics, and the number of values.
 
-    ``below`` values lie under the histogram's range.  The running count is a
-    window over the histogram alone (at most ``HISTOGRAM_BUCKETS`` rows, or
-    the octaves present), never over the facts.
+    Returns ``(n, first, second)``; each bucket is a row with ``b``, ``lo``,
+    ``hi``, ``c`` and ``before`` (values below it).  ``below`` values lie
+    under the histogram's range.  The ranks are given, or follow from ``q``
+    and the histogram's own total, so the first pass needs one job only.
+    The running count is a window over the histogram alone (one row per
+    bucket present), never over the facts.
     """
     w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("cum", F.sum("c").over(w) + F.lit(below))
+    cum = hist.withColumn("cum", F.sum("c").over(w) + F.lit(below)).withColumn("n", F.sum("c").over(Window.partitionBy()))
+    if ranks is None:
+        k = F.floor(F.lit(float(q)) * (F.col("n") - F.lit(1)).cast("double")).cast("long")
+        k2 = F.least(k + F.lit(1), F.col("n") - F.lit(1))
+    else:
+        k, k2 = F.lit(ranks[0]), F.lit(ranks[1])
     pick = F.struct("b", "lo", "hi", "c", (F.col("cum") - F.col("c")).alias("before"))
     row = cum.agg(
-        F.min_by(pick, F.when(F.col("cum") > F.lit(k), F.col("b"))).alias("first"),
-        F.min_by(pick, F.when(F.col("cum") > F.lit(k2), F.col("b"))).alias("second"),
+        F.max("n").alias("n"),
+        F.min_by(pick, F.when(F.col("cum") > k, F.col("b"))).alias("first"),
+        F.min_by(pick, F.when(F.col("cum") > k2, F.col("b"))).alias("second"),
     ).first()
-    return row["first"], row["second"]
+    return row["n"], row["first"], row["second"]
 
 
 def exact_quantile(
@@ -75,24 +83,21 @@ def exact_quantile(
     selection: a first pass counts the values per logarithmic bucket (and so
     gives ``n``), later passes split the bucket holding the wanted ranks into
     ``buckets`` equal parts, and once it holds at most ``candidate_limit``
-    values they are ranked directly.  Every pass is a hash aggregate with a
-    bounded output, so no task holds more than one bucket table or one
-    bracket of values, however many rows there are.  If the two ranks fall in
-    different buckets, they are the last value of one and the first of the
-    next, and no further pass is needed.  Returns a Python float (a few
-    scalars reach the driver, never rows).
+    values they are ranked directly.  Every pass is one job: a hash
+    aggregate with a bounded output, so no task holds more than one bucket
+    table or one bracket of values, however many rows there are.  If the two
+    ranks fall in different buckets, they are the last value of one and the
+    first of the next, and no further pass is needed.  Returns a Python
+    float (a few scalars reach the driver, never rows).
     """
     base = df.select(null_if_nan(F.col(value)).alias("x")).where(F.col("x").isNotNull())
-    hist = _histogram(base, _log_bucket(F.col("x")))
-    n = hist.agg(F.sum("c")).first()[0]
+    n, first, second = _locate(_histogram(base, _log_bucket(F.col("x"))), 0, q=q)
     if not n:
         return None
     pos = q * (n - 1)
     k = int(math.floor(pos))
     k2 = min(k + 1, n - 1)
     frac = pos - k
-    below = 0
-    first, second = _locate(hist, below, k, k2)
     while True:
         if first["b"] != second["b"]:
             return _between(first["hi"], second["lo"], frac)
@@ -105,7 +110,7 @@ def exact_quantile(
         x = F.col("x")
         part = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("long")
         hist = _histogram(base.where((x >= F.lit(lo)) & (x <= F.lit(hi))), part)
-        first, second = _locate(hist, below, k, k2)
+        _, first, second = _locate(hist, below, ranks=(k, k2))
     cand = base.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
     counts = cand.groupBy("x").count()
     w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
