@@ -9,6 +9,7 @@ search with bucket counts and only rank the few values near the target.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,6 +137,9 @@ def approx_quantile(df: DataFrame, value: str, q: float, accuracy: int = 100_000
 # Largest group, in known values, whose values are ranked whole in one task.
 WHOLE_GROUP_LIMIT = 1_000_000
 
+# Most narrowing passes over the facts before the remaining brackets are ranked.
+MAX_PASSES = 8
+
 
 def grouped_exact_quantiles(
     df: DataFrame,
@@ -143,8 +147,9 @@ def grouped_exact_quantiles(
     value: str,
     qs: Sequence[float],
     names: Sequence[str],
-    accuracy: int = 10_000,
     whole_group_limit: int = WHOLE_GROUP_LIMIT,
+    candidate_limit: int = CANDIDATE_LIMIT,
+    buckets: int = HISTOGRAM_BUCKETS,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group, plus ``count`` of rows.
 
@@ -156,19 +161,16 @@ def grouped_exact_quantiles(
     written once (one row per group), so checking the largest group and
     joining the counts to the result do not scan the facts again.  If no
     group holds more than ``whole_group_limit`` known values, each group's
-    distinct values are ranked whole.  Otherwise the aggregate also sketches a
-    bracket around each wanted quantile, is written once to the shared folder,
-    and only the values inside the brackets are ranked, so a group holding a
-    third of all rows costs a few thousandths of its size in one task (see
-    ``_ranked_in_brackets``).  Both ways are exact.
+    distinct values are ranked whole.  Otherwise each wanted rank is found by
+    narrowing per group, as ``exact_quantile`` does for one group (see
+    ``_ranked_by_narrowing``), so a group holding a third of all rows sends
+    at most ``candidate_limit`` values to one task.  Both ways are exact.
     """
     keys = as_list(keys)
     qs = [float(q) for q in qs]
     x = null_if_nan(F.col(value))
     rows = df.select(*keys, x.alias("_x"))
     inner = [i for i, q in enumerate(qs) if 0.0 < q < 1.0]
-    slack = 3.0 / accuracy
-    probes = [p for i in inner for p in (max(0.0, qs[i] - slack), min(1.0, qs[i] + slack))]
     aggs = [F.count(F.lit(1)).alias("count"), F.count("_x").alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max")]
     if not inner:
         groups = rows.groupBy(*keys).agg(*aggs)
@@ -178,8 +180,7 @@ def grouped_exact_quantiles(
     if largest <= whole_group_limit:
         picks = _ranked_whole(rows, keys, qs, inner)
     else:
-        groups = materialize(rows.groupBy(*keys).agg(*aggs, F.percentile_approx("_x", probes, accuracy).alias("_probe")), "quantile_groups")
-        picks = _ranked_in_brackets(rows, groups, keys, qs, inner)
+        picks = _ranked_by_narrowing(rows, groups, keys, qs, inner, candidate_limit, buckets)
     out = groups.join(picks, keys, "left")
     cols = {}
     for i, (q, name) in enumerate(zip(qs, names)):
@@ -191,7 +192,7 @@ def grouped_exact_quantiles(
             pos = F.lit(q) * (F.col("_n") - F.lit(1)).cast("double")
             frac = pos - F.floor(pos)
             a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
-            cols[name] = a + (b - a) * frac
+            cols[name] = F.when(frac == F.lit(0.0), a).otherwise(a + (b - a) * frac)
     return out.select(*keys, "count", *[c.alias(n) for n, c in cols.items()])
 
 
@@ -217,57 +218,94 @@ def _ranked_whole(rows: DataFrame, keys: list[str], qs: list[float], inner: list
     return ranked.groupBy(*keys).agg(*aggs)
 
 
-def _ranked_in_brackets(rows: DataFrame, groups: DataFrame, keys: list[str], qs: list[float], inner: list[int]) -> DataFrame:
-    """Order statistics ``_a<i>``, ``_b<i>`` per group, ranking only values inside sketch brackets.
+def _locate_grouped(hist: DataFrame, parts: list[str]) -> DataFrame:
+    """Per search (``parts`` with ``k``, ``k2``, ``below``): the buckets holding ranks ``k`` and ``k2``.
 
-    A count of the values below each bracket and up to its top checks that
-    the bracket holds both order statistics; a side that misses is opened,
-    so the ranks stay exact whatever the sketch returned.  The checked
-    brackets are written once to the shared folder; then the values inside a bracket are counted
-    per distinct value and ranked per group and quantile, starting from the
-    count below the bracket.
+    ``hist`` has one row per search and bucket ``b`` with ``c``, ``lo`` and
+    ``hi``; the running count is a window per search over its buckets only.
     """
-    known = rows.where(F.col("_x").isNotNull())
-    cols = []
-    for j, i in enumerate(inner):
-        k, k2 = _order_statistics(F.col("_n"), qs[i])
-        cols += [k.alias(f"_k{i}"), k2.alias(f"_k2{i}"), F.get(F.col("_probe"), 2 * j).alias(f"_lo{i}"),
-                 F.get(F.col("_probe"), 2 * j + 1).alias(f"_hi{i}")]
-    brackets = groups.where(F.col("_n") > 0).select(*keys, *cols)
-    checks = known.join(broadcast_if_small(brackets), keys).groupBy(*keys).agg(
-        *[F.count_if(F.col("_x") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in inner],
-        *[F.count_if(F.col("_x") <= F.col(f"_hi{i}")).alias(f"_upto{i}") for i in inner],
+    w = Window.partitionBy(*parts).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("cum", F.sum("c").over(w) + F.col("below"))
+    pick = F.struct("b", "lo", "hi", "c", (F.col("cum") - F.col("c")).alias("before"))
+    return cum.groupBy(*parts, "k", "k2").agg(
+        F.min_by(pick, F.when(F.col("cum") > F.col("k"), F.col("b"))).alias("first"),
+        F.min_by(pick, F.when(F.col("cum") > F.col("k2"), F.col("b"))).alias("second"),
     )
-    fixed_cols = []
-    for i in inner:
-        low_ok = F.col(f"_below{i}") <= F.col(f"_k{i}")
-        high_ok = F.col(f"_upto{i}") >= F.col(f"_k2{i}") + F.lit(1)
-        fixed_cols += [
-            F.when(low_ok, F.col(f"_lo{i}")).alias(f"_lo{i}"),
-            F.when(low_ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_below{i}"),
-            F.when(high_ok, F.col(f"_hi{i}")).alias(f"_hi{i}"),
-            F.col(f"_k{i}"),
-            F.col(f"_k2{i}"),
-        ]
-    fixed = materialize(brackets.join(checks, keys).select(*keys, *fixed_cols), "quantile_brackets")
-    tags = []
+
+
+def _ranked_by_narrowing(
+    rows: DataFrame, groups: DataFrame, keys: list[str], qs: list[float], inner: list[int], candidate_limit: int, buckets: int
+) -> DataFrame:
+    """Order statistics ``_a<i>``, ``_b<i>`` per group, found by narrowing bucket counts.
+
+    Each (group, quantile) is a search for ranks ``k`` and ``k + 1``.  A first
+    pass counts each group's values per logarithmic bucket; each search takes
+    the bucket holding its ranks.  Ranks in different buckets are the last
+    value of one and the first of the next, and a bucket of one value is the
+    answer: such searches are done.  A bracket holding more than
+    ``candidate_limit`` values is split into ``buckets`` equal parts in the
+    next pass; the other brackets are ranked, all in one last pass.  The
+    search table (one row per group and quantile) is written once per pass,
+    so the passes read only it and the facts.
+    """
+    known = rows.where(F.col("_x").isNotNull())
+    parts = keys + ["i"]
+    targets = []
     for i in inner:
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        inside = (lo.isNull() | (F.col("_x") >= lo)) & (hi.isNull() | (F.col("_x") <= hi))
-        tag = F.struct(F.lit(i).alias("i"), F.col(f"_below{i}").alias("below"), F.col(f"_k{i}").alias("k"), F.col(f"_k2{i}").alias("k2"))
-        tags.append(F.when(inside, tag))
-    cand = known.join(broadcast_if_small(fixed), keys).select(
-        *keys, "_x", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_t")
-    )
-    pairs = cand.groupBy(*keys, "_t", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys, F.col("_t.i")).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = pairs.withColumn("_cum", F.sum("_c").over(running) + F.col("_t.below"))
-    picks = ranked.groupBy(*keys, F.col("_t.i").alias("_i")).agg(
-        F.min(F.when(F.col("_cum") > F.col("_t.k"), F.col("_x"))).alias("_a"),
-        F.min(F.when(F.col("_cum") > F.col("_t.k2"), F.col("_x"))).alias("_b"),
+        k, k2 = _order_statistics(F.col("_n"), qs[i])
+        targets.append(F.struct(F.lit(i).alias("i"), k.alias("k"), k2.alias("k2"), F.lit(0).cast("long").alias("below")))
+    searches = groups.where(F.col("_n") > 0).select(*keys, F.explode(F.array(*targets)).alias("_t")).select(*keys, "_t.*")
+    hist = known.groupBy(*keys, _log_bucket(F.col("_x")).alias("b")).agg(
+        F.count(F.lit(1)).alias("c"), F.min("_x").alias("lo"), F.max("_x").alias("hi")
     )
+    state = materialize(_locate_grouped(hist.join(broadcast_if_small(searches), keys), parts), "quantile_search")
+    found, brackets = [], []
+    for _ in range(MAX_PASSES):
+        f, s = F.col("first"), F.col("second")
+        split = f["b"] != s["b"]
+        single = ~split & (f["lo"] == f["hi"])
+        found.append(state.where(split | single).select(
+            *parts, f["hi"].alias("a"), F.when(split, s["lo"]).otherwise(f["hi"]).alias("b")
+        ))
+        open_ = state.where(~split & ~single).select(
+            *parts, "k", "k2", f["lo"].alias("lo"), f["hi"].alias("hi"), f["before"].alias("below"), f["c"].alias("inside")
+        )
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
+        splittable = (F.col("inside") > F.lit(candidate_limit)) & (width > F.lit(0.0)) & (F.col("lo") + width > F.col("lo"))
+        brackets.append(open_.where(~splittable))
+        wide = materialize(open_.where(splittable).withColumn("width", width), "quantile_wide")
+        if wide.limit(1).count() == 0:
+            break
+        inside = known.join(broadcast_if_small(wide), keys).where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+        part = F.least(F.floor((F.col("_x") - F.col("lo")) / F.col("width")), F.lit(buckets - 1)).cast("long")
+        hist = inside.groupBy(*parts, "k", "k2", "below", part.alias("b")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_x").alias("lo"), F.max("_x").alias("hi")
+        )
+        state = materialize(_locate_grouped(hist, parts), "quantile_search")
+    else:
+        brackets.append(wide.drop("width"))
+    ranked = _ranked_in_brackets(known, reduce(DataFrame.unionByName, brackets), keys)
+    picks = reduce(DataFrame.unionByName, found + [ranked])
     return picks.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == F.lit(i), F.col(c))).alias(f"{c}{i}") for i in inner for c in ("_a", "_b")]
+        *[F.max(F.when(F.col("i") == F.lit(i), F.col(c))).alias(f"_{c}{i}") for i in inner for c in ("a", "b")]
+    )
+
+
+def _ranked_in_brackets(known: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranks ``k`` and ``k2`` of each search from its bracket's distinct values, all brackets in one pass.
+
+    A bracket holds at most the candidate limit of values (or a range too
+    narrow to split), so each search's running count is a bounded window.
+    """
+    br = materialize(brackets.select(*keys, "i", "k", "k2", "lo", "hi", "below"), "quantile_brackets")
+    parts = keys + ["i"]
+    cand = known.join(broadcast_if_small(br), keys).where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+    pairs = cand.groupBy(*parts, "k", "k2", "below", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*parts).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = pairs.withColumn("_cum", F.sum("_c").over(running) + F.col("below"))
+    return ranked.groupBy(*parts).agg(
+        F.min(F.when(F.col("_cum") > F.col("k"), F.col("_x"))).alias("a"),
+        F.min(F.when(F.col("_cum") > F.col("k2"), F.col("_x"))).alias("b"),
     )
 
 

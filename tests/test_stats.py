@@ -8,8 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same_rows, run_sql, spark_rows
+from statsmith.operators import quantiles
 from statsmith.operators.quantiles import exact_quantile, grouped_exact_quantiles
 from statsmith.operators.stats import (
+    QUARTILE_NAMES,
+    QUARTILES,
     bias_by_bin,
     category_income_stats,
     compare_means,
@@ -26,6 +30,7 @@ from statsmith.operators.stats import (
     value_counts,
     worst_cells,
 )
+from statsmith.plans.persons import OCCUPATION_INCOME_STATS_SQL, residents
 from statsmith.presets import AGE_BIN_EDGES
 
 
@@ -186,18 +191,43 @@ def test_ledger_totals_fill_absent_groups(spark):
     assert got == {(1, "A"): 1.0, (1, "B"): 0.0, (2, "A"): 0.0, (2, "B"): 0.5}
 
 
-@pytest.mark.parametrize("accuracy", [20, 200, 10_000])
+@pytest.mark.parametrize("candidate_limit, buckets", [(10, 2), (100, 16), (2_000_000, 65_536)])
 @pytest.mark.parametrize("whole_group_limit", [0, 1_000_000])
-def test_grouped_exact_quantiles_with_coarse_sketches(spark, accuracy, whole_group_limit):
-    rng = random.Random(accuracy)
+def test_grouped_exact_quantiles_when_narrowing(spark, candidate_limit, buckets, whole_group_limit):
+    """Small candidate limits and bucket tables force several narrowing passes per group."""
+    rng = random.Random(candidate_limit)
     rows = [("hot", float(rng.randint(0, 5_000))) for _ in range(20_000)]
     rows += [("tied", 5.0)] * 3_000 + [("tied", 6.0)] * 10 + [("one", 3.0)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(7)
     qs = (0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0)
     names = [f"q{i}" for i in range(len(qs))]
-    out = grouped_exact_quantiles(df, "g", "x", qs, names, accuracy=accuracy, whole_group_limit=whole_group_limit).collect()
+    out = grouped_exact_quantiles(
+        df, "g", "x", qs, names, whole_group_limit=whole_group_limit, candidate_limit=candidate_limit, buckets=buckets
+    ).collect()
     assert len(out) == 3
     for r in out:
         xs = [x for g, x in rows if g == r.g]
         for i, q in enumerate(qs):
             assert r[f"q{i}"] == pytest.approx(float(np.quantile(xs, q))), (r.g, q)
+
+
+def test_grouped_exact_quantiles_rank_what_is_left_after_the_last_pass(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_PASSES", 1)
+    rng = random.Random(11)
+    rows = [("a", rng.uniform(-1e6, 1e6)) for _ in range(2_000)] + [("a", 0.0)] * 50 + [("b", float(rng.randint(1, 9))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    qs = (0.1, 0.5, 0.9)
+    out = grouped_exact_quantiles(df, "g", "x", qs, ["p10", "p50", "p90"], whole_group_limit=0, candidate_limit=1, buckets=2).collect()
+    for r in out:
+        xs = [x for g, x in rows if g == r.g]
+        assert [r.p10, r.p50, r.p90] == pytest.approx([float(np.quantile(xs, q)) for q in qs])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_occupation_quartiles_by_narrowing_match_sql(spark, root, folder):
+    path = str(root / folder)
+    keys = ["tax_year", "age", "gender", "occupation"]
+    kept = residents(spark, path).where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+    got = grouped_exact_quantiles(kept, keys, "total_income", QUARTILES, QUARTILE_NAMES, whole_group_limit=0, candidate_limit=2, buckets=3)
+    sql = f"SELECT {', '.join(keys)}, count, {', '.join(QUARTILE_NAMES)} FROM ({OCCUPATION_INCOME_STATS_SQL})"
+    assert_same_rows(spark_rows(got.select(*keys, "count", *QUARTILE_NAMES)), run_sql(sql, path))
