@@ -85,6 +85,10 @@ def reprice_by_index(
     return out.withColumn("repriced", F.col(value) * (F.col("target_index") / F.col("base_index")))
 
 
+# Most open-ended bands (no upper bound) compared with every value by a broadcast inequality join.
+OPEN_BAND_LIMIT = 10_000
+
+
 def band_histogram(
     df: DataFrame,
     bands: DataFrame,
@@ -106,10 +110,15 @@ def band_histogram(
     band sets (for example one per source file); each set gets its own
     histogram.
 
-    Rows are first reduced to counts per (group, value).  The range join is
-    an equi-join on fixed-width buckets: each band is exploded into the
-    buckets it spans and each value looks up its own bucket, so the cost
-    grows with rows plus band-buckets rather than rows times bands.
+    Rows are first reduced to counts per (group, value).  The range join of
+    closed bands is an equi-join on fixed-width buckets: each band is
+    exploded into the buckets it spans and each value looks up its own
+    bucket, so the cost grows with rows plus band-buckets rather than rows
+    times bands.  Open bands, a handful per band set, are counted and then
+    matched to every value by a broadcast ``value >= lo`` join; only if there
+    are very many of them are they cut at the largest value's bucket, which
+    costs one more pass over the values.  The groups-by-bands grid of the
+    zero cells is the output itself.
     """
     keys = list(band_keys)
     kept = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
@@ -118,14 +127,24 @@ def band_histogram(
     per_value = kept.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     per_value = per_value.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket)).cast("long"))
     totals = per_value.groupBy(group).agg(F.sum("_n").alias("_total"))
-    top = per_value.agg(F.max("_bucket")).first()[0]
-    top = 0 if top is None else int(top)
     b = bands.select(*keys, F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct()
     first = F.floor(F.col("band_lo") / F.lit(bucket)).cast("long")
-    last = F.coalesce(F.floor(F.col("band_hi") / F.lit(bucket)).cast("long"), F.greatest(first, F.lit(top)))
-    spans = b.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, F.least(last, F.greatest(first, F.lit(top))))))
+    open_bands = b.where(F.col("band_hi").isNull() & F.col("band_lo").isNotNull())
+    n_open = open_bands.count()
+    if n_open <= OPEN_BAND_LIMIT:
+        last = F.floor(F.col("band_hi") / F.lit(bucket)).cast("long")
+        spans = b.where(F.col("band_hi").isNotNull() & (last >= first)).withColumn("_bucket", F.explode(F.sequence(first, last)))
+        open_hits = per_value.join(F.broadcast(open_bands), F.col(value) >= F.col("band_lo"))
+    else:
+        top = per_value.agg(F.max("_bucket")).first()[0]
+        top = 0 if top is None else int(top)
+        last = F.coalesce(F.floor(F.col("band_hi") / F.lit(bucket)).cast("long"), F.greatest(first, F.lit(top)))
+        spans = b.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, F.least(last, F.greatest(first, F.lit(top))))))
+        open_hits = None
     upper = F.col("band_hi").isNull() | (F.col(value) <= F.col("band_hi") if closed == "both" else F.col(value) < F.col("band_hi"))
     hits = per_value.join(spans, "_bucket").where((F.col(value) >= F.col("band_lo")) & upper)
+    if open_hits is not None:
+        hits = hits.select(group, *keys, "band", "band_lo", "_n").unionByName(open_hits.select(group, *keys, "band", "band_lo", "_n"))
     counts = hits.groupBy(group, *keys, "band", "band_lo").agg(F.sum("_n").alias("count"))
     grid = totals.crossJoin(broadcast_if_small(b))
     out = grid.join(counts, [group, *keys, "band", "band_lo"], "left")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from statsmith.operators import joins
+from statsmith.operators.common import broadcast_if_small
 from statsmith.operators.joins import attach_profile, band_histogram, lookup_with_default, reprice_by_index
 from statsmith.operators.reshape import densify_axis, disaggregate_bands, expand_counts, pivot_first, union_groups, unpivot_wide
 from statsmith.operators.series import (
@@ -15,6 +17,7 @@ from statsmith.operators.series import (
     running_offset,
     smooth_centered,
 )
+from statsmith.plans.files import drop_footer_frame
 from statsmith.presets import OVER_70_WEIGHTS
 
 
@@ -154,7 +157,9 @@ def test_reprice_by_index(spark):
 
 
 @pytest.mark.parametrize("closed", ["both", "left"])
-def test_band_histogram_matches_brute_force(spark, closed):
+@pytest.mark.parametrize("open_limit", [0, 10_000])
+def test_band_histogram_matches_brute_force(spark, closed, open_limit, monkeypatch):
+    monkeypatch.setattr(joins, "OPEN_BAND_LIMIT", open_limit)
     values = [("A", float(v)) for v in [0, 50_000, 100_000, 100_000, 250_000, 999_999, 1_000_000, 3_000_000]]
     values += [("B", 100_000.0), ("B", None), ("Alls", 100_000.0), (None, 5.0)]
     df = spark.createDataFrame(values, "occ string, income double")
@@ -171,8 +176,6 @@ def test_band_histogram_matches_brute_force(spark, closed):
 
 
 def test_drop_footer_drops_highest_line_numbers_and_limits_before_shuffle(spark):
-    from statsmith.plans.files import drop_footer_frame
-
     rows = [(1, n, f"line {n}") for n in range(1, 8)] + [(1, 7, "line 7")] + [(2, 1, "a"), (2, 2, "b"), (2, 3, "c")]
     df = spark.createDataFrame(rows, "file_id bigint, line_no int, line string")
     out = drop_footer_frame(df, 3)
@@ -182,8 +185,6 @@ def test_drop_footer_drops_highest_line_numbers_and_limits_before_shuffle(spark)
 
 
 def test_broadcast_only_after_rows_and_bytes_are_checked(spark):
-    from statsmith.operators.common import broadcast_if_small
-
     dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, `label.text` string")
 
     def hinted(df):
