@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statsmith.operators.common import as_list, broadcast_if_small
+from statsmith.session import materialize
 
 
 def attach_profile(
@@ -85,6 +86,9 @@ def reprice_by_index(
     return out.withColumn("repriced", F.col(value) * (F.col("target_index") / F.col("base_index")))
 
 
+# Most distinct band edges for which values are first reduced to classes between edges.
+EDGE_LIMIT = 1024
+
 # Most open-ended bands (no upper bound) compared with every value by a broadcast inequality join.
 OPEN_BAND_LIMIT = 10_000
 
@@ -110,28 +114,56 @@ def band_histogram(
     band sets (for example one per source file); each set gets its own
     histogram.
 
-    Rows are first reduced to counts per (group, value).  The range join of
-    closed bands is an equi-join on fixed-width buckets: each band is
-    exploded into the buckets it spans and each value looks up its own
-    bucket, so the cost grows with rows plus band-buckets rather than rows
-    times bands.  Open bands, a handful per band set, are counted and then
-    matched to every value by a broadcast ``value >= lo`` join; only if there
-    are very many of them are they cut at the largest value's bucket, which
-    costs one more pass over the values.  The groups-by-bands grid of the
-    zero cells is the output itself.
+    Whether a value lies in a band depends only on where it sits among the
+    band edges.  So, when the edges are few, the facts are reduced in one
+    hash aggregate to counts per group and edge class (the edge itself, or
+    the open interval between two neighbouring edges), at most ``2 * edges +
+    1`` rows per group, and only those classes are tested against the bands.
+    That table is written once, so the facts are scanned once.  With many
+    edges, values are reduced per (group, value) and matched by bucket (see
+    ``_hits_by_bucket``).  The groups-by-bands grid of the zero cells is the
+    output itself.
     """
     keys = list(band_keys)
     kept = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     if exclude:
         kept = kept.where(~F.col(group).isin(*exclude))
-    per_value = kept.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    per_value = per_value.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket)).cast("long"))
-    totals = per_value.groupBy(group).agg(F.sum("_n").alias("_total"))
     b = bands.select(*keys, F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct()
+    upper = F.col("band_hi").isNull() | (F.col(value) <= F.col("band_hi") if closed == "both" else F.col(value) < F.col("band_hi"))
+    inside = (F.col(value) >= F.col("band_lo")) & upper
+    edges = b.select(F.explode(F.array("band_lo", "band_hi")).alias("e")).where(F.col("e").isNotNull()).distinct()
+    if edges.count() <= EDGE_LIMIT:
+        cut = F.array(*[F.lit(float(r["e"])) for r in edges.collect()])
+        x = F.col(value)
+        cls = F.size(F.filter(cut, lambda e: e < x)) * F.lit(2) + F.when(F.array_contains(cut, x), F.lit(1)).otherwise(F.lit(0))
+        per_value = materialize(kept.groupBy(group, cls.alias("_class")).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias(value)),
+                                "band_classes")
+        hits = per_value.join(broadcast_if_small(b), inside)
+    else:
+        per_value = kept.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+        hits = _hits_by_bucket(per_value, b, group, value, keys, inside, bucket)
+    totals = per_value.groupBy(group).agg(F.sum("_n").alias("_total"))
+    counts = hits.groupBy(group, *keys, "band", "band_lo").agg(F.sum("_n").alias("count"))
+    grid = totals.crossJoin(broadcast_if_small(b))
+    out = grid.join(counts, [group, *keys, "band", "band_lo"], "left")
+    out = out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
+    return out.withColumn("percent", F.col("count") * F.lit(100.0) / F.col("_total")).drop("_total")
+
+
+def _hits_by_bucket(per_value: DataFrame, b: DataFrame, group: str, value: str, keys: list[str], inside: Column, bucket: float) -> DataFrame:
+    """(group, value) counts matched to bands: closed bands by an equi-join on fixed-width buckets.
+
+    Each closed band is exploded into the buckets it spans and each value
+    looks up its own bucket, so the cost grows with rows plus band-buckets
+    rather than rows times bands.  Open bands, a handful per band set, are
+    counted and matched by a broadcast ``value >= lo`` join; only if there
+    are very many are they cut at the largest value's bucket, which costs
+    one more pass over the values.
+    """
+    per_value = per_value.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket)).cast("long"))
     first = F.floor(F.col("band_lo") / F.lit(bucket)).cast("long")
     open_bands = b.where(F.col("band_hi").isNull() & F.col("band_lo").isNotNull())
-    n_open = open_bands.count()
-    if n_open <= OPEN_BAND_LIMIT:
+    if open_bands.count() <= OPEN_BAND_LIMIT:
         last = F.floor(F.col("band_hi") / F.lit(bucket)).cast("long")
         spans = b.where(F.col("band_hi").isNotNull() & (last >= first)).withColumn("_bucket", F.explode(F.sequence(first, last)))
         open_hits = per_value.join(F.broadcast(open_bands), F.col(value) >= F.col("band_lo"))
@@ -141,12 +173,7 @@ def band_histogram(
         last = F.coalesce(F.floor(F.col("band_hi") / F.lit(bucket)).cast("long"), F.greatest(first, F.lit(top)))
         spans = b.where(last >= first).withColumn("_bucket", F.explode(F.sequence(first, F.least(last, F.greatest(first, F.lit(top))))))
         open_hits = None
-    upper = F.col("band_hi").isNull() | (F.col(value) <= F.col("band_hi") if closed == "both" else F.col(value) < F.col("band_hi"))
-    hits = per_value.join(spans, "_bucket").where((F.col(value) >= F.col("band_lo")) & upper)
+    hits = per_value.join(spans, "_bucket").where(inside)
     if open_hits is not None:
         hits = hits.select(group, *keys, "band", "band_lo", "_n").unionByName(open_hits.select(group, *keys, "band", "band_lo", "_n"))
-    counts = hits.groupBy(group, *keys, "band", "band_lo").agg(F.sum("_n").alias("count"))
-    grid = totals.crossJoin(broadcast_if_small(b))
-    out = grid.join(counts, [group, *keys, "band", "band_lo"], "left")
-    out = out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
-    return out.withColumn("percent", F.col("count") * F.lit(100.0) / F.col("_total")).drop("_total")
+    return hits

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,8 +159,9 @@ def test_reprice_by_index(spark):
 
 
 @pytest.mark.parametrize("closed", ["both", "left"])
-@pytest.mark.parametrize("open_limit", [0, 10_000])
-def test_band_histogram_matches_brute_force(spark, closed, open_limit, monkeypatch):
+@pytest.mark.parametrize("edge_limit, open_limit", [(1024, 10_000), (0, 10_000), (0, 0)])
+def test_band_histogram_matches_brute_force(spark, closed, edge_limit, open_limit, monkeypatch):
+    monkeypatch.setattr(joins, "EDGE_LIMIT", edge_limit)
     monkeypatch.setattr(joins, "OPEN_BAND_LIMIT", open_limit)
     values = [("A", float(v)) for v in [0, 50_000, 100_000, 100_000, 250_000, 999_999, 1_000_000, 3_000_000]]
     values += [("B", 100_000.0), ("B", None), ("Alls", 100_000.0), (None, 5.0)]
@@ -194,3 +197,22 @@ def test_broadcast_only_after_rows_and_bytes_are_checked(spark):
     assert not hinted(broadcast_if_small(dim, limit=49))
     assert not hinted(broadcast_if_small(dim, byte_limit=1000))
     assert hinted(broadcast_if_small(dim, byte_limit=100_000))
+
+
+@pytest.mark.parametrize("edge_limit", [0, 1024])
+def test_band_histogram_random_band_sets(spark, edge_limit, monkeypatch):
+    monkeypatch.setattr(joins, "EDGE_LIMIT", edge_limit)
+    rng = random.Random(5)
+    values = [(rng.choice("PQR"), float(rng.choice([rng.randint(-5, 60) * 10_000, rng.uniform(-50_000, 700_000)]))) for _ in range(3_000)]
+    bands = []
+    for f in (1, 2):
+        edges = sorted(rng.sample(range(0, 60), 7))
+        bands += [(f, f"{a}-{b}", a * 10_000, b * 10_000) for a, b in zip(edges, edges[1:])] + [(f, f"{edges[-1]}-", edges[-1] * 10_000, None)]
+    df = spark.createDataFrame(values, "occ string, income double")
+    bdf = spark.createDataFrame(bands, "file_id int, wage_band string, min_income long, max_income long")
+    got = {(r.file_id, r.occ, r.band): r["count"] for r in band_histogram(df, bdf, "occ", "income", band_keys=["file_id"], bucket=30_000.0).collect()}
+    assert len(got) == 3 * len(bands)
+    for f, label, lo, hi in bands:
+        for g in "PQR":
+            want = sum(1 for o, x in values if o == g and x >= lo and (hi is None or x <= hi))
+            assert got[(f, g, label)] == want
