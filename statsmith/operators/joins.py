@@ -119,7 +119,9 @@ def band_histogram(
     hash aggregate to counts per group and edge class (the edge itself, or
     the open interval between two neighbouring edges), at most ``2 * edges +
     1`` rows per group, and only those classes are tested against the bands.
-    That table is written once, so the facts are scanned once.  With many
+    That table is written once, so the facts are scanned once; so is the
+    band table, which the edge count, the size checks and the joins all
+    read, so its source is parsed once.  With many
     edges, values are reduced per (group, value) and matched by bucket (see
     ``_hits_by_bucket``).  The groups-by-bands grid of the zero cells is the
     output itself.
@@ -128,7 +130,8 @@ def band_histogram(
     kept = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     if exclude:
         kept = kept.where(~F.col(group).isin(*exclude))
-    b = bands.select(*keys, F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct()
+    b = materialize(bands.select(*keys, F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct(),
+                    "band_definitions")
     upper = F.col("band_hi").isNull() | (F.col(value) <= F.col("band_hi") if closed == "both" else F.col(value) < F.col("band_hi"))
     inside = (F.col(value) >= F.col("band_lo")) & upper
     edges = b.select(F.explode(F.array("band_lo", "band_hi")).alias("e")).where(F.col("e").isNotNull()).distinct()
