@@ -15,7 +15,7 @@ import pytest
 
 from oracle import run_sql
 from statsmith.plans import files, reports
-from statsmith.presets import HEADER_RENAMES
+from statsmith.presets import HEADER_RENAMES, OCCUPATIONS
 from statsmith.session import table_path
 
 FOLDERS = ["sf0.001", "odd"]
@@ -285,3 +285,26 @@ def test_cost_of_living_reprice_brute_force(spark, root, folder):
             assert totals[file_id].repriced == pytest.approx(sum(parts), rel=1e-12)
         else:
             assert totals[file_id].repriced is None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_band_histogram_job_brute_force(spark, root, folder):
+    path = str(root / folder)
+    bands = [(r.file_id, r.wage_band, r.min_income, r.max_income)
+             for r in files.build_wage_bands_frame(spark, path).where("min_income IS NOT NULL").distinct().collect()]
+    canon = {o.lower(): o for o in OCCUPATIONS}
+    people = []
+    for r in run_sql("SELECT occupation, wages FROM residents", path).itertuples():
+        wage = None if r.wages is None or r.wages != r.wages else r.wages / 12.0
+        occ = None if r.occupation is None else r.occupation.strip(" ")
+        occ = canon.get(occ.lower(), occ) if occ is not None else None
+        if occ is not None and wage is not None and occ != "Alls":
+            people.append((occ, wage))
+    got = {(r.file_id, r.occupation, r.wage_band): (r["count"], r.percent) for r in files.band_histogram_job(spark, path).collect()}
+    groups = {o for o, _ in people}
+    assert len(got) == len(groups) * len({(f, b, lo, hi) for f, b, lo, hi in bands})
+    for f, label, lo, hi in bands:
+        for g in groups:
+            xs = [w for o, w in people if o == g]
+            n = sum(1 for w in xs if w >= lo and (hi is None or w <= hi))
+            assert got[(f, g, label)] == (n, pytest.approx(100.0 * n / len(xs)))
