@@ -12,7 +12,7 @@ from statsmith.operators.common import broadcast_if_small
 from statsmith.operators.joins import band_histogram, reprice_by_index
 from statsmith.operators.stats import distinct_values, latest_row
 from statsmith.presets import HEADER_RENAMES, OCCUPATIONS, WAGE_SHARE_COLUMNS
-from statsmith.session import materialize, table_path
+from statsmith.session import materialize, scratch_path, table_path
 from statsmith.sources.cubes import NUMBER_PATTERN
 from statsmith.sources.delimited import field_by_name, file_headers, long_fields, split_lines
 from statsmith.sources.tables import read_table, replace_table
@@ -360,14 +360,20 @@ def load_landing_files_job(spark: SparkSession, folder: str) -> DataFrame:
     (decimal point or decimal comma), else ``string``.  Files sharing a
     header layout are written together, partitioned by table name, so each
     table is its own folder (``table=<stem>``); the loop runs once per
-    distinct layout, not per file.  The inferred schema (one row per file
-    and column) is written once, so the inference is not repeated per
-    layout; each layout's file keys join by broadcast when they are few.  Returns one row per table and column with
-    its type and row count.
+    distinct layout, not per file.  Lines are split into fields once and
+    written below the shared folder with a layout number; the type inference
+    and every layout's write read those stored fields, and each write reads
+    only its own layout's partition, so no line is parsed twice.  The
+    inferred schema (one row per file and column) is written once too.
+    Returns one row per table and column with its type and row count.
     """
     lines = file_lines(spark, folder)
-    cells = long_fields(lines)
     stems = lines.select("file_id", F.regexp_extract("path", r"([^/]+?)(\.[^./]*)?$", 1).alias("table")).distinct()
+    split = materialize(split_lines(lines).select("file_id", "line_no", "header", "fields"), "landing_split")
+    cells = split.select("file_id", "line_no", "fields", F.posexplode("header").alias("position", "_name")).select(
+        "file_id", F.col("position").cast("int").alias("position"), F.trim(F.col("_name")).alias("column"),
+        F.get(F.col("fields"), F.col("position")).alias("value"),
+    )
     v = F.trim(F.col("value"))
     typed = cells.withColumn(
         "_rank",
@@ -383,11 +389,15 @@ def load_landing_files_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     schema = materialize(schema.join(stems, "file_id"), "landing_schema")
     layout = schema.groupBy("file_id", "table").agg(F.array_sort(F.collect_list(F.struct("position", "name", "type"))).alias("layout"))
-    layouts = [r["layout"] for r in layout.select("layout").distinct().collect()]
+    layout = materialize(layout.withColumn("layout_id", F.xxhash64("layout")), "landing_layouts")
+    layouts = [(r["layout_id"], r["layout"]) for r in layout.select("layout_id", "layout").distinct().collect()]
+    staged_path = scratch_path(spark, "landing_rows")
+    files_of = broadcast_if_small(layout.select("file_id", "table", "layout_id"))
+    split.join(files_of, "file_id").select("layout_id", "table", "line_no", "fields").write.partitionBy("layout_id").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     base = table_path(spark, "landing")
-    for cols in layouts:
-        ids = layout.where(F.col("layout") == F.lit(F.array(*[F.struct(F.lit(c["position"]).alias("position"), F.lit(c["name"]).alias("name"), F.lit(c["type"]).alias("type")) for c in cols])))
-        rows = split_lines(lines).join(broadcast_if_small(ids.select("file_id", "table")), "file_id")
+    for layout_id, cols in layouts:
+        rows = staged.where(F.col("layout_id") == F.lit(layout_id))
         select = [F.col("table"), F.col("line_no")]
         for c in cols:
             raw = F.trim(F.get(F.col("fields"), F.lit(c["position"])))
