@@ -17,6 +17,7 @@ FACT_JOBS = [
     persons.revenue_totals_job,
     persons.current_residents_job,
     persons.top_tail_job,
+    persons.occupation_income_stats_job,
     persons.occupation_income_stats_approx_job,
     persons.draw_uniform_category_job,
     persons.jitter_clipped_job,
@@ -27,6 +28,8 @@ FACT_JOBS = [
     persons.format_amounts_job,
     reports.attach_profile_job,
     reports.compare_means_job,
+    reports.computed_revenue,
+    reports.revenue_reconciliation_job,
     files.band_histogram_job,
     microdata.synthesize_microdata_job,
 ]
