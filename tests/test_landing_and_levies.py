@@ -11,6 +11,7 @@ import csv
 import re
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from oracle import run_sql
@@ -308,3 +309,30 @@ def test_band_histogram_job_brute_force(spark, root, folder):
             xs = [w for o, w in people if o == g]
             n = sum(1 for w in xs if w >= lo and (hi is None or w <= hi))
             assert got[(f, g, label)] == (n, pytest.approx(100.0 * n / len(xs)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_attach_profile_job_brute_force(spark, root, folder):
+    path = str(root / folder)
+    measures = ["total_income", "wages", "capital_gains", "other_income"]
+    prof = {(r.gender, r.age): r for r in reports.official_profile(spark, path).collect()}
+
+    def reference(gender, age):
+        ages = sorted(a for g, a in prof if g == gender)
+        later = [a for a in ages if a >= age]
+        return prof[(gender, later[0] if later else ages[-1])]
+
+    spellings = {"male": "Male", "m": "Male", "karlar": "Male", "female": "Female", "f": "Female", "konur": "Female"}
+    rows = run_sql("SELECT person_id, tax_year, recorded_at, gender, age FROM residents", path)
+    got = {}
+    for r in reports.attach_profile_job(spark, path).collect():
+        got.setdefault((r.person_id, r.tax_year, r.recorded_at), []).append(r)
+    assert sum(len(v) for v in got.values()) == len(rows)
+    for r in rows.itertuples():
+        gender = spellings.get(r.gender.strip(" ").lower()) if isinstance(r.gender, str) else None
+        age = None if pd.isna(r.age) else int(r.age)
+        for out in got[(r.person_id, r.tax_year, r.recorded_at.to_pydatetime().replace(tzinfo=None))]:
+            want = [None] * 4
+            if gender is not None and age is not None and 0 <= age <= 110:
+                want = [0.0] * 4 if age < 13 else [getattr(reference(gender, age), m) for m in measures]
+            assert [out[f"ref_{m}"] for m in measures] == [pytest.approx(w) if w is not None else None for w in want]
