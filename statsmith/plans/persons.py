@@ -10,10 +10,12 @@ from statsmith.functions.levies import flat_levy, progressive_levy
 from statsmith.functions.numbers import bucketize, format_amount, null_if_nan
 from statsmith.functions.text import recode_gender
 from statsmith.operators import impute, stats
+from statsmith.operators.common import broadcast_if_small
+from statsmith.operators.joins import lookup_with_default
 from statsmith.operators.quantiles import approx_quantile, exact_quantile
 from statsmith.operators.series import normalize_weights
 from statsmith.operators.taxes import apportion_credit, assess_taxes, fixed_fees
-from statsmith.plans.sql_fragments import ASSESSED_RESIDENTS, CLEAN_RESIDENTS, bracket_sql, recode_gender_sql, uniform_sql
+from statsmith.plans.sql_fragments import ASSESSED_RESIDENTS, CLEAN_RESIDENTS, assessed_sql, bracket_sql, recode_gender_sql, uniform_sql
 from statsmith.presets import AGE_BIN_EDGES, DEFAULT_MUNICIPAL_RATE, ICELAND_2025, SEED
 from statsmith.session import table_path
 from statsmith.sources.tables import export_csv, read_csv_folder, read_current, read_table, replace_table, scan_table
@@ -157,6 +159,49 @@ GROUP BY g.tax_year, g.age"""
 
 # ---------------------------------------------------------------- statistics
 
+def tax_by_municipality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tax year and municipality: records and levies assessed with the municipality's own rate.
+
+    Each person and year counts once, with its latest delivery.  The
+    municipal income-tax rate is the municipality's own, or the mean rate
+    (0.1494) where it is unknown; the municipalities table joins by
+    broadcast after its size is checked.  One scan of the person records
+    (five columns), one shuffle for the latest delivery, then a hash
+    aggregate per year and municipality.
+    """
+    cols = ["municipality_id", "tax_year", "age", "total_income", "capital_gains"]
+    current = current_residents_frame(residents(spark, folder), cols)
+    m = read_table(spark, folder, "municipalities")
+    rated = lookup_with_default(current, m, "municipality_id", "municipal_rate", DEFAULT_MUNICIPAL_RATE, out="rate")
+    assessed = assess_taxes(rated, ICELAND_2025, municipal_rate="rate")
+    levies = ["income_tax", "municipal_tax", "capital_gains_tax", "total_tax"]
+    sums = assessed.groupBy("tax_year", "municipality_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max("rate").alias("rate"),
+        F.sum(null_if_nan(F.col("total_income"))).alias("total_income"),
+        *[F.sum(c).alias(c) for c in levies],
+    )
+    names = m.groupBy("municipality_id").agg(F.min("name").alias("name"), F.min("region").alias("region"))
+    out = sums.join(broadcast_if_small(names), "municipality_id", "left")
+    return out.select("tax_year", "municipality_id", "name", "region", "records", "rate", "total_income", *levies)
+
+
+TAX_BY_MUNICIPALITY_SQL = """WITH
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person_id, tax_year ORDER BY recorded_at DESC) AS rn FROM residents)
+  WHERE rn = 1
+),
+rated AS (
+  SELECT c.*, coalesce(m.municipal_rate, 0.1494) AS _rate
+  FROM cur c LEFT JOIN municipalities m ON m.municipality_id = c.municipality_id
+),""" + assessed_sql("rated", "_rate")[len("WITH"):] + """
+SELECT a.tax_year, a.municipality_id, m.name, m.region, count(*) AS records, max(a._rate) AS rate, sum(a._x) AS total_income,
+       sum(a.income_tax) AS income_tax, sum(a.municipal_tax) AS municipal_tax, sum(a.capital_gains_tax) AS capital_gains_tax,
+       sum(a.total_tax) AS total_tax
+FROM assessed a LEFT JOIN municipalities m ON m.municipality_id = a.municipality_id
+GROUP BY a.tax_year, a.municipality_id, m.name, m.region"""
+
+
 STATUSES = ("Student", "Retired", "Employed", "Disabled")
 
 
@@ -332,8 +377,6 @@ PREVIEW_SQL = "SELECT * FROM residents ORDER BY person_id, tax_year, recorded_at
 
 def lookup_with_default_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's municipal income-tax rate, 0.1494 when unknown."""
-    from statsmith.operators.joins import lookup_with_default
-
     r = residents(spark, folder).select(*ROW_KEY, "municipality_id")
     m = read_table(spark, folder, "municipalities")
     out = lookup_with_default(r, m, "municipality_id", "municipal_rate", DEFAULT_MUNICIPAL_RATE, out="rate")

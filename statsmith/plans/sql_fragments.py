@@ -1,13 +1,19 @@
 """SQL text shared by the queries that state several jobs' results (DuckDB dialect)."""
 
-# Person records with NaN read as null.
-CLEAN_RESIDENTS = """
+
+def clean_sql(source: str = "residents") -> str:
+    """Person records of ``source`` with NaN read as null (a CTE named ``clean``)."""
+    return f"""
 clean AS (
   SELECT *, (CASE WHEN lower(total_income::VARCHAR) LIKE '%nan' THEN NULL ELSE total_income END) AS _x, (CASE WHEN lower(capital_gains::VARCHAR) LIKE '%nan' THEN NULL ELSE capital_gains END) AS _g
-  FROM residents
+  FROM {source}
 )"""
 
 
+# Person records with NaN read as null.
+CLEAN_RESIDENTS = clean_sql()
+
+
 def bracket_sql(x: str) -> str:
     """Bracket tax of the default schedule as a SQL expression."""
     return (
@@ -18,14 +24,18 @@ def bracket_sql(x: str) -> str:
     )
 
 
-# Every person record with the default schedule's levies (see assess_taxes).
-ASSESSED_RESIDENTS = (
-    "WITH"
-    + CLEAN_RESIDENTS
-    + f""",
+def assessed_sql(source: str = "residents", rate: str = "0.1494::DOUBLE") -> str:
+    """CTEs ending in ``assessed``: every record of ``source`` with the default schedule's levies.
+
+    ``rate`` is the municipal rate as a SQL expression over the record (see assess_taxes).
+    """
+    return (
+        "WITH"
+        + clean_sql(source)
+        + f""",
 levied AS (
   SELECT *, {bracket_sql('_x')} AS _br,
-         CASE WHEN _x IS NULL THEN NULL ELSE 0.1494::DOUBLE * greatest(0.0::DOUBLE, _x) END AS _m
+         CASE WHEN _x IS NULL THEN NULL ELSE {rate} * greatest(0.0::DOUBLE, _x) END AS _m
   FROM clean
 ),
 grossed AS (SELECT *, _br + _m AS _gross FROM levied),
@@ -53,7 +63,11 @@ assessed AS (
          income_tax + capital_gains_tax + (broadcasting_fee + elderly_fund_fee) AS total_tax
   FROM parts
 )"""
-)
+    )
+
+
+# Every person record with the default schedule's levies.
+ASSESSED_RESIDENTS = assessed_sql()
 
 
 def uniform_sql(key: str, stream: str, seed: int = 42) -> str:

@@ -11,6 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 FACT_JOBS = [
     persons.assess_taxes_job,
     persons.tax_by_age_job,
+    persons.tax_by_municipality_job,
     persons.status_by_age_job,
     persons.densify_axis_job,
     persons.group_means_job,
