@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from statsmith.functions.levies import flat_levy, progressive_levy
 from statsmith.operators.taxes import apportion_credit, assess_taxes, fixed_fees
+from statsmith.plans.persons import tax_by_municipality_job
 from statsmith.presets import APPLIED_BRACKETS, COMMENTED_BRACKETS, ICELAND_2025, ICELAND_2025_COMMENTED
 
 SCHEMA = "age int, total_income double, capital_gains double"
@@ -90,3 +93,40 @@ def test_assessment_is_one_projection(spark):
     plan = assess_taxes(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_tax_by_municipality_uses_each_rate_and_latest_delivery(spark, tmp_path):
+    t1, t2 = datetime(2025, 1, 1), datetime(2025, 6, 1)
+    cols = "person_id bigint, municipality_id int, tax_year int, age int, gender string, status string, occupation string, " \
+           "wages double, capital_gains double, other_income double, total_income double, recorded_at timestamp"
+    people = [
+        (1, 10, 2024, 40, "Male", None, None, None, 0.0, None, 9_000_000.0, t1),
+        (1, 10, 2024, 40, "Male", None, None, None, 500_000.0, None, 10_000_000.0, t2),
+        (1, 10, 2024, 40, "Male", None, None, None, 500_000.0, None, 10_000_000.0, t2),
+        (2, 10, 2024, 12, "Female", None, None, None, 0.0, None, 300_000.0, t1),
+        (3, 20, 2024, 70, "Female", None, None, None, None, None, float("nan"), t1),
+        (4, 99, 2024, 30, "Male", None, None, None, 0.0, None, 6_000_000.0, t1),
+        (5, 30, 2025, 50, "Male", None, None, None, 0.0, None, 25_000_000.0, t1),
+    ]
+    spark.createDataFrame(people, cols).write.parquet(str(tmp_path / "residents.parquet"))
+    munis = [(10, "A", "North", 0.15), (20, "B", "South", 0.13), (30, "C", "East", None)]
+    spark.createDataFrame(munis, "municipality_id int, name string, region string, municipal_rate double").write.parquet(
+        str(tmp_path / "municipalities.parquet"))
+    got = {(r.tax_year, r.municipality_id): r for r in tax_by_municipality_job(spark, str(tmp_path)).collect()}
+    assert set(got) == {(2024, 10), (2024, 20), (2024, 99), (2025, 30)}
+    assert [got[(2024, 10)].records, got[(2024, 20)].records, got[(2024, 99)].records] == [2, 1, 1]
+    assert (got[(2024, 99)].name, got[(2024, 99)].rate) == (None, 0.1494)
+    assert got[(2025, 30)].rate == 0.1494 and got[(2024, 20)].total_income is None and got[(2024, 20)].income_tax is None
+
+    def one(age, x, g, rate):
+        df = spark.createDataFrame([(age, x, g, rate)], "age int, total_income double, capital_gains double, rate double")
+        return assess_taxes(df, ICELAND_2025, municipal_rate="rate").first()
+
+    a, b = one(40, 10_000_000.0, 500_000.0, 0.15), one(12, 300_000.0, 0.0, 0.15)
+    r = got[(2024, 10)]
+    assert r.total_income == 10_300_000.0
+    assert r.income_tax == pytest.approx(a.income_tax + b.income_tax)
+    assert r.municipal_tax == pytest.approx(a.municipal_tax + b.municipal_tax)
+    assert r.total_tax == pytest.approx(a.total_tax + b.total_tax)
+    c = one(30, 6_000_000.0, 0.0, 0.1494)
+    assert got[(2024, 99)].municipal_tax == pytest.approx(c.municipal_tax)
