@@ -37,9 +37,16 @@ def official_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_records_for_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Current person records (latest delivery per person and year) with recoded gender, ages 1..109."""
-    cur = current_residents_frame(residents(spark, folder), ["gender", "age", *PERSON_MEASURES])
-    cur = cur.withColumn("gender", recode_gender(F.col("gender")))
+    """Current person records (latest delivery per person and year) with recoded gender, ages 1..109.
+
+    Gender is recoded before the latest delivery is picked and carried as a
+    number (1 male, 2 female), so every column of the dedupe is numeric and
+    it stays a map-side hash aggregate.
+    """
+    g = recode_gender(F.col("gender"))
+    coded = residents(spark, folder).withColumn("gender", F.when(g == "Male", F.lit(1)).when(g == "Female", F.lit(2)))
+    cur = current_residents_frame(coded, ["gender", "age", *PERSON_MEASURES])
+    cur = cur.withColumn("gender", F.when(F.col("gender") == 1, F.lit("Male")).when(F.col("gender") == 2, F.lit("Female")))
     return cur.where(F.col("gender").isNotNull() & F.col("age").between(1, 109))
 
 
