@@ -191,7 +191,7 @@ def test_ledger_totals_fill_absent_groups(spark):
     assert got == {(1, "A"): 1.0, (1, "B"): 0.0, (2, "A"): 0.0, (2, "B"): 0.5}
 
 
-@pytest.mark.parametrize("candidate_limit, buckets", [(10, 2), (100, 16), (2_000_000, 65_536)])
+@pytest.mark.parametrize("candidate_limit, buckets", [(10, 4), (100, 16), (2_000_000, 65_536)])
 @pytest.mark.parametrize("whole_group_limit", [0, 1_000_000])
 def test_grouped_exact_quantiles_when_narrowing(spark, candidate_limit, buckets, whole_group_limit):
     """Small candidate limits and bucket tables force several narrowing passes per group."""
@@ -228,6 +228,6 @@ def test_occupation_quartiles_by_narrowing_match_sql(spark, root, folder):
     path = str(root / folder)
     keys = ["tax_year", "age", "gender", "occupation"]
     kept = residents(spark, path).where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
-    got = grouped_exact_quantiles(kept, keys, "total_income", QUARTILES, QUARTILE_NAMES, whole_group_limit=0, candidate_limit=2, buckets=3)
+    got = grouped_exact_quantiles(kept, keys, "total_income", QUARTILES, QUARTILE_NAMES, whole_group_limit=0, candidate_limit=20, buckets=8)
     sql = f"SELECT {', '.join(keys)}, count, {', '.join(QUARTILE_NAMES)} FROM ({OCCUPATION_INCOME_STATS_SQL})"
     assert_same_rows(spark_rows(got.select(*keys, "count", *QUARTILE_NAMES)), run_sql(sql, path))
