@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsmith.functions.draws import hashed_uniform
 from statsmith.functions.levies import flat_levy, progressive_levy
 from statsmith.functions.numbers import bucketize, format_amount, null_if_nan
 from statsmith.functions.text import recode_gender
@@ -18,7 +17,7 @@ from statsmith.operators.taxes import apportion_credit, assess_taxes, fixed_fees
 from statsmith.plans.sql_fragments import ASSESSED_RESIDENTS, CLEAN_RESIDENTS, assessed_sql, bracket_sql, recode_gender_sql, uniform_sql
 from statsmith.presets import AGE_BIN_EDGES, DEFAULT_MUNICIPAL_RATE, ICELAND_2025, SEED
 from statsmith.session import table_path
-from statsmith.sources.tables import export_csv, read_csv_folder, read_current, read_table, replace_table, scan_table
+from statsmith.sources.tables import export_csv, read_csv_folder, read_table, replace_table, scan_table
 
 RESIDENT_COLUMNS = [
     "person_id", "municipality_id", "tax_year", "age", "gender", "status", "occupation",

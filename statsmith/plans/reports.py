@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.functions.numbers import bucketize, format_amount
-from statsmith.functions.text import path_kind, recode_gender
+from statsmith.functions.text import recode_gender
 from statsmith.operators import stats
 from statsmith.operators.joins import attach_profile
 from statsmith.operators.reshape import densify_axis
 from statsmith.operators.series import fill_edges
 from statsmith.plans.cubes import PERSON_MEASURES, build_income_profile_frame
-from statsmith.plans.files import file_lines, latest_row_job
+from statsmith.plans.files import latest_row_job
 from statsmith.operators.taxes import assess_taxes
 from statsmith.plans.persons import LEVIES, ROW_KEY, current_residents_frame, residents
 from statsmith.plans.sheets import (
