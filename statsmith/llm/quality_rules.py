@@ -164,6 +164,7 @@ def _nearest(rows: DataFrame) -> DataFrame:
         .where(F.col("_below") < CORE * F.col("_all"))
         .groupBy("part").agg(F.max("_class").alias("_limit"))
     )
+    limits = materialize(limits, "mcd-limits")  # one row per group, so Spark can see that it is small
     return classed.join(limits, "part").where("_class <= _limit").select(*VECTOR, "part")
 
 
