@@ -13,9 +13,11 @@ partial file, on any file system.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,10 @@ from statsmith.session import scratch_path
 
 BLOCK_IDS = 1 << 16
 END_ID = 2
-WORDS_KEPT = 600_000
+WORDS_KEPT = 700_000
+
+# Punctuation that may close a word; none of it belongs to a special token or a contraction.
+CLOSING = ".,;:!?*%$&#"
 
 # ``shard`` is the place of the writing task in doc_id order, ``position`` the
 # block's first id within the shard.  ``documents`` lists what the block
@@ -74,14 +79,36 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [_words(t) for t in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 50_000):
-            words = new[at : at + 50_000]
+        known = self.known
+        if len(known) > WORDS_KEPT:
+            # Short words come back most often.
+            known = self.known = {w: ids for w, ids in known.items() if len(w) <= 8}
+        new = set().union(*split).difference(known)
+        # A word with closing punctuation is encoded as the word, then the punctuation.
+        closed = {}
+        for word in new:
+            core = word.rstrip(CLOSING)
+            if len(core) < len(word) and core[-1:].isalpha():
+                closed[word] = (core, word[len(core) :])
+        parts = new.difference(closed).union(*closed.values()).difference(known)
+        for at in range(0, len(parts), 50_000):
+            words = list(islice(parts, at, at + 50_000))
             found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.known.update((word, struct.pack(f"<{len(e)}I", *e.ids)) for word, e in zip(words, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            known.update((word, struct.pack(f"<{len(e)}I", *e.ids)) for word, e in zip(words, found))
+        known.update((word, known[core] + known[tail]) for word, (core, tail) in closed.items())
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(definition: str) -> WordEncoder:
+    """One per worker process, so that tasks after the first know most words."""
+    key = hashlib.sha256(definition.encode()).hexdigest()
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(definition)
+    return _encoders[key]
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -107,7 +134,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id:
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side already
-        encoder, end = WordEncoder(definition.value), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = _encoder(definition.value), np.array([end_id], dtype="<u4").tobytes()
         shard, position, number = TaskContext.get().partitionId(), 0, 0
         held, size, listed = [], 0, []
 
@@ -142,29 +169,24 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian 32-bit) of every stored document."""
     stored = spark.read.parquet(path)
 
-    def pieces(whole: bool):
-        def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for shard, position, planes, documents in zip(batch["shard"], batch["position"], batch["planes"], batch["documents"]):
-                    data, at, rows = from_planes(list(planes)).tobytes(), 0, []
-                    for d in documents:
-                        if (d["before"] == 0 and d["after"] == 0) == whole:
-                            rows.append((shard, d["number"], d["doc_id"], position + at - d["before"], d["before"], data[4 * at : 4 * (at + d["here"])]))
-                        at += d["here"]
-                    frame = pd.DataFrame(rows, columns=["shard", "number", "doc_id", "position", "before", "ids"])
-                    yield frame.astype({"doc_id": "Int64"})
-
-        return stored.select("shard", "position", "planes", "documents").mapInPandas(
-            read, "shard int, number long, doc_id long, position long, before long, ids binary")
-
-    # Only documents that run over the end of a block are put together from several rows.
-    joined = F.aggregate(F.array_sort(F.collect_list(F.struct("before", "ids"))), F.lit(b""), lambda all_ids, p: F.concat(all_ids, p.ids))
-    parted = pieces(whole=False).groupBy("shard", "number", "doc_id", "position").agg(joined.alias("ids"))
-    columns = ["shard", "doc_id", "position", "ids"]
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, position, planes, documents in zip(batch["shard"], batch["position"], batch["planes"], batch["documents"]):
+                data, at, rows = from_planes(list(planes)).tobytes(), 0, []
+                for d in documents:
+                    rows.append((shard, d["number"], d["doc_id"], position + at - d["before"], d["before"], data[4 * at : 4 * (at + d["here"])]))
+                    at += d["here"]
+                yield pd.DataFrame(rows, columns=["shard", "number", "doc_id", "position", "before", "ids"]).astype({"doc_id": "Int64"})
+
+    # A document that runs over the end of a block is put together from its pieces.
+    parts = stored.select("shard", "position", "planes", "documents").mapInPandas(
+        pieces, "shard int, number long, doc_id long, position long, before long, ids binary").groupBy("shard", "number", "doc_id", "position").agg(
+        F.array_sort(F.collect_list(F.struct("before", "ids"))).alias("parts"))
+    joined = F.when(F.size("parts") == 1, F.get("parts", F.lit(0)).ids).otherwise(F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p.ids)))
+    rows = parts.select("shard", "doc_id", "position", joined.alias("ids"))
     # One row per writing task.
     sizes = stored.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     bases = sizes.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("base"))
-    rows = pieces(whole=True).select(*columns).unionAll(parted.select(*columns))
     return rows.join(F.broadcast(bases), "shard").select("doc_id", (F.col("base") + F.col("position")).alias("start"), "ids")
 
 
