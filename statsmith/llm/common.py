@@ -26,3 +26,8 @@ def unit_hash(*cols: Column | str) -> Column:
     """A repeatable pseudo-random number in (0, 1) from the given columns."""
     bits = F.shiftrightunsigned(F.xxhash64(*cols), 11).cast("double")
     return (bits + F.lit(0.5)) / F.lit(float(1 << 53))
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a row as one struct, so that columns added beside it clash with none."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statsmith.llm.common import read_table, unit_hash
+from statsmith.llm.common import read_table, unit_hash, whole_row
 from statsmith.session import materialize
 
 KEY_CLASSES = 4096
@@ -125,7 +125,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), limit:
     quality = quality_weight(F.col("text"))
     rows = materialize(_rows_for_mixing(docs, quality).drop("doc_id"), "mixing-sizes")
     plan = materialize(mixing_plan(rows, weights, limit).select("part", "epochs", "cut"), "mixing-plan")
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), _source_part().alias("part"), _sampling_key(quality).alias("key"))
+    keyed = docs.select(whole_row(docs).alias("doc"), _source_part().alias("part"), _sampling_key(quality).alias("key"))
     repeated = keyed.join(plan, "part").where(_copies() > 0).select("doc", F.explode(F.sequence(F.lit(1), _copies())))
     return repeated.select("doc.*")
 

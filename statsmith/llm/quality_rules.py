@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statsmith.llm.common import BLANKS, read_table, words_of
+from statsmith.llm.common import BLANKS, read_table, whole_row, words_of
 from statsmith.session import materialize
 
 # The four entries of a document's vector.
@@ -210,9 +210,10 @@ def judge(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that are kept, with their own columns."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text", "lang", "source"))
-    rejected = materialize(judge(keyed, "_row").where(~F.col("kept")).select("_row").distinct(), "rejected")
-    return keyed.join(rejected, "_row", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text", "lang", "source").alias("key")
+    judged = judge(docs.select(key, "text", "lang", "source"), "key")
+    rejected = materialize(judged.where(~F.col("kept")).select("key").distinct(), "rejected")
+    return docs.select(whole_row(docs).alias("doc"), key).join(rejected, "key", "left_anti").select("doc.*")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsmith.llm.common import read_table
+from statsmith.llm.common import read_table, whole_row
 from statsmith.llm.suffix_arrays import repeated_windows
 from statsmith.operators.common import broadcast_if_small
 from statsmith.session import materialize
@@ -223,15 +223,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     return materialize(spans.groupBy("doc").agg(joined.alias("spans")), "repeated-spans")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with a key of their id and text, so that null or repeated ids do no harm."""
-    return docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def _with_spans(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    keyed = _keyed(docs)
-    spans = repeated_spans(keyed.select(F.col("_doc").alias("doc"), F.col("text").cast("binary").alias("text")), length, gram)
-    return keyed.join(broadcast_if_small(spans.withColumnRenamed("doc", "_doc").withColumnRenamed("spans", "_spans")), "_doc", "left").drop("_doc")
+def _with_spans(rows: DataFrame, length: int, gram: int) -> DataFrame:
+    """Add the repeated ``spans`` to rows with a ``text``, and null where there are none.
+
+    Rows are told apart by ``doc``, a hash of id and text, so that null or
+    repeated ids do no harm.
+    """
+    spans = repeated_spans(rows.select("doc", F.col("text").cast("binary").alias("text")), length, gram)
+    return rows.join(broadcast_if_small(spans), "doc", "left").drop("doc")
 
 
 def _kept(text: bytes, spans) -> bytes:
@@ -253,13 +256,13 @@ def removal_report(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     def digest(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([hashlib.sha256(_kept(bytes(t), s)).hexdigest() for t, s in zip(texts, spans)], dtype=object)
 
-    rows = _with_spans(docs.select("doc_id", "text"), length, gram)
+    rows = _with_spans(docs.select("doc_id", "text", _row_key()), length, gram)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.begin)
-    untouched = rows.where("_spans is null").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.begin)
+    untouched = rows.where("spans is null").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
         F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"))
-    cut = rows.where("_spans is not null").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"), F.size("_spans").cast("long").alias("n_spans"), digest(text, F.col("_spans")).alias("kept_sha256"))
+    cut = rows.where("spans is not null").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), digest(text, F.col("spans")).alias("kept_sha256"))
     return untouched.unionAll(cut)
 
 
@@ -276,10 +279,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             t if t is None or s is None else _kept(t.encode(), s).decode("utf-8", "ignore") for t, s in zip(texts, spans)
         ], dtype=object)
 
-    rows = _with_spans(docs, length, gram).withColumn("text", cut("text", "_spans"))
+    rows = _with_spans(docs.select(whole_row(docs).alias("row"), "text", _row_key()), length, gram)
+    rows = rows.select("row", cut("text", "spans").alias("text"))
+    changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(changed.alias("row")).select("row.*")
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

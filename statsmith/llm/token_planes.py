@@ -14,10 +14,10 @@ partial file, on any file system.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import struct
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,9 @@ BLOCK_IDS = 1 << 16
 END_ID = 2
 WORDS_KEPT = 700_000
 
+# Words encoded in one call.
+LINE_WORDS = 2000
+
 # Punctuation that may close a word; none of it belongs to a special token or a contraction.
 CLOSING = ".,;:!?*%$&#"
 
@@ -48,7 +51,7 @@ BLOCK_SCHEMA = (
 )
 
 _SPACE = regex.compile(r"\p{White_Space}+")
-_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def _words(text: str) -> list[str]:
@@ -59,7 +62,7 @@ def _words(text: str) -> list[str]:
     except UnicodeEncodeError:
         pass  # combining marks and some Greek letters depend on their neighbours
     # str.split also splits at four control characters that are not white space.
-    return _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
+    return _SPACE.split(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
 class WordEncoder:
@@ -75,6 +78,21 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _encode_line(self, words: list[str]) -> None:
+        """Encode words of letters in one text, and part the ids after each token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        if len(ends) == len(words):  # else normalization made something other than letters of one
+            data = ids.tobytes()
+            self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _encode_words(self, words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update((word, struct.pack(f"<{len(e)}I", *e.ids)) for word, e in zip(words, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -91,10 +109,10 @@ class WordEncoder:
             if len(core) < len(word) and core[-1:].isalpha():
                 closed[word] = (core, word[len(core) :])
         parts = new.difference(closed).union(*closed.values()).difference(known)
-        for at in range(0, len(parts), 50_000):
-            words = list(islice(parts, at, at + 50_000))
-            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            known.update((word, struct.pack(f"<{len(e)}I", *e.ids)) for word, e in zip(words, found))
+        letters = [word for word in parts if word.isalpha()]
+        for at in range(0, len(letters), LINE_WORDS):
+            self._encode_line(letters[at : at + LINE_WORDS])
+        self._encode_words([word for word in parts if word not in known])
         known.update((word, known[core] + known[tail]) for word, (core, tail) in closed.items())
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
