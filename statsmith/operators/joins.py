@@ -110,7 +110,7 @@ def band_histogram(
 
     ``closed='both'`` counts a boundary value in both adjacent bands;
     ``'left'`` makes bands ``[lo, hi)``.  A null upper bound is open.  The
-    denominator is every row of the group with a value.  ``band_keys`` name
+    denominator is every row of the group, with or without a value.  ``band_keys`` name
     band sets (for example one per source file); each set gets its own
     histogram.
 
@@ -127,7 +127,7 @@ def band_histogram(
     output itself.
     """
     keys = list(band_keys)
-    kept = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    kept = df.where(F.col(group).isNotNull())
     if exclude:
         kept = kept.where(~F.col(group).isin(*exclude))
     b = materialize(bands.select(*keys, F.col(label).alias("band"), F.col(lo).alias("band_lo"), F.col(hi).alias("band_hi")).distinct(),
@@ -139,6 +139,7 @@ def band_histogram(
         cut = F.array(*[F.lit(float(r["e"])) for r in edges.collect()])
         x = F.col(value)
         cls = F.size(F.filter(cut, lambda e: e < x)) * F.lit(2) + F.when(F.array_contains(cut, x), F.lit(1)).otherwise(F.lit(0))
+        cls = F.when(x.isNotNull(), cls)  # rows without a value are a class that no band holds
         per_value = materialize(kept.groupBy(group, cls.alias("_class")).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias(value)),
                                 "band_classes")
         hits = per_value.join(broadcast_if_small(b), inside)

@@ -18,7 +18,7 @@ from statsmith.presets import (
     UNDER_15_LABELS,
     UNDER_15_WEIGHTS,
 )
-from statsmith.session import table_path
+from statsmith.session import materialize, table_path
 from statsmith.sources.cubes import flatten_cube, parse_cubes, quarantine
 from statsmith.sources.tables import read_table, replace_table
 
@@ -31,12 +31,12 @@ def cube_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cube_documents")
 
 
-def cube_cells(spark: SparkSession, folder: str, cube: str | None = None) -> DataFrame:
+def cube_cells(spark: SparkSession, folder: str, cube: str | None = None, keep_empty: bool = False) -> DataFrame:
     """Cells of every valid document (of one cube kind if given)."""
     docs = cube_documents(spark, folder)
     if cube:
         docs = docs.where(F.col("cube") == F.lit(cube))
-    return flatten_cube(docs, keep=DOC_COLUMNS)
+    return flatten_cube(docs, keep=DOC_COLUMNS, keep_empty=keep_empty)
 
 
 def store_quarantine(spark: SparkSession, folder: str, cube: str | None = None) -> None:
@@ -103,7 +103,7 @@ FROM cells"""
 
 def population_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid population document and age 0..110: the first cell's count, null where missing."""
-    cells = cube_cells(spark, folder, "population")
+    cells = cube_cells(spark, folder, "population", keep_empty=True)
     cells = cells.withColumn("age", whole_number(dim("Aldur"))).withColumn("year", whole_number(dim("Ár")))
     docs = cells.groupBy("doc_id", "municipality_id").agg(F.min_by("year", F.when(F.col("year").isNotNull(), F.col("position"))).alias("year"))
     firsts = cells.where(F.col("age").between(0, 110)).groupBy("doc_id", "age").agg(F.min_by("value", F.col("position")).alias("population"))
@@ -133,7 +133,10 @@ pcells AS (
             CASE WHEN regexp_full_match({dim_sql('Ár')}, '\\s*[0-9]+\\s*') THEN TRY_CAST(trim({dim_sql('Ár')}) AS INTEGER) END AS year
   FROM cells WHERE cube = 'population'
 ),
-pdocs AS (SELECT doc_id, municipality_id, arg_min(year, position) FILTER (WHERE year IS NOT NULL) AS year FROM pcells GROUP BY ALL),
+pdocs AS (
+  SELECT d.doc_id, d.municipality_id, arg_min(p.year, p.position) FILTER (WHERE p.year IS NOT NULL) AS year
+  FROM docs d LEFT JOIN pcells p ON p.doc_id = d.doc_id WHERE d.cube = 'population' GROUP BY ALL
+),
 firsts AS (SELECT doc_id, age, arg_min(value, position) AS population FROM pcells WHERE age BETWEEN 0 AND 110 GROUP BY ALL),
 counts AS (
   SELECT d.doc_id, d.municipality_id, d.year, a.age::INTEGER AS age, f.population
@@ -525,6 +528,12 @@ def newest_documents(spark: SparkSession, folder: str, cube: str) -> DataFrame:
     return newest.select("doc_id")
 
 
+def newest_only(rows: DataFrame, spark: SparkSession, folder: str, cube: str) -> DataFrame:
+    """Rows of each cube's newest valid fetch; superseded fetches drop out."""
+    newest = materialize(newest_documents(spark, folder, cube), f"newest_{cube}")
+    return rows.join(broadcast_if_small(newest), "doc_id", "left_semi")
+
+
 def employment_rate_by_age_job(spark: SparkSession, folder: str) -> DataFrame:
     """Employed share of the population per municipality, year and single age.
 
@@ -535,10 +544,10 @@ def employment_rate_by_age_job(spark: SparkSession, folder: str) -> DataFrame:
     inconsistent cubes stay visible.  Synthesis can take this table as the
     employment chance of the status cascade.
     """
-    emp = build_employment_profile_frame(spark, folder).join(broadcast_if_small(newest_documents(spark, folder, "employment")), "doc_id", "left_semi")
+    emp = newest_only(build_employment_profile_frame(spark, folder), spark, folder, "employment")
     emp = emp.withColumn("year", F.substring("period", 1, 4).try_cast("int"))
     emp = emp.groupBy("municipality_id", "year", "age").agg(F.sum("employed").cast("long").alias("employed"))
-    pop = build_age_distribution_frame(spark, folder).join(broadcast_if_small(newest_documents(spark, folder, "population")), "doc_id", "left_semi")
+    pop = newest_only(build_age_distribution_frame(spark, folder), spark, folder, "population")
     pop = pop.groupBy("municipality_id", "year", "age").agg(F.sum("population").cast("long").alias("population"))
     out = emp.join(pop, ["municipality_id", "year", "age"], "left")
     rate = F.try_divide(F.col("employed").cast("double"), F.when(F.col("population") > 0, F.col("population").cast("double")))

@@ -349,65 +349,74 @@ def band_histogram_job(spark: SparkSession, folder: str, monthly: bool = True) -
 
 # ---------------------------------------------------------------- landing files to tables
 
-_TYPE_RANK = {"bigint": 0, "double": 1, "string": 2}
+# From narrow to wide.
+TYPES = ("bigint", "double", "string")
 
 
 def load_landing_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file as its own table named after its file stem, with inferred column types.
 
     Types are inferred on the executors: a column is ``bigint`` if every
-    non-empty value is a whole number, ``double`` if every one is a number
-    (decimal point or decimal comma), else ``string``.  Files sharing a
-    header layout are written together, partitioned by table name, so each
-    table is its own folder (``table=<stem>``); the loop runs once per
-    distinct layout, not per file.  Lines are split into fields once and
-    written below the shared folder with a layout number; the type inference
-    and every layout's write read those stored fields, and each write reads
-    only its own layout's partition, so no line is parsed twice.  The
-    inferred schema (one row per file and column) is written once too.
-    Returns one row per table and column with its type and row count.
+    non-empty value is a whole number that fits, ``double`` if every other one
+    is a number (decimal point or decimal comma), else ``string``.  Files with
+    the same stem are one table: columns are matched by name, a type is wide
+    enough for all files, and a file that lacks a column has nulls there.
+    Each table is its own folder (``table=<stem>``) and is written once,
+    together with the other tables of its layout, so no write replaces
+    another's rows.  A file with only a header gives an empty table.  Lines
+    are split into fields once and staged below the shared folder by layout.
+    Returns one row per file and column with the table's type and the file's
+    row count.
     """
     lines = file_lines(spark, folder)
     stems = lines.select("file_id", F.regexp_extract("path", r"([^/]+?)(\.[^./]*)?$", 1).alias("table")).distinct()
-    split = materialize(split_lines(lines).select("file_id", "line_no", "header", "fields"), "landing_split")
-    cells = split.select("file_id", "line_no", "fields", F.posexplode("header").alias("position", "_name")).select(
-        "file_id", F.col("position").cast("int").alias("position"), F.trim(F.col("_name")).alias("column"),
-        F.get(F.col("fields"), F.col("position")).alias("value"),
-    )
+    split = materialize(split_lines(lines).select("file_id", "line_no", "fields"), "landing_split")
+    headers = file_headers(lines).select("file_id", F.posexplode("header").alias("position", "_name"))
+    headers = headers.select("file_id", "position", F.trim(F.col("_name")).alias("column"))
     v = F.trim(F.col("value"))
-    typed = cells.withColumn(
-        "_rank",
+    rank = (
         F.when((v == "") | v.isNull(), F.lit(None))
-        .when(v.rlike(r"^[+-]?[0-9]+$"), F.lit(0))
+        .when(v.rlike(r"^[+-]?[0-9]+$"), F.when(v.try_cast("long").isNotNull(), F.lit(0)).otherwise(F.lit(2)))
         .when(parse_locale_number(v).isNotNull(), F.lit(1))
-        .otherwise(F.lit(2)),
-    )
-    names = clean_header_name(F.col("column"), HEADER_RENAMES)
-    schema = typed.groupBy("file_id", "position", "column").agg(F.max("_rank").alias("_rank"), F.count(F.lit(1)).alias("rows"))
-    schema = schema.withColumn("name", names).withColumn(
-        "type", F.element_at(F.array(F.lit("bigint"), F.lit("double"), F.lit("string")), F.coalesce(F.col("_rank"), F.lit(2)) + 1)
+        .otherwise(F.lit(2))
     )
-    schema = materialize(schema.join(stems, "file_id"), "landing_schema")
-    layout = schema.groupBy("file_id", "table").agg(F.array_sort(F.collect_list(F.struct("position", "name", "type"))).alias("layout"))
+    cells = split.select("file_id", F.posexplode("fields").alias("position", "value"))
+    ranks = cells.groupBy("file_id", "position").agg(F.max(rank).alias("_rank"))
+    counts = split.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    schema = headers.join(ranks, ["file_id", "position"], "left").join(counts, "file_id", "left").join(stems, "file_id")
+    # A name that occurs twice in a header gets a number.
+    name = clean_header_name(F.col("column"), HEADER_RENAMES)
+    again = F.row_number().over(Window.partitionBy("file_id", "_clean").orderBy("position"))
+    schema = schema.withColumn("_clean", name).withColumn("_again", again)
+    schema = schema.withColumn("name", F.when(F.col("_again") > 1, F.concat_ws("_", "_clean", "_again")).otherwise(F.col("_clean")))
+    widest = F.max("_rank").over(Window.partitionBy("table", "name"))
+    types = F.array(*[F.lit(t) for t in TYPES])
+    schema = schema.withColumn("type", F.element_at(types, F.coalesce(widest, F.lit(2)) + 1)).withColumn("rows", F.coalesce("rows", F.lit(0)))
+    schema = materialize(schema.select("table", "file_id", "position", "column", "name", "type", "rows"), "landing_schema")
+
+    columns = schema.groupBy("table", "name", "type").agg(F.min("position").alias("position"))
+    layout = columns.groupBy("table").agg(F.array_sort(F.collect_list(F.struct("position", "name", "type"))).alias("layout"))
+    layout = layout.join(schema.groupBy("table").agg(F.max("rows").alias("rows")), "table")
     layout = materialize(layout.withColumn("layout_id", F.xxhash64("layout")), "landing_layouts")
-    layouts = [(r["layout_id"], r["layout"]) for r in layout.select("layout_id", "layout").distinct().collect()]
+    names = schema.groupBy("file_id", "table").agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("_names"))
+    files_of = materialize(names.join(layout.select("table", "layout_id"), "table"), "landing_files")
+    values = F.map_from_entries(F.transform("_names", lambda n: F.struct(n["name"], F.get("fields", n["position"]))))
     staged_path = scratch_path(spark, "landing_rows")
-    files_of = broadcast_if_small(layout.select("file_id", "table", "layout_id"))
-    split.join(files_of, "file_id").select("layout_id", "table", "line_no", "fields").write.partitionBy("layout_id").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    rows = split.join(broadcast_if_small(files_of), "file_id").select("layout_id", "table", "file_id", "line_no", values.alias("values"))
+    rows.write.partitionBy("layout_id").parquet(staged_path)
+    staged = spark.read.parquet(staged_path) if layout.where("rows > 0").limit(1).count() else rows
     base = table_path(spark, "landing")
-    for layout_id, cols in layouts:
-        rows = staged.where(F.col("layout_id") == F.lit(layout_id))
-        select = [F.col("table"), F.col("line_no")]
-        for c in cols:
-            raw = F.trim(F.get(F.col("fields"), F.lit(c["position"])))
-            raw = F.when(raw != "", raw)
-            if c["type"] == "bigint":
-                val = raw.try_cast("long")
-            elif c["type"] == "double":
-                val = parse_locale_number(raw)
-            else:
-                val = F.get(F.col("fields"), F.lit(c["position"]))
-            select.append(val.alias(c["name"]))
-        rows.select(*select).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table").parquet(base)
+
+    def typed(columns):
+        for c in columns:
+            text = F.try_element_at(F.col("values"), F.lit(c["name"]))
+            raw = F.nullif(F.trim(text), F.lit(""))
+            value = {"bigint": raw.try_cast("long"), "double": parse_locale_number(raw)}.get(c["type"], text)
+            yield value.alias(c["name"])
+
+    for r in layout.where("rows > 0").select("layout_id", "layout").distinct().collect():
+        table_rows = staged.where(F.col("layout_id") == F.lit(r["layout_id"])).select("table", "line_no", *typed(r["layout"]))
+        table_rows.repartition("table", F.floor(F.col("line_no") / 1_000_000)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table").parquet(base)
+    for r in layout.where("rows = 0").collect():
+        staged.limit(0).select("line_no", *typed(r["layout"])).write.mode("overwrite").parquet(f"{base}/table={r['table']}")
     return schema.select("table", "file_id", F.col("position").cast("int"), F.col("column").alias("source_column"), "name", "type", "rows")

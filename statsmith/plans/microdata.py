@@ -11,40 +11,51 @@ from statsmith.operators.joins import attach_profile
 from statsmith.operators.quantiles import exact_quantile
 from statsmith.operators.reshape import densify_axis
 from statsmith.operators.series import fill_edges, smooth_centered
-from statsmith.plans.cubes import PERSON_MEASURES, build_age_distribution_frame, build_income_profile_frame, numbered_persons
+from statsmith.plans.cubes import PERSON_MEASURES, build_age_distribution_frame, build_income_profile_frame, newest_only, numbered_persons
 from statsmith.plans.persons import status_rules
 from statsmith.presets import SEED
 from statsmith.session import materialize, table_path
 from statsmith.sources.tables import read_table, replace_table
 
 INCOME_PARTS = ["wages", "capital_gains", "other_income"]
+# Stands for a cube without a year while years are matched.
+UNKNOWN_YEAR = -1
+
 OUTPUT_COLUMNS = [
     "doc_id", "municipality_id", "year", "id", "age", "gender", "occupation",
     "wages", "capital_gains", "other_income", "total_income", "status",
 ]
 
 
-def synthesis_profile(spark: SparkSession, folder: str, municipalities: DataFrame) -> DataFrame:
-    """Smoothed profile per municipality, gender and age 0..110.
+def synthesis_profile(spark: SparkSession, folder: str, places: DataFrame) -> DataFrame:
+    """Smoothed profile per municipality, year, gender and age 0..110.
 
-    A municipality's own income cubes are averaged; one without any takes
-    the mean over all cubes.  The profile is smoothed over a centred
+    ``places`` lists the municipalities and years to cover.  A municipality's
+    income cube of that year counts; without one the mean of its cubes of all
+    years does, and without any the mean over all municipalities.  Only the
+    newest fetch of each cube is used.  The profile is smoothed over a centred
     five-age window and held flat beyond the cubes' ages, so every person
-    finds a row.  One row per municipality, gender and age: small.
+    finds a row.  One row per municipality, year, gender and age: small.
     """
-    prof = build_income_profile_frame(spark, folder)
+    prof = materialize(newest_only(build_income_profile_frame(spark, folder), spark, folder, "income"), "synthesis_incomes")
+    of_year = prof.groupBy("municipality_id", "year", "gender", "age").agg(*[F.avg(m).alias(f"_y_{m}") for m in PERSON_MEASURES])
     local = prof.groupBy("municipality_id", "gender", "age").agg(*[F.avg(m).alias(m) for m in PERSON_MEASURES])
     pooled = prof.groupBy("gender", "age").agg(*[F.avg(m).alias(f"_p_{m}") for m in PERSON_MEASURES])
     genders = pooled.select("gender").distinct()
-    grid = municipalities.crossJoin(genders).withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(109))))
+    grid = places.crossJoin(genders).withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(109))))
     full = grid.join(local, ["municipality_id", "gender", "age"], "left").join(pooled, ["gender", "age"], "left")
+    full = full.join(of_year, ["municipality_id", "year", "gender", "age"], "left")
     has_local = local.select("municipality_id").distinct().withColumn("_local", F.lit(True))
-    full = full.join(has_local, "municipality_id", "left")
-    full = full.withColumns({m: F.when(F.col("_local"), F.col(m)).otherwise(F.col(f"_p_{m}")) for m in PERSON_MEASURES})
-    full = full.select("municipality_id", "gender", "age", *PERSON_MEASURES)
-    smooth = smooth_centered(full, "age", PERSON_MEASURES, 5, ["municipality_id", "gender"])
-    dense = densify_axis(smooth, "age", 0, 110, ["municipality_id", "gender"])
-    return fill_edges(dense, "age", PERSON_MEASURES, ["municipality_id", "gender"])
+    has_year = of_year.select("municipality_id", "year").distinct().withColumn("_own_year", F.lit(True))
+    full = full.join(has_local, "municipality_id", "left").join(has_year, ["municipality_id", "year"], "left")
+    full = full.withColumns({
+        m: F.when(F.col("_own_year"), F.col(f"_y_{m}")).when(F.col("_local"), F.col(m)).otherwise(F.col(f"_p_{m}")) for m in PERSON_MEASURES
+    })
+    keys = ["municipality_id", "year", "gender"]
+    full = full.select(*keys, "age", *PERSON_MEASURES)
+    smooth = smooth_centered(full, "age", PERSON_MEASURES, 5, keys)
+    dense = densify_axis(smooth, "age", 0, 110, keys)
+    return fill_edges(dense, "age", PERSON_MEASURES, keys)
 
 
 def synthesize_microdata(
@@ -56,7 +67,7 @@ def synthesize_microdata(
     stage: str | None = None,
     employment_rates: DataFrame | None = None,
 ) -> DataFrame:
-    """One seeded row per person of every population cube, with income, gender, status and occupation.
+    """One seeded row per person of the newest fetch of every population cube, with income, gender, status and occupation.
 
     Steps: expand the dense age counts into persons with gap-free ids per
     cube; draw a gender; attach the smoothed official means of the person's
@@ -77,14 +88,15 @@ def synthesize_microdata(
     computed, so the quantile pass and the final pass read the stored rows
     instead of recomputing the expansion.
     """
-    counts = materialize(build_age_distribution_frame(spark, folder), "synthesis_counts")
+    counts = newest_only(build_age_distribution_frame(spark, folder), spark, folder, "population")
+    counts = materialize(counts.withColumn("year", F.coalesce("year", F.lit(UNKNOWN_YEAR))), "synthesis_counts")
     persons = numbered_persons(spark, folder, counts).select("doc_id", "municipality_id", "year", "age", F.col("row_id").alias("id"))
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("id").cast("string"))
     persons = impute.draw_uniform_category(persons, key, ["Male", "Female"], seed, "gender", "gender")
-    munis = counts.where(F.col("population") > 0).select("municipality_id").distinct()
-    profile = materialize(synthesis_profile(spark, folder, munis), "synthesis_profile")
+    places = counts.where(F.col("population") > 0).select("municipality_id", "year").distinct()
+    profile = materialize(synthesis_profile(spark, folder, places), "synthesis_profile")
     scope = F.col("age").between(0, 110)
-    with_means = attach_profile(persons, profile, ["municipality_id", "gender", "age"], INCOME_PARTS, F.col("age") < 13, scope)
+    with_means = attach_profile(persons, profile, ["municipality_id", "year", "gender", "age"], INCOME_PARTS, F.col("age") < 13, scope)
     jittered = impute.jitter_clipped(with_means, key, INCOME_PARTS, seed, total="total_income")
     tapered = impute.taper(jittered, "age", INCOME_PARTS, total="total_income")
     if employment_rates is not None:
@@ -95,6 +107,7 @@ def synthesize_microdata(
     weights = read_table(spark, folder, "occupation_weights").distinct()
     employed = F.col("status") == F.lit("Employed")
     drawn = impute.draw_weighted_category(status, key, F.col("gender"), weights, seed, "occupation", "occupation", employed, F.col("status"))
+    drawn = drawn.withColumn("year", F.nullif("year", F.lit(UNKNOWN_YEAR)))
     staged = replace_table(drawn.select(*OUTPUT_COLUMNS), stage or table_path(spark, "synthetic_persons_stage"))
     threshold = exact_quantile(staged, "total_income", tail_q)
     if threshold is None:

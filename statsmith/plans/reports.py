@@ -13,7 +13,7 @@ from statsmith.operators import stats
 from statsmith.operators.joins import attach_profile
 from statsmith.operators.reshape import densify_axis
 from statsmith.operators.series import fill_edges
-from statsmith.plans.cubes import PERSON_MEASURES, build_income_profile_frame
+from statsmith.plans.cubes import PERSON_MEASURES, build_income_profile_frame, newest_only
 from statsmith.plans.files import latest_row_job
 from statsmith.operators.taxes import assess_taxes
 from statsmith.plans.persons import LEVIES, ROW_KEY, current_residents_frame, residents
@@ -24,20 +24,25 @@ from statsmith.plans.sheets import (
     property_tax_rate_frame,
     sheet_rows,
 )
-from statsmith.presets import AGE_BIN_EDGES, ICELAND_2025
+from statsmith.presets import AGE_BIN_EDGES, ICELAND_2025, LEDGER_YEAR
 from statsmith.session import materialize
 
 METRICS = {m: (m, m) for m in PERSON_MEASURES}
 
 
 def official_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Official mean incomes per gender and age, pooled over every valid income cube."""
-    prof = build_income_profile_frame(spark, folder)
-    return prof.groupBy("gender", "age").agg(*[F.avg(m).alias(m) for m in PERSON_MEASURES])
+    """Official mean incomes per gender and age 0..110, pooled over the newest fetch of every income cube.
+
+    The cubes cover ages 1..109; the first and last age take the nearest value.
+    """
+    prof = newest_only(build_income_profile_frame(spark, folder), spark, folder, "income")
+    prof = prof.groupBy("gender", "age").agg(*[F.avg(m).alias(m) for m in PERSON_MEASURES])
+    dense = fill_edges(densify_axis(prof, "age", 0, 110, "gender"), "age", PERSON_MEASURES, "gender")
+    return materialize(dense, "official_profile")
 
 
 def person_records_for_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Current person records (latest delivery per person and year) with recoded gender, ages 1..109.
+    """Current person records (latest delivery per person and year) with recoded gender, ages 0..110.
 
     Gender is recoded before the latest delivery is picked and carried as a
     number (1 male, 2 female), so every column of the dedupe is numeric and
@@ -47,7 +52,7 @@ def person_records_for_fit(spark: SparkSession, folder: str) -> DataFrame:
     coded = residents(spark, folder).withColumn("gender", F.when(g == "Male", F.lit(1)).when(g == "Female", F.lit(2)))
     cur = current_residents_frame(coded, ["gender", "age", *PERSON_MEASURES])
     cur = cur.withColumn("gender", F.when(F.col("gender") == 1, F.lit("Male")).when(F.col("gender") == 2, F.lit("Female")))
-    return cur.where(F.col("gender").isNotNull() & F.col("age").between(1, 109))
+    return cur.where(F.col("gender").isNotNull() & F.col("age").between(0, 110))
 
 
 def compare_means_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,17 +108,15 @@ def fit_diagnostics_job(spark: SparkSession, folder: str) -> DataFrame:
 def attach_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Official mean incomes of each record's gender and age; children under 13 get zeros.
 
-    The pooled profile covers ages 1..109; it is extended over 0..110 by
-    holding the nearest age, so any in-scope record without a profile row
-    (a gender the cubes lack) fails the job instead of passing silently.
-    Records with an unknown gender or an age outside 0..110 are out of scope
-    and get nulls.
+    Children count whatever their gender.  The profile covers ages 0..110, so
+    any other in-scope record without a profile row (a gender the cubes lack)
+    fails the job instead of passing silently.  Older records with an unknown
+    gender and records with an age outside 0..110 are out of scope and get
+    nulls.
     """
-    prof = official_profile(spark, folder)
-    dense = fill_edges(densify_axis(prof, "age", 0, 110, "gender"), "age", PERSON_MEASURES, "gender")
     r = residents(spark, folder).select(*ROW_KEY, recode_gender(F.col("gender")).alias("gender"), "age")
     scope = F.col("gender").isNotNull() & F.col("age").between(0, 110)
-    out = attach_profile(r, dense, ["gender", "age"], PERSON_MEASURES, F.coalesce(scope & (F.col("age") < 13), F.lit(False)), scope, prefix="ref_")
+    out = attach_profile(r, official_profile(spark, folder), ["gender", "age"], PERSON_MEASURES, F.col("age").between(0, 12), scope, prefix="ref_")
     return out.select(*ROW_KEY, "gender", "age", *[f"ref_{m}" for m in PERSON_MEASURES])
 
 
@@ -254,8 +257,11 @@ def revenue_statement_job(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit("State tax revenue target").alias("label"), F.col("state_target_mkr").alias("v")),
         F.struct(F.lit("Municipal revenue").alias("label"), F.col("municipal_target_mkr").alias("v")),
     )).alias("_r")).select(F.lit("official").alias("section"), "year", "_r.label", F.col("_r.v").alias("value_mkr"))
-    ledger = ledger_totals_frame(spark, folder).groupBy("entity_part").agg(F.sum("amount").alias("value_mkr"))
-    ledger = ledger.select(F.lit("official").alias("section"), F.lit(None).cast("int").alias("year"),
+    # Every workbook covers nearly all municipalities, so only the newest one counts.
+    paths = sheet_rows(spark, folder).select("workbook_id", path_year(F.col("path")).alias("landed")).distinct()
+    totals = ledger_totals_frame(spark, folder).join(paths, "workbook_id", "left")
+    ledger = totals.groupBy("entity_part").agg(F.max_by("amount", F.struct("landed", "workbook_id")).alias("value_mkr"))
+    ledger = ledger.select(F.lit("official").alias("section"), F.lit(int(LEDGER_YEAR)).alias("year"),
                            F.concat(F.lit("Property tax "), F.col("entity_part")).alias("label"), "value_mkr")
     comp = computed_revenue(spark, folder)
     names = {"income_tax_mkr": "Income tax", "municipal_tax_mkr": "Municipal tax", "capital_gains_tax_mkr": "Capital gains tax",

@@ -38,18 +38,19 @@ def cell_number(raw):
     return F.when(raw.rlike(NUMBER_PATTERN), F.trim(raw).try_cast("double"))
 
 
-def flatten_cube(docs: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
+def flatten_cube(docs: DataFrame, keep: list[str] | None = None, body: str = "body", keep_empty: bool = False) -> DataFrame:
     """One row per ``data[]`` entry of each valid document.
 
     ``position`` is the 0-based cell index; ``dims`` maps the code of each
     non-measure column, in column order, to the key text at the same
     position (extra or missing key positions are ignored); ``raw_value`` is
-    the first value text and ``value`` that text as a number.
+    the first value text and ``value`` that text as a number.  With
+    ``keep_empty`` a document without cells gives one row without a position.
     """
     keep = keep if keep is not None else [c for c in docs.columns if c != body]
     parsed = parse_cubes(docs, body).where(F.col("valid"))
     codes = F.transform(F.filter(F.col("_cube.columns"), lambda c: ~F.coalesce(c["type"] == "c", F.lit(False))), lambda c: c["code"])
-    cells = parsed.select(*keep, codes.alias("_codes"), F.posexplode(F.col("_cube.data")).alias("position", "_cell"))
+    cells = parsed.select(*keep, codes.alias("_codes"), (F.posexplode_outer if keep_empty else F.posexplode)(F.col("_cube.data")).alias("position", "_cell"))
     key = F.col("_cell.key")
     m = F.least(F.coalesce(F.size(F.col("_codes")), F.lit(0)), F.coalesce(F.size(key), F.lit(0)))
     m = F.greatest(m, F.lit(0))

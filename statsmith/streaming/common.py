@@ -23,9 +23,5 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: in
     large cluster busy, while a backlog is still worked off in bounded steps.
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    source = f"{folder.rstrip('/')}/{name}*.parquet"  # matches single files and folders of part files
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)

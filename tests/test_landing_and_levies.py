@@ -299,7 +299,7 @@ def test_band_histogram_job_brute_force(spark, root, folder):
         wage = None if r.wages is None or r.wages != r.wages else r.wages / 12.0
         occ = None if r.occupation is None else r.occupation.strip(" ")
         occ = canon.get(occ.lower(), occ) if occ is not None else None
-        if occ is not None and wage is not None and occ != "Alls":
+        if occ is not None and occ != "Alls":
             people.append((occ, wage))
     got = {(r.file_id, r.occupation, r.wage_band): (r["count"], r.percent) for r in files.band_histogram_job(spark, path).collect()}
     groups = {o for o, _ in people}
@@ -307,7 +307,7 @@ def test_band_histogram_job_brute_force(spark, root, folder):
     for f, label, lo, hi in bands:
         for g in groups:
             xs = [w for o, w in people if o == g]
-            n = sum(1 for w in xs if w >= lo and (hi is None or w <= hi))
+            n = sum(1 for w in xs if w is not None and w >= lo and (hi is None or w <= hi))
             assert got[(f, g, label)] == (n, pytest.approx(100.0 * n / len(xs)))
 
 
@@ -333,6 +333,8 @@ def test_attach_profile_job_brute_force(spark, root, folder):
         age = None if pd.isna(r.age) else int(r.age)
         for out in got[(r.person_id, r.tax_year, r.recorded_at.to_pydatetime().replace(tzinfo=None))]:
             want = [None] * 4
-            if gender is not None and age is not None and 0 <= age <= 110:
-                want = [0.0] * 4 if age < 13 else [getattr(reference(gender, age), m) for m in measures]
+            if age is not None and 0 <= age < 13:
+                want = [0.0] * 4
+            elif gender is not None and age is not None and 0 <= age <= 110:
+                want = [getattr(reference(gender, age), m) for m in measures]
             assert [out[f"ref_{m}"] for m in measures] == [pytest.approx(w) if w is not None else None for w in want]
