@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statsmith.llm.common import BLANKS, read_table, whole_row, words_of
+from statsmith.operators.common import broadcast_if_small
 from statsmith.session import materialize
 
 # The four entries of a document's vector.
@@ -213,7 +214,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "lang", "source").alias("key")
     judged = judge(docs.select(key, "text", "lang", "source"), "key")
     rejected = materialize(judged.where(~F.col("kept")).select("key").distinct(), "rejected")
-    return docs.select(whole_row(docs).alias("doc"), key).join(rejected, "key", "left_anti").select("doc.*")
+    return docs.select(whole_row(docs).alias("doc"), key).join(broadcast_if_small(rejected), "key", "left_anti").select("doc.*")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

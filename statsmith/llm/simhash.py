@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from statsmith.llm.common import read_table, whole_row
 from statsmith.llm.components import connected_components
+from statsmith.operators.common import broadcast_if_small
 from statsmith.session import materialize
 
 BITS = 64
@@ -269,7 +270,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_distance: in
     """Documents without near duplicates: of each group the smallest ``doc_id`` stays."""
     groups = near_duplicate_groups(docs, shingle, max_distance)
     removed = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.select(whole_row(docs).alias("doc"), "doc_id").join(removed, "doc_id", "left_anti").select("doc.*")
+    return docs.select(whole_row(docs).alias("doc"), "doc_id").join(broadcast_if_small(removed), "doc_id", "left_anti").select("doc.*")
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
