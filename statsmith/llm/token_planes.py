@@ -33,7 +33,7 @@ from statsmith.session import scratch_path
 
 BLOCK_IDS = 1 << 16
 END_ID = 2
-WORDS_KEPT = 700_000
+WORDS_KEPT = 1_200_000
 
 # Words encoded in one call.
 LINE_WORDS = 2000
@@ -131,7 +131,7 @@ def _encoder(definition: str) -> WordEncoder:
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """Compressed byte planes of a block, lowest byte first."""
-    pack = zstandard.ZstdCompressor(level=3).compress
+    pack = zstandard.ZstdCompressor(level=1).compress
     return [pack(plane.tobytes()) for plane in ids.astype("<u4").view(np.uint8).reshape(-1, 4).T]
 
 
