@@ -32,7 +32,7 @@ WORD_PATTERN = (
 )
 
 # Entries kept in a worker's tables of known words and known pairs of tokens.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 PAIRS_KEPT = 500_000
 
 

@@ -39,7 +39,7 @@ STRETCH = 1 << 20
 
 # Different runs of one key that are compared in a shard, and bytes in one suffix array.
 RUNS_PER_SHARD = 2000
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
