@@ -33,7 +33,7 @@ WORD_PATTERN = (
 
 # Entries kept in a worker's tables of known words and known pairs of tokens.
 WORDS_KEPT = 300_000
-PAIRS_KEPT = 500_000
+PAIRS_KEPT = 250_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -205,6 +205,7 @@ def encode_column(spark: SparkSession, text: Column | str, tokenizer_file: str)
         automaton = _automaton(definition.value)
         for batch in texts:
             yield pd.Series([automaton.encode(t or "") for t in batch], dtype=object)
+        _compiled.clear()  # workers live on, and later stages need the memory
 
     return encode(text)
 
