@@ -67,6 +67,11 @@ def path_kind(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), r"^landing/([^/]+)/", 1)
 
 
+def path_year(c: Column | str) -> Column:
+    """Year folder of a landed path such as ``landing/<kind>/<year>/file``."""
+    return F.regexp_extract(_col(c), r"^landing/[^/]+/([0-9]{4})/", 1).try_cast("int")
+
+
 def clean_header_name(c: Column | str, renames: Mapping[str, str]) -> Column:
     """Trim, turn each run of blanks into one '_', then apply a rename map."""
     name = F.regexp_replace(F.trim(_col(c)), r"\s+", "_")

@@ -449,14 +449,14 @@ SELECT person_id, tax_year, recorded_at,
 FROM residents"""
 
 
-def status_rules(age: str = "age", income: str = "total_income", employment_rate: F.Column | None = None):
-    """The status cascade: child student, retirement from 60, employment, study, else disabled."""
+def status_rules(age: str = "age", income: str = "total_income", employment_rate: F.Column | None = None, retire_from: int = 60):
+    """The status cascade: child student, retirement from ``retire_from``, employment, study, else disabled."""
     a = F.col(age)
     x = null_if_nan(F.col(income))
     p = F.lit(0.5) if employment_rate is None else employment_rate
     return [
         ("Student", a < F.lit(13), None, None),
-        ("Retired", a >= F.lit(60), F.least((a - F.lit(59)) / F.lit(8), F.lit(1.0)), "retired"),
+        ("Retired", a >= F.lit(retire_from), F.least((a - F.lit(retire_from - 1)) / F.lit(8), F.lit(1.0)), "retired"),
         ("Employed", F.lit(True), p * F.least(x / F.lit(100000), F.lit(1.0)), "employed"),
         ("Student", F.lit(True), F.greatest(F.lit(0.05), F.lit(1.0) - (a - F.lit(13)) / F.lit(47)), "student"),
     ]

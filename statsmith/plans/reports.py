@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.functions.numbers import bucketize, format_amount
-from statsmith.functions.text import recode_gender
+from statsmith.functions.text import path_year, recode_gender
 from statsmith.operators import stats
 from statsmith.operators.joins import attach_profile
 from statsmith.operators.reshape import densify_axis
@@ -123,10 +123,6 @@ def attach_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- property levy
 
 
-def path_year(c):
-    return F.regexp_extract(c, r"^landing/[^/]+/([0-9]{4})/", 1).try_cast("int")
-
-
 def latest_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """The single latest assessed value over all property-value files (one row)."""
     per_file = latest_row_job(spark, folder)
