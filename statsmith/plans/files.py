@@ -229,11 +229,11 @@ cols AS (SELECT file_id, fields, header, unnest(range(1, len(header))) AS p FROM
 SELECT file_id, fields[1] AS month, trim(header[p + 1]) AS category, {_locale_sql('fields[p + 1]')} AS "index" FROM cols"""
 
 
-def latest_row_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest year with an assessed value in each property-value file."""
+def property_value_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of the property-value files: year, property count and the two values in million ISK."""
     rows = split_lines(file_lines(spark, folder, "property_values"))
     f = F.col("fields")
-    parsed = rows.select(
+    return rows.select(
         "file_id",
         "line_no",
         whole(F.get(f, 0)).cast("int").alias("year"),
@@ -241,13 +241,17 @@ def latest_row_job(spark: SparkSession, folder: str) -> DataFrame:
         plain_number(F.get(f, 2)).alias("fire_value"),
         plain_number(F.get(f, 3)).alias("assessed_value"),
     )
-    out = latest_row(parsed, ["year", "line_no"], ["year", "assessed_value"], "file_id")
+
+
+def latest_row_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest year with an assessed value in each property-value file."""
+    out = latest_row(property_value_rows(spark, folder), ["year", "line_no"], ["year", "assessed_value"], "file_id")
     return out.select("file_id", "year", "properties", "fire_value", "assessed_value")
 
 
 _NUM_SQL = "'\\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*'"
 
-LATEST_ROW_SQL = "WITH" + LINES_SQL + f""",
+PROPERTY_VALUE_ROWS_SQL = "WITH" + LINES_SQL + f""",
 p AS (
   SELECT file_id, line_no,
     CASE WHEN regexp_full_match(fields[1], '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(fields[1]) AS INTEGER) END AS year,
@@ -255,7 +259,9 @@ p AS (
     CASE WHEN regexp_full_match(fields[3], {_NUM_SQL}) THEN TRY_CAST(trim(fields[3]) AS DOUBLE) END AS fire_value,
     CASE WHEN regexp_full_match(fields[4], {_NUM_SQL}) THEN TRY_CAST(trim(fields[4]) AS DOUBLE) END AS assessed_value
   FROM rows WHERE kind = 'property_values'
-)
+)"""
+
+LATEST_ROW_SQL = PROPERTY_VALUE_ROWS_SQL + """
 SELECT file_id, year, properties, fire_value, assessed_value FROM (
   SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY year DESC, line_no DESC) AS r
   FROM p WHERE year IS NOT NULL AND assessed_value IS NOT NULL
