@@ -34,7 +34,7 @@ class TaxSchedule:
     fees: tuple[tuple[str, float], ...] = field(default=())
 
 
-# Income-tax brackets as the tax script applies them: the limits 5,353,632 and
+# Income-tax brackets as applied: the limits 5,353,632 and
 # 15,030,012 are used as band widths, so the top rate starts at 20,383,644.
 APPLIED_BRACKETS = (
     Bracket(0.0, 5353632.0, 0.3148),
@@ -42,7 +42,7 @@ APPLIED_BRACKETS = (
     Bracket(20383644.0, None, 0.4628),
 )
 
-# The same brackets with the limits read as upper bounds, as the script's comments state.
+# The same brackets with the limits read as upper bounds, where the top rate starts at its stated limit.
 COMMENTED_BRACKETS = (
     Bracket(0.0, 5353632.0, 0.3148),
     Bracket(5353632.0, 15030012.0, 0.3798),
