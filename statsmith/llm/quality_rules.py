@@ -3,8 +3,9 @@
 Statistics of each text are turned into a short vector.  For every language
 and source the minimum-covariance-determinant (MCD) estimate describes the
 vectors of its ordinary documents: the mean and covariance of the three
-quarters that lie closest together.  A document whose vector is too far from
-that estimate, by Mahalanobis distance, is rejected.
+quarters that lie closest together.  The fewer documents a source has, the more
+the estimate of its language counts beside its own.  A document whose vector is
+too far from that blend, by Mahalanobis distance, is rejected.
 
 Everything is a DataFrame expression.  Texts are read once; the estimates
 work on the stored vectors, and every pass is a map-side combined aggregate,
@@ -36,8 +37,9 @@ CORE = 0.75
 # Share of ordinary documents that pass, were the vectors normally distributed.
 CONFIDENCE = 0.999
 
-# Groups with fewer documents are judged by the estimate of their language.
-LEAST_GROUP = 200
+# A source's own estimate counts n^2 / (n^2 + this) with n documents and its
+# language's the rest: half at about 7 documents, 2 % at 50.
+LANGUAGE_WEIGHT = 50
 
 # Concentration passes; the estimate rarely moves after the third.
 PASSES = 4
@@ -118,17 +120,22 @@ def _vector() -> dict[str, Column]:
     }
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's vectors."""
+def _moments(rows: DataFrame) -> DataFrame:
+    """Mean and covariance of each group's vectors, from their core."""
     size = range(len(VECTOR))
-    sums = [F.avg(v).alias(f"m{i}") for i, v in enumerate(VECTOR)]
-    products = [F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"c{i}{j}") for i in size for j in range(i + 1)]
-    out = rows.groupBy("part").agg(*sums, *products)
     # A core of a share CORE underestimates the spread of normal data by this factor.
     shrink = _chi_square_cdf(chi_square_quantile(CORE), len(VECTOR) + 2) / CORE
+    means = [F.avg(v).alias(f"m{i}") for i, v in enumerate(VECTOR)]
+    products = [(F.covar_pop(VECTOR[i], VECTOR[j]) / shrink).alias(f"c{i}{j}") for i in size for j in range(i + 1)]
+    return rows.groupBy("part").agg(*means, *products)
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """Mean and Cholesky factor of the covariance, with the least spreads added."""
+    size, out = range(len(VECTOR)), moments
     for i in size:
         for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") / shrink
+            rest = F.col(f"c{i}{j}")
             if i == j:
                 rest = rest + LEAST_SPREAD[i] ** 2
             for k in range(j):
@@ -137,6 +144,34 @@ def _estimate(rows: DataFrame) -> DataFrame:
     return out.drop(*[f"c{i}{j}" for i in size for j in range(i + 1)])
 
 
+def _blended(groups: DataFrame, moments: DataFrame) -> DataFrame:
+    """Moments of each group's own estimate mixed with its language's.
+
+    ``groups`` has ``group``, ``language`` and the number ``n`` of documents
+    behind the group's estimate.  The result describes a mixture of both
+    populations, so its covariance also holds the distance between their means:
+    a source unlike the rest of its language is not rejected for being small.
+    """
+    entries = [c for c in moments.columns if c != "part"]
+    own = moments.select(F.col("part").alias("group"), F.struct(*entries).alias("own"))
+    other = moments.select(F.col("part").alias("language"), F.struct(*entries).alias("other"))
+    both = groups.join(own, "group", "left").join(other, "language", "left").withColumn("own", F.coalesce("own", "other"))
+    square = F.col("n").cast("double") * F.col("n")
+    share = square / (square + LANGUAGE_WEIGHT)
+
+    def mixed(name: str) -> Column:
+        return share * F.col(f"own.{name}") + (1 - share) * F.col(f"other.{name}")
+
+    def apart(i: int) -> Column:
+        return F.col(f"own.m{i}") - F.col(f"other.m{i}")
+
+    size = range(len(VECTOR))
+    return both.select(
+        F.col("group").alias("part"), *[mixed(f"m{i}").alias(f"m{i}") for i in size],
+        *[(mixed(f"c{i}{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"c{i}{j}") for i in size for j in range(i + 1)],
+    )
+
+
 def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance from the estimate of the row's group."""
     out = rows.join(estimate, "part", "left")
@@ -188,20 +223,19 @@ def judge(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = text_statistics(docs.select(key, "text", _group().alias("group"), _language().alias("language"))).drop("text")
     rows = materialize(rows.withColumn("base_failed", base_failed()).withColumns(_vector()), "text-statistics")
     good = rows.where(~F.col("base_failed"))
-    large = good.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group", F.lit(True).alias("own"))
-    large = materialize(large, "large-groups")
-    # Small groups borrow the estimate of their language, to which every document adds.
-    by_group = good.join(large, "group").select(*VECTOR, F.col("group").alias("part"))
-    by_language = good.select(*VECTOR, F.col("language").alias("part"))
-    pooled = by_group.unionAll(by_language)
+    # Every document adds to the estimate of its source and to that of its language.
+    pooled = good.select(*VECTOR, F.explode(F.array("group", "language")).alias("part"))
     # The start: each group's centre with the least spreads, which far outliers hardly move.
     centre = pooled.groupBy("part").agg(*[F.percentile_approx(v, 0.5, 1000).alias(f"m{i}") for i, v in enumerate(VECTOR)])
     for i in range(len(VECTOR)):
         centre = centre.withColumns({f"l{i}{j}": F.lit(LEAST_SPREAD[i] if i == j else 0.0) for j in range(i + 1)})
     estimate = materialize(centre, "mcd")
     for _ in range(PASSES):
-        estimate = materialize(_estimate(_nearest(_with_distance(pooled, estimate))), "mcd")
-    judged = rows.join(large, "group", "left").withColumn("part", F.when(F.col("own"), F.col("group")).otherwise(F.col("language")))
+        moments = materialize(_moments(_nearest(_with_distance(pooled, estimate))), "mcd")
+        estimate = _factored(moments)
+    groups = rows.groupBy("group", "language").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    estimate = materialize(_factored(_blended(groups, moments)), "mcd")
+    judged = rows.withColumn("part", F.col("group"))
     ordinary = F.coalesce(F.col("distance") <= chi_square_quantile(CONFIDENCE), F.lit(True))
     return _with_distance(judged, estimate).select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -37,6 +37,19 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept == {i for i, *_ in ordinary}
 
 
+def test_a_source_unlike_its_language_stays_at_any_size(spark):
+    """Made-up tables, with a symbol at most words, beside made-up prose without any."""
+    prose = [(i, " ".join(f"word{(i * 7 + k * k) % 997}" for k in range(60 + i % 50)), "en", "prose") for i in range(600)]
+    tables = [
+        (1000 * n + i, " ".join(f"cell{(i * 7 + k * k) % 997}" + "|" * ((k * 37 + i) % 100 < 60 + i % 40) for k in range(80)), "en", f"tables{n}")
+        for n in (5, 40, 199, 200) for i in range(n)
+    ]
+    junk = [(10**6, " ".join(f"w{k}***" for k in range(60)), "en", "tables199")]  # made up to be rejected
+    rows = spark.createDataFrame(prose + tables + junk, "doc_id long, text string, lang string, source string")
+    kept = Counter(r.source for r in quality_rules.judge(rows).where("kept").join(rows, "doc_id").collect())
+    assert kept == {"prose": 600, "tables5": 5, "tables40": 40, "tables199": 199, "tables200": 200}
+
+
 def test_kept_documents_keep_their_columns(docs, empty):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
