@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.llm.common import read_table, whole_row
@@ -59,15 +59,20 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * ones > len(cuts), bitorder="little").view("<i8")[0])
 
 
+def row_key() -> Column:
+    """Id and text of a row as a key that sorts by id, rows without one last; only repeats share it."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
 def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document."""
+    """``doc_id``, ``row`` and ``fingerprint`` (long) of every document."""
 
     @F.pandas_udf("long")
     def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle) for t in batch], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", row_key().alias("row"), simhash("text").alias("fingerprint"))
 
 
 def _bit_correlations(prints: DataFrame) -> np.ndarray:
@@ -247,30 +252,48 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return rows.mapInPandas(verify, "a long, b long")
 
 
+def _first_rows(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with ``first``, the smallest row key of its group."""
+    # Equal fingerprints are one node, so exact copies never meet as pairs.
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("row").alias("own")), "fingerprint-nodes")
+    links = near_links(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_distance)
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = materialize(nodes.join(groups, "fingerprint"), "linked-fingerprints")
+    firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")), "first-rows")
+    named = linked.join(broadcast_if_small(firsts), "component").select("fingerprint", "first")
+    return nodes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("first", "own").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
     The component is the smallest ``doc_id`` reachable over links between
     fingerprints that differ in at most ``max_distance`` bits.  Texts that are
     null, empty or blank have fingerprint zero and link like any other.
-    Repeated rows appear as often as they came; a row without a ``doc_id``
-    names no component but its neighbours'.  Other columns are ignored.
+    Repeated rows appear as often as they came; rows without a ``doc_id`` link
+    like any other but name no component.  Other columns are ignored.
     """
     prints = materialize(with_fingerprints(docs, shingle), "fingerprints")
-    # Equal fingerprints are one node, so exact copies never meet as pairs.
-    nodes = materialize(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    groups = connected_components(near_links(nodes, max_distance))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+    return prints.join(_first_rows(prints, max_distance), "fingerprint", "left").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"),
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Documents without near duplicates: of each group the smallest ``doc_id`` stays."""
-    groups = near_duplicate_groups(docs, shingle, max_distance)
-    removed = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.select(whole_row(docs).alias("doc"), "doc_id").join(broadcast_if_small(removed), "doc_id", "left_anti").select("doc.*")
+    """Documents without near duplicates: of each group exactly one row stays, one with the smallest ``doc_id``.
+
+    Texts stay where they are, except those of chosen rows that came repeatedly.
+    """
+    prints = materialize(with_fingerprints(docs, shingle), "fingerprints")
+    rows = prints.join(_first_rows(prints, max_distance), "fingerprint")
+    counts = rows.groupBy("row").agg(F.count("*").alias("n"), F.first(F.col("row") == F.col("first")).alias("chosen"))
+    dropped = materialize(counts.where("not chosen or n > 1").select("row", "chosen"), "near-duplicates")
+    repeated = dropped.where("chosen").select("row")
+    keyed = docs.select(whole_row(docs).alias("doc"), row_key().alias("row"))
+    single = keyed.join(broadcast_if_small(dropped.select("row")), "row", "left_anti").select("doc")
+    # Rows of one id and text can differ elsewhere; the hash makes the choice repeatable.
+    one = keyed.join(broadcast_if_small(repeated), "row", "left_semi").groupBy("row").agg(F.min_by("doc", F.xxhash64(F.to_json("doc"))).alias("doc"))
+    return single.unionAll(one.select("doc")).select("doc.*")
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

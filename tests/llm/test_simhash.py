@@ -37,10 +37,19 @@ def test_groups_match_all_pairs(docs, texts):
 def test_one_document_of_each_group_stays(docs, texts, empty):
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(components({i: plain_fingerprint(t) for i, t in texts.items()}).values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(components({i: plain_fingerprint(t) for i, t in texts.items()}).values()))
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_leave_one_row_a_group(spark):
+    """Made-up rows: a document delivered twice, one without ids, and one id used for two texts."""
+    texts = [" ".join(f"{name}{k}" for k in range(80)) for name in ("oak", "elm", "ash", "fir")]
+    rows = [(1, texts[0], "x"), (1, texts[0], "x"), (2, texts[0], "x"), (None, texts[1], "x"), (None, texts[1], "y"),
+            (None, texts[2], "x"), (3, texts[2], "x"), (3, texts[3], "x")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(texts[0], 1), (texts[1], None), (texts[2], 3), (texts[3], 3)])
+
+
 def test_dense_groups_are_joined_by_few_links():
     values = np.array([1 << (k % 60) | 1 << (k // 60) for k in range(3000)], dtype=np.uint64)
     a, b = simhash._spanning_links(np.unique(values), 4)
