@@ -4,12 +4,13 @@ Each source gets a share of the total budget of words.  Whole passes
 (epochs) over a source come first; what is left of its budget is filled by
 weighted sampling without replacement after Efraimidis and Spirakis: every
 document draws an exponential key scaled by its quality weight, and documents
-are taken in key order until their words reach the budget.
+are taken in key order until the next one would exceed the budget.  Later
+documents that still fit fill the rest.
 
 No source is ever sorted whole.  Keys are counted in 4,096 classes per
 source, the class in which the budget runs out is ranked, and the key found
-there is the cut.  Whether a document is taken then follows from the document
-itself, so applying a mix moves no text.
+there is the cut.  Whether a document is taken then follows from its key, so
+applying a mix moves no text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from statsmith.llm.common import read_table, unit_hash, whole_row
 from statsmith.session import materialize
 
 KEY_CLASSES = 4096
+
+# Documents after the cut that may fill what is left of a source's budget.  A source with more
+# documents than that misses its budget by a thousandth or so at most.
+FILLERS = 1000
+
 SEED = "mix"
 
 
@@ -44,7 +50,8 @@ def _source_part() -> Column:
 
 def _sampling_key(quality: Column) -> Column:
     """An exponential key scaled by quality, mapped to (0, 1) without changing its order."""
-    return 1 - F.pow(unit_hash(F.lit(SEED), "doc_id"), 1 / quality)
+    exponential = -F.log(unit_hash(F.lit(SEED), "doc_id")) / quality
+    return exponential / (exponential + 1)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], limit: float) -> DataFrame:
@@ -69,9 +76,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], limit: float) ->
 
 
 def mixing_plan(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), limit: float = 3) -> DataFrame:
-    """One row per source: ``source_size``, ``target``, whole ``epochs`` and the key ``cut`` of the last, partial one.
+    """One row per source: ``source_size``, ``target``, whole ``epochs``, and what the last, partial one takes.
 
-    ``rows`` has ``part``, ``source``, ``size`` and ``key`` for every document.
+    That is every document with a key up to ``cut`` and those whose keys are
+    among the ``fillers``.  ``rows`` has ``part``, ``source``, ``size`` and
+    ``key`` for every document.
     """
     sizes = rows.groupBy("part").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, limit)
@@ -86,18 +95,36 @@ def mixing_plan(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), limit: fl
         .where("before < rest and before + words >= rest").drop("words")
     )
     by_key = Window.partitionBy("part").orderBy("key")
+    within = F.col("reached") <= F.col("rest")
     cuts = (
         classed.join(last_class, ["part", "class"])
         .withColumn("reached", F.col("before") + F.sum("size").over(by_key))
-        # A document goes in if that brings the sum nearer to the budget.
         .groupBy("part").agg(
-            F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("rest"), F.col("key"))).alias("within"),
-            F.first(F.col("class") / KEY_CLASSES).alias("start"),
+            F.max(F.when(within, F.col("key"))).alias("within"), F.first(F.col("class") / KEY_CLASSES).alias("start"),
+            (F.first("rest") - F.coalesce(F.max(F.when(within, F.col("reached"))), F.first("before"))).alias("left"),
         )
-        .select("part", F.coalesce("within", "start").alias("cut"))
+        .select("part", F.coalesce("within", "start").alias("cut"), "left")
     )
+    cuts = materialize(cuts, "mixing-cuts")
+    # Rows with one key are copies of each other and are taken together.
+    later = rows.join(cuts, "part").where("key > cut and size > 0 and size <= left").groupBy("part", "left", "key").agg(F.sum("size").alias("size"))
+    first = later.withColumn("place", F.row_number().over(by_key)).where(F.col("place") <= FILLERS)
+    fillers = first.groupBy("part").agg(_that_fit(F.sort_array(F.collect_list(F.struct("key", "size"))), F.first("left")).alias("fillers"))
+    plan = plan.join(cuts.drop("left"), "part", "left").join(fillers, "part", "left")
     # Without a class where the budget runs out, rounding left a full or an empty last epoch.
-    return plan.join(cuts, "part", "left").withColumn("cut", F.coalesce("cut", F.when(F.col("rest") > 0.5, 1.0).otherwise(-1.0)))
+    return plan.withColumns({
+        "cut": F.coalesce("cut", F.when(F.col("rest") > 0.5, 1.0).otherwise(-1.0)),
+        "fillers": F.coalesce("fillers", F.array().cast("array<double>")),
+    })
+
+
+def _that_fit(documents: Column, room: Column) -> Column:
+    """Keys of the ``documents`` that go in, one after the other, if each is taken that the rest of the ``room`` can hold."""
+    start = F.struct(room.cast("double").alias("room"), F.array().cast("array<double>").alias("keys"))
+    return F.aggregate(documents, start, lambda done, d: F.when(
+        d["size"] <= done["room"],
+        F.struct((done["room"] - d["size"]).cast("double").alias("room"), F.concat(done["keys"], F.array(d["key"])).alias("keys")),
+    ).otherwise(done), lambda done: done["keys"])
 
 
 def _rows_for_mixing(docs: DataFrame, quality: Column) -> DataFrame:
@@ -105,7 +132,8 @@ def _rows_for_mixing(docs: DataFrame, quality: Column) -> DataFrame:
 
 
 def _copies() -> Column:
-    return (F.col("epochs") + (F.col("key") <= F.col("cut")).cast("long")).cast("long")
+    in_last_epoch = (F.col("key") <= F.col("cut")) | F.array_contains("fillers", F.col("key"))
+    return (F.col("epochs") + in_last_epoch.cast("long")).cast("long")
 
 
 def mix_counts(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), limit: float = 3) -> DataFrame:
@@ -124,7 +152,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), limit:
     """The mixed corpus: each document as many times as the mix takes it."""
     quality = quality_weight(F.col("text"))
     rows = materialize(_rows_for_mixing(docs, quality).drop("doc_id"), "mixing-sizes")
-    plan = materialize(mixing_plan(rows, weights, limit).select("part", "epochs", "cut"), "mixing-plan")
+    plan = materialize(mixing_plan(rows, weights, limit).select("part", "epochs", "cut", "fillers"), "mixing-plan")
     keyed = docs.select(whole_row(docs).alias("doc"), _source_part().alias("part"), _sampling_key(quality).alias("key"))
     repeated = keyed.join(plan, "part").where(_copies() > 0).select("doc", F.explode(F.sequence(F.lit(1), _copies())))
     return repeated.select("doc.*")

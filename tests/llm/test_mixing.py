@@ -25,10 +25,13 @@ def test_targets_and_taken_words(docs, texts):
         sizes[source[r.doc_id]] = sizes.get(source[r.doc_id], 0) + r["size"]
         taken[source[r.doc_id]] = taken.get(source[r.doc_id], 0) + r.taken
     targets = plain_targets(sizes)
-    longest = max(r["size"] for r in rows)
     for r in rows:
         assert r.source_size == sizes[source[r.doc_id]] and r.target == pytest.approx(targets[source[r.doc_id]])
-    assert all(abs(taken[s] - targets[s]) <= longest for s in sizes)
+    for s in sizes:
+        # No document that the last pass left out would still fit.
+        once_more = max(r.copies for r in rows if source[r.doc_id] == s)
+        left_out = [r["size"] for r in rows if source[r.doc_id] == s and r["size"] and r.copies < once_more]
+        assert 0 <= targets[s] - taken[s] < min(left_out, default=1) + 1e-6
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_counts(docs.repartition(5)).collect()))
 
 

@@ -44,6 +44,15 @@ def test_report_matches_counting(docs, texts, monkeypatch, runs_per_shard):
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, rows[i].kept_sha256) == (len(t), sum(marks), spans, hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("length, gram", [(400, 100), (250, 62)])
+def test_texts_left_match_counting(docs, texts, length, gram):
+    ids = [*texts, max(texts)]  # the last document comes twice
+    data = [texts[i].encode() for i in ids]
+    expected = {i: bytes(b for b, m in zip(t, marks) if not m).decode("utf-8", "ignore") for i, t, marks in zip(ids, data, repeated(data, length))}
+    for r in suffix_dedup.remove_repeats(docs, length, gram).collect():
+        assert (r.text or "") == expected[r.doc_id]
+
+
 def test_cleaned_documents_keep_their_columns(docs, empty):
     cleaned = suffix_dedup.remove_repeats(docs)
     assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
