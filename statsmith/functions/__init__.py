@@ -6,9 +6,9 @@ They stay inside whole-stage code generation; none is a Python UDF.
 from statsmith.functions.numbers import (
     bucketize,
     format_amount,
+    format_percent,
     null_if_nan,
     parse_locale_number,
-    round_half_even,
 )
 from statsmith.functions.text import (
     path_kind,
@@ -25,6 +25,7 @@ __all__ = [
     "bucketize",
     "flat_levy",
     "format_amount",
+    "format_percent",
     "hashed_uniform",
     "null_if_nan",
     "parse_age_band",
@@ -34,7 +35,6 @@ __all__ = [
     "progressive_levy",
     "recode",
     "recode_gender",
-    "round_half_even",
     "split_delimited",
     "standard_normal",
     "strip_line",

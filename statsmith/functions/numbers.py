@@ -19,11 +19,6 @@ def null_if_nan(c: Column | str) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
-def round_half_even(c: Column | str, scale: int = 0) -> Column:
-    """Banker's rounding, as Python's ``round``."""
-    return F.bround(_col(c), scale)
-
-
 def parse_locale_number(c: Column | str, percent: bool = False) -> Column:
     """Read a number written with a decimal comma and thousands dots.
 
@@ -63,3 +58,9 @@ def format_amount(c: Column | str) -> Column:
     """
     x = null_if_nan(c)
     return F.translate(F.format_number(F.bround(x, 0).cast("long"), 0), ",", ".")
+
+
+def format_percent(c: Column | str, decimals: int = 1, signed: bool = False) -> Column:
+    """Report text of a percentage, such as ``0.489%``, or ``+5.2%`` if ``signed``.  Null and NaN give null."""
+    x = null_if_nan(c)
+    return F.when(x.isNotNull(), F.format_string(f"%{'+' if signed else ''}.{decimals}f%%", x))

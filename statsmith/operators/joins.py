@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsmith.operators.common import as_list, broadcast_if_small
@@ -60,29 +60,42 @@ def lookup_with_default(
     return joined.withColumn(out, F.coalesce(F.col("_v"), F.lit(float(default)))).drop("_v")
 
 
+def join_nearest(df: DataFrame, points: DataFrame, at: str, point: str) -> DataFrame:
+    """Attach the row of ``points`` whose ``point`` is nearest to ``at``, the earlier of two equally near ones.
+
+    Both are numbers, and ``point`` is unique.  Only the distinct values of
+    ``at`` are sorted among the points, so this suits a short axis (years,
+    months) beside a table of any size.  A null ``at`` or an empty ``points``
+    gives nulls.
+    """
+    known = F.struct(*[F.col(c) for c in points.columns])
+    wanted = df.select(F.col(at).alias("_at")).where(F.col("_at").isNotNull()).distinct()
+    axis = points.select(F.col(point).alias("_at"), known.alias("_row")).unionByName(wanted, allowMissingColumns=True)
+    # Rows with equal values are peers, so a point at the very place is found from both sides.
+    up_to_here = (Window.unboundedPreceding, Window.currentRow)
+    before = F.last("_row", ignorenulls=True).over(Window.orderBy("_at").rangeBetween(*up_to_here))
+    after = F.last("_row", ignorenulls=True).over(Window.orderBy(F.col("_at").desc()).rangeBetween(*up_to_here))
+    near = axis.select("_at", before.alias("_before"), after.alias("_after")).distinct()
+    later = F.col("_before").isNull() | (F.col(f"_after.{point}") - F.col("_at") < F.col("_at") - F.col(f"_before.{point}"))
+    near = near.select("_at", F.when(later, F.col("_after")).otherwise(F.col("_before")).alias("_near"))
+    joined = df.join(broadcast_if_small(near), F.col(at) == F.col("_at"), "left")
+    return joined.select(*[f"`{c}`" for c in df.columns], "_near.*")
+
+
 def reprice_by_index(
-    spending: DataFrame,
-    index: DataFrame,
-    on: str,
-    value: str,
-    period: str,
-    index_value: str,
-    base: str,
-    target: str,
-    keys: Sequence[str] = (),
+    spending: DataFrame, index: DataFrame, on: str, value: str, period: str, index_value: str, base: Column | str, target: Column | str
 ) -> DataFrame:
     """``value * index[target] / index[base]`` per category.
 
-    Categories without both index points are dropped (inner join).  The index
-    is first reduced to one row per category with both periods.
+    ``base`` and ``target`` are periods, or columns of ``spending`` that hold
+    each row's own.  Rows without both index points are dropped (inner join).
     """
-    keys = list(keys)
-    pts = index.groupBy(*keys, on).agg(
-        F.max(F.when(F.col(period) == F.lit(base), F.col(index_value))).alias("base_index"),
-        F.max(F.when(F.col(period) == F.lit(target), F.col(index_value))).alias("target_index"),
-    )
-    pts = pts.where(F.col("base_index").isNotNull() & F.col("target_index").isNotNull() & (F.col("base_index") != 0))
-    out = spending.join(pts, keys + [on], "inner")
+    points = index.where(F.col(index_value).isNotNull()).groupBy(on, F.col(period).alias("_period")).agg(F.max(index_value).alias("_index"))
+    out = spending
+    for name, wanted in (("base_index", base), ("target_index", target)):
+        side = broadcast_if_small(points.withColumnRenamed("_index", name))
+        out = out.withColumn("_period", F.lit(wanted)).join(side, [on, "_period"]).drop("_period")
+    out = out.where(F.col("base_index") != 0)
     return out.withColumn("repriced", F.col(value) * (F.col("target_index") / F.col("base_index")))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.functions.bands import parse_age_band
-from statsmith.operators.common import broadcast_if_small
 from statsmith.operators.reshape import densify_axis, expand_counts, pivot_first, union_groups
 from statsmith.operators.series import fill_edges, interpolate_linear, pin_ranges, running_offset, smooth_centered
 from statsmith.presets import (
@@ -19,7 +18,7 @@ from statsmith.presets import (
     UNDER_15_WEIGHTS,
 )
 from statsmith.session import materialize, table_path
-from statsmith.sources.cubes import flatten_cube, parse_cubes, quarantine
+from statsmith.sources.cubes import flatten_cube, quarantine
 from statsmith.sources.tables import read_table, replace_table
 
 DOC_COLUMNS = ["doc_id", "cube", "municipality_id", "period"]
@@ -517,21 +516,19 @@ FROM nums"""
 # ---------------------------------------------------------------- employment rates
 
 
-def newest_documents(spark: SparkSession, folder: str, cube: str) -> DataFrame:
-    """Key of the newest valid fetch of each municipality and period of one cube kind.
+def newest_only(rows: DataFrame, spark: SparkSession, folder: str, cube: str) -> DataFrame:
+    """Rows of the newest usable fetch of each municipality and period; superseded fetches drop out.
 
-    A cube fetched twice lands as two documents; counting both would double
-    it.  One row per municipality and period, so it is small.
+    A cube fetched twice lands as two documents, and counting both would
+    double it.  A fetch that gave no ``rows`` is unusable, so an older one
+    stands in for it.  The rows are stored first, so their cubes are parsed
+    once.
     """
-    docs = parse_cubes(cube_documents(spark, folder).where(F.col("cube") == F.lit(cube))).where(F.col("valid"))
-    newest = docs.groupBy("municipality_id", "period").agg(F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
-    return newest.select("doc_id")
-
-
-def newest_only(rows: DataFrame, spark: SparkSession, folder: str, cube: str) -> DataFrame:
-    """Rows of each cube's newest valid fetch; superseded fetches drop out."""
-    newest = materialize(newest_documents(spark, folder, cube), f"newest_{cube}")
-    return rows.join(broadcast_if_small(newest), "doc_id", "left_semi")
+    rows = materialize(rows, f"{cube}-rows")
+    fetched = cube_documents(spark, folder).where(F.col("cube") == F.lit(cube)).select("doc_id", "municipality_id", "period", "fetched_at")
+    usable = fetched.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+    newest = usable.groupBy("municipality_id", "period").agg(F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
+    return rows.join(newest.select("doc_id"), "doc_id", "left_semi")
 
 
 def employment_rate_by_age_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statsmith.functions.bands import parse_amount_band
 from statsmith.functions.numbers import parse_locale_number
-from statsmith.functions.text import clean_header_name, path_kind, split_delimited, strip_line
+from statsmith.functions.text import clean_header_name, path_kind, path_year, split_delimited, strip_line
 from statsmith.operators.common import broadcast_if_small
-from statsmith.operators.joins import band_histogram, reprice_by_index
+from statsmith.operators.joins import band_histogram, join_nearest, reprice_by_index
 from statsmith.operators.stats import distinct_values, latest_row
 from statsmith.presets import HEADER_RENAMES, OCCUPATIONS, WAGE_SHARE_COLUMNS
 from statsmith.session import materialize, scratch_path, table_path
@@ -284,6 +284,7 @@ def household_spending(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.join(heads, "file_id").withColumn("fields", split_delimited(F.col("_t"), F.col("sep")))
     return rows.select(
         "file_id",
+        path_year("path").alias("year"),
         F.col("line_no").cast("int"),
         F.get(F.col("fields"), 0).alias("category"),
         parse_locale_number(F.get(F.col("fields"), 1)).alias("cost"),
@@ -296,26 +297,31 @@ def price_index_by_code(spark: SparkSession, folder: str) -> DataFrame:
     return idx.groupBy("month", "code").agg(F.max_by("index", "file_id").alias("index"))
 
 
-def index_months(index: DataFrame) -> tuple[str, str]:
-    """Earliest and latest month with any index value (two scalars)."""
-    row = index.where(F.col("index").isNotNull()).agg(F.min("month").alias("a"), F.max("month").alias("b")).first()
-    return row["a"], row["b"]
+def month_number(month: Column) -> Column:
+    """Months since year 0 of a label such as ``2024M06``; null for other text."""
+    year, number = (F.regexp_extract(month, r"^([0-9]{4})M([0-9]{2})$", k).try_cast("int") for k in (1, 2))
+    return year * 12 + number - 1
 
 
 def reprice_by_index_job(spark: SparkSession, folder: str, base: str | None = None, target: str | None = None) -> DataFrame:
-    """Spending per category scaled by index[target] / index[base]; default months are the first and last."""
-    spending = household_spending(spark, folder)
-    index = price_index_by_code(spark, folder)
-    if base is None or target is None:
-        first, last = index_months(index)
-        base, target = base or first, target or last
-    out = reprice_by_index(spending, index, "code", "cost", "month", "index", base, target)
-    return out.select("file_id", "line_no", "category", "cost", F.lit(base).alias("base_month"), F.lit(target).alias("target_month"),
-                      "base_index", "target_index", "repriced")
+    """Spending per category scaled from the prices of its own year to those of the latest month.
+
+    The base is the month of the price index nearest to the middle of the year
+    that the spending file reports, so that files of several years become
+    comparable.  ``base`` and ``target`` set months for all files instead.
+    """
+    index = materialize(price_index_by_code(spark, folder).where(F.col("index").isNotNull()), "price-index")
+    months = index.select(F.col("month").alias("base_month"), month_number(F.col("month")).alias("_month")).where("_month is not null").distinct()
+    spending = household_spending(spark, folder).withColumn("_middle", F.col("year") * 12 + 6)
+    spending = join_nearest(spending, months, "_middle", "_month") if base is None else spending.withColumn("base_month", F.lit(base))
+    latest = months.agg(F.max("base_month").alias("target_month"))  # one row
+    spending = spending.crossJoin(F.broadcast(latest)) if target is None else spending.withColumn("target_month", F.lit(target))
+    out = reprice_by_index(spending, index, "code", "cost", "month", "index", F.col("base_month"), F.col("target_month"))
+    return out.select("file_id", "line_no", "category", "cost", "base_month", "target_month", "base_index", "target_index", "repriced")
 
 
 def cost_of_living_reprice_job(spark: SparkSession, folder: str, base: str | None = None, target: str | None = None) -> DataFrame:
-    """Household spending repriced from a base to a target month, per category and in total per file.
+    """Household spending repriced from its own year to the latest month, per category and in total per file.
 
     Categories without an index in both months drop out, as does the file's
     own total row; the total row here is the sum of the repriced categories.

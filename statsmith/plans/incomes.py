@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statsmith.functions.numbers import null_if_nan
 from statsmith.functions.text import recode_gender
 from statsmith.operators.common import broadcast_if_small
-from statsmith.plans.cubes import BUILD_INCOME_PROFILE_SQL, PERSON_MEASURES, build_income_profile_frame, cube_documents
+from statsmith.plans.cubes import BUILD_INCOME_PROFILE_SQL, PERSON_MEASURES, build_income_profile_frame, newest_only
 from statsmith.plans.persons import CURRENT_RESIDENTS_SQL, current_residents_frame, residents
 from statsmith.plans.sql_fragments import recode_gender_sql
 from statsmith.session import materialize, table_path
@@ -19,15 +19,9 @@ CELL = ["tax_year", "gender", "age"]
 
 
 def yearly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Income profile rows of the newest usable cube of each municipality and period.
-
-    A fetch without profile rows is unusable, so an older one stands in for it.
-    """
-    profile = materialize(build_income_profile_frame(spark, folder).select("doc_id", "year", "gender", "age", *PERSON_MEASURES), "income-profile")
-    fetched = cube_documents(spark, folder).where("cube = 'income'").select("doc_id", "municipality_id", "period", "fetched_at")
-    usable = fetched.join(profile.select("doc_id").distinct(), "doc_id", "left_semi")
-    newest = usable.groupBy("municipality_id", "period").agg(F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
-    return profile.join(newest, "doc_id", "left_semi").withColumnRenamed("year", "tax_year")
+    """Income profile rows of the newest usable cube of each municipality and period."""
+    profile = build_income_profile_frame(spark, folder).select("doc_id", F.col("year").alias("tax_year"), "gender", "age", *PERSON_MEASURES)
+    return newest_only(profile, spark, folder, "income")
 
 
 def income_gap_by_age_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ from statsmith.operators.series import fill_edges, smooth_centered
 from statsmith.plans.cubes import PERSON_MEASURES, build_age_distribution_frame, build_income_profile_frame, newest_only, numbered_persons
 from statsmith.plans.persons import status_rules
 from statsmith.presets import SEED
-from statsmith.session import materialize, table_path
-from statsmith.sources.tables import read_table, replace_table
+from statsmith.session import materialize
+from statsmith.sources.tables import read_table
 
 INCOME_PARTS = ["wages", "capital_gains", "other_income"]
 # Stands for a cube without a year while years are matched.
@@ -37,7 +37,7 @@ def synthesis_profile(spark: SparkSession, folder: str, places: DataFrame) -> Da
     five-age window and held flat beyond the cubes' ages, so every person
     finds a row.  One row per municipality, year, gender and age: small.
     """
-    prof = materialize(newest_only(build_income_profile_frame(spark, folder), spark, folder, "income"), "synthesis_incomes")
+    prof = newest_only(build_income_profile_frame(spark, folder), spark, folder, "income")
     of_year = prof.groupBy("municipality_id", "year", "gender", "age").agg(*[F.avg(m).alias(f"_y_{m}") for m in PERSON_MEASURES])
     local = prof.groupBy("municipality_id", "gender", "age").agg(*[F.avg(m).alias(m) for m in PERSON_MEASURES])
     pooled = prof.groupBy("gender", "age").agg(*[F.avg(m).alias(f"_p_{m}") for m in PERSON_MEASURES])
@@ -64,7 +64,6 @@ def synthesize_microdata(
     seed: int = SEED,
     tail_q: float = 0.999,
     employment_rate: F.Column | None = None,
-    stage: str | None = None,
     employment_rates: DataFrame | None = None,
 ) -> DataFrame:
     """One seeded row per person of the newest fetch of every population cube, with income, gender, status and occupation.
@@ -108,7 +107,7 @@ def synthesize_microdata(
     employed = F.col("status") == F.lit("Employed")
     drawn = impute.draw_weighted_category(status, key, F.col("gender"), weights, seed, "occupation", "occupation", employed, F.col("status"))
     drawn = drawn.withColumn("year", F.nullif("year", F.lit(UNKNOWN_YEAR)))
-    staged = replace_table(drawn.select(*OUTPUT_COLUMNS), stage or table_path(spark, "synthetic_persons_stage"))
+    staged = materialize(drawn.select(*OUTPUT_COLUMNS), "synthetic_persons")
     threshold = exact_quantile(staged, "total_income", tail_q)
     if threshold is None:
         return staged

@@ -47,13 +47,14 @@ def property_value_by_municipality_job(spark: SparkSession, folder: str) -> Data
     return years.join(bases, "workbook_id").select("year", "municipality_id", "tax_base", value.alias("assessed_value"))
 
 
-PROPERTY_VALUE_BY_MUNICIPALITY_SQL = f"""
+NATIONAL_VALUES_SQL = f"""
 WITH stated AS ({PROPERTY_VALUE_ROWS_SQL} SELECT * FROM p WHERE year IS NOT NULL AND assessed_value IS NOT NULL),
-files AS (SELECT DISTINCT file_id, regexp_extract(path, '^landing/[^/]+/([0-9]{{4}})/', 1) AS landed FROM file_lines),
-national AS (
-  SELECT year, assessed_value FROM stated JOIN files USING (file_id)
-  QUALIFY row_number() OVER (PARTITION BY year ORDER BY landed DESC, file_id DESC, line_no DESC) = 1
-),
+files AS (SELECT DISTINCT file_id, regexp_extract(path, '^landing/[^/]+/([0-9]{{4}})/', 1) AS landed FROM file_lines)
+SELECT year, assessed_value AS national FROM stated JOIN files USING (file_id)
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY landed DESC, file_id DESC, line_no DESC) = 1"""
+
+PROPERTY_VALUE_BY_MUNICIPALITY_SQL = f"""
+WITH national AS ({NATIONAL_VALUES_SQL}),
 bases AS (
   SELECT workbook_id, trim(svnr)::INTEGER AS municipality_id, sum(coalesce(base_a, 0) + coalesce(base_b, 0) + coalesce(base_c, 0)) / 1000 AS tax_base
   FROM ({EXTRACT_DATA_ROWS_SQL}) WHERE regexp_full_match(trim(svnr), '[0-9]+') GROUP BY ALL
@@ -67,4 +68,4 @@ chosen AS (
   SELECT * FROM national, books
   QUALIFY row_number() OVER (PARTITION BY year ORDER BY abs(landed - year), landed DESC, workbook_id DESC) = 1
 )
-SELECT year, municipality_id, tax_base, assessed_value * tax_base / whole AS assessed_value FROM chosen JOIN bases USING (workbook_id)"""
+SELECT year, municipality_id, tax_base, national * tax_base / whole AS assessed_value FROM chosen JOIN bases USING (workbook_id)"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsmith.functions.numbers import bucketize, format_amount
+from statsmith.functions.numbers import bucketize, format_amount, format_percent
 from statsmith.functions.text import path_year, recode_gender
 from statsmith.operators import stats
 from statsmith.operators.joins import attach_profile
@@ -241,35 +242,39 @@ def revenue_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MKR, PERCENT = "m.kr", "%"
+
+
+def statement_rows(rows: DataFrame, section: str, year: str, lines: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One statement row per ``(label, column, unit)`` for each row that has a value there."""
+    items = F.array(*[F.struct(F.lit(label).alias("label"), F.col(c).alias("value"), F.lit(unit).alias("unit")) for label, c, unit in lines])
+    return rows.select(F.lit(section).alias("section"), F.col(year).alias("year"), F.inline(items)).where(F.col("value").isNotNull())
+
+
 def revenue_statement_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The tax report as labelled rows in million ISK: official targets, computed totals, property snapshot.
+    """The tax report as labelled rows: official targets, computed totals, property-tax snapshot.
 
-    Rows are ``(section, year, label, value_mkr, text)``; ``text`` is the
-    report formatting (half-even, '.' thousands).  Items that are missing are
-    omitted rather than shown as zero.
+    Rows are ``(section, year, label, value, unit, text)``.  ``text`` is
+    written as its unit asks: amounts in million ISK as whole numbers with '.'
+    between thousands, rates in percent with three decimals.  Items that are
+    missing are omitted rather than shown as zero.
     """
-    t = official_targets(spark, folder)
-    official = t.select("year", F.explode(F.array(
-        F.struct(F.lit("State tax revenue target").alias("label"), F.col("state_target_mkr").alias("v")),
-        F.struct(F.lit("Municipal revenue").alias("label"), F.col("municipal_target_mkr").alias("v")),
-    )).alias("_r")).select(F.lit("official").alias("section"), "year", "_r.label", F.col("_r.v").alias("value_mkr"))
+    official = statement_rows(official_targets(spark, folder), "official", "year", [
+        ("State tax revenue target", "state_target_mkr", MKR), ("Municipal revenue", "municipal_target_mkr", MKR)])
     # Every workbook covers nearly all municipalities, so only the newest one counts.
     paths = sheet_rows(spark, folder).select("workbook_id", path_year(F.col("path")).alias("landed")).distinct()
     totals = ledger_totals_frame(spark, folder).join(paths, "workbook_id", "left")
-    ledger = totals.groupBy("entity_part").agg(F.max_by("amount", F.struct("landed", "workbook_id")).alias("value_mkr"))
+    ledger = totals.groupBy("entity_part").agg(F.max_by("amount", F.struct("landed", "workbook_id")).alias("value")).where(F.col("value").isNotNull())
     ledger = ledger.select(F.lit("official").alias("section"), F.lit(int(LEDGER_YEAR)).alias("year"),
-                           F.concat(F.lit("Property tax "), F.col("entity_part")).alias("label"), "value_mkr")
-    comp = computed_revenue(spark, folder)
-    names = {"income_tax_mkr": "Income tax", "municipal_tax_mkr": "Municipal tax", "capital_gains_tax_mkr": "Capital gains tax",
-             "broadcasting_fee_mkr": "Broadcasting fee", "elderly_fund_fee_mkr": "Elderly fund fee", "total_tax_mkr": "Total tax"}
-    computed = comp.select("tax_year", F.explode(F.array(*[F.struct(F.lit(v).alias("label"), F.col(k).alias("v")) for k, v in names.items()])).alias("_r"))
-    computed = computed.select(F.lit("computed").alias("section"), F.col("tax_year").alias("year"), "_r.label", F.col("_r.v").alias("value_mkr"))
-    snap = property_levy_estimate_job(spark, folder)
-    prop = snap.select(F.explode(F.array(
-        F.struct(F.lit("Property tax total").alias("label"), F.col("rate_year").alias("y"), F.col("property_tax_total_mkr").alias("v")),
-        F.struct(F.lit("Property tax base").alias("label"), F.col("rate_year").alias("y"), F.col("property_tax_base_mkr").alias("v")),
-        F.struct(F.lit("Assessed property value").alias("label"), F.col("property_value_year").alias("y"), F.col("property_value_mkr").alias("v")),
-        F.struct(F.lit("Estimated property tax").alias("label"), F.col("property_value_year").alias("y"), F.col("estimated_property_tax_mkr").alias("v")),
-    )).alias("_r")).select(F.lit("property").alias("section"), F.col("_r.y").alias("year"), "_r.label", F.col("_r.v").alias("value_mkr"))
-    out = reduce(lambda a, b: a.unionByName(b), [official, ledger, computed, prop]).where(F.col("value_mkr").isNotNull())
-    return out.withColumn("text", format_amount(F.col("value_mkr")))
+                           F.concat(F.lit("Property tax "), F.col("entity_part")).alias("label"), "value", F.lit(MKR).alias("unit"))
+    computed = statement_rows(computed_revenue(spark, folder), "computed", "tax_year", [
+        ("Income tax", "income_tax_mkr", MKR), ("Municipal tax", "municipal_tax_mkr", MKR), ("Capital gains tax", "capital_gains_tax_mkr", MKR),
+        ("Broadcasting fee", "broadcasting_fee_mkr", MKR), ("Elderly fund fee", "elderly_fund_fee_mkr", MKR), ("Total tax", "total_tax_mkr", MKR)])
+    snapshot = property_levy_estimate_job(spark, folder).withColumn("rate_percent", F.col("effective_rate") * 100)
+    taxed = statement_rows(snapshot, "property", "rate_year", [
+        ("Property tax total", "property_tax_total_mkr", MKR), ("Property tax base", "property_tax_base_mkr", MKR),
+        ("Property tax effective rate", "rate_percent", PERCENT)])
+    valued = statement_rows(snapshot, "property", "property_value_year", [
+        ("Assessed property value", "property_value_mkr", MKR), ("Estimated property tax", "estimated_property_tax_mkr", MKR)])
+    out = reduce(DataFrame.unionByName, [official, ledger, computed, taxed, valued])
+    return out.withColumn("text", F.when(F.col("unit") == PERCENT, format_percent(F.col("value"), 3)).otherwise(format_amount(F.col("value"))))

@@ -10,11 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statsmith.functions.text import path_kind, split_delimited, strip_line
-
-
-def with_kind(lines: DataFrame, path: str = "path") -> DataFrame:
-    return lines.withColumn("kind", path_kind(F.col(path)))
+from statsmith.functions.text import split_delimited, strip_line
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

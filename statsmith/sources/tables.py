@@ -1,4 +1,4 @@
-"""Table I/O: named Parquet tables, versioned replacement, projections and CSV export."""
+"""Table I/O: named Parquet tables, replacement, projections and CSV export."""
 
 from __future__ import annotations
 
@@ -34,42 +34,39 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _current_version(spark: SparkSession, dest: str) -> str | None:
-    fs, commits = _fs(spark, f"{dest}/_commits")
-    if not fs.exists(commits):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
-    names = [n for n in names if not n.startswith(".") and not n.startswith("_")]
-    return names[-1].split("-", 1)[1] if names else None
-
-
 def replace_table(df: DataFrame, dest: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace the table at ``dest`` with ``df`` and return the stored rows.
 
-    Each replacement is written to a new version folder; only after the write
-    has succeeded is a commit marker created (an atomic file creation), and
-    readers follow the newest marker.  A failed or interrupted write therefore
-    leaves the previous contents readable.  Earlier versions are kept for
-    readers still using them.
+    The rows are written to a folder beside ``dest`` first, so ``df`` may read
+    the table that it replaces.  Then the present table is renamed and the new
+    one takes its name; if that fails, the present one gets its name back.
+    ``dest`` is thus an ordinary Parquet table that any reader can open, and a
+    failed write leaves the earlier rows in place.  Replaced tables stay beside
+    it as ``_<name>-replaced-<time>`` until their owner deletes them.
     """
     spark = df.sparkSession
-    version = f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    parent, name = dest.rstrip("/").rsplit("/", 1)
+    fresh = f"{parent}/_{name}-new-{uuid.uuid4().hex}"
+    fs, fresh_path = _fs(spark, fresh)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{dest}/{version}")
-    fs, marker = _fs(spark, f"{dest}/_commits/{time.time_ns():020d}-{version}")
-    fs.mkdirs(marker.getParent())
-    fs.createNewFile(marker)
-    return read_current(spark, dest)
-
-
-def read_current(spark: SparkSession, dest: str) -> DataFrame:
-    """Read the latest committed version of a table written by ``replace_table``."""
-    version = _current_version(spark, dest)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {dest}")
-    return spark.read.option("basePath", f"{dest}/{version}").parquet(f"{dest}/{version}")
+    try:
+        writer.parquet(fresh)
+    except Exception:
+        fs.delete(fresh_path, True)
+        raise
+    _, present = _fs(spark, dest)
+    _, aside = _fs(spark, f"{parent}/_{name}-replaced-{time.time_ns()}")
+    replaced = fs.exists(present)
+    if replaced and not fs.rename(present, aside):
+        raise OSError(f"cannot rename {dest}; the new rows are in {fresh}")
+    if not fs.rename(fresh_path, present):
+        if replaced:
+            fs.rename(aside, present)
+        raise OSError(f"cannot rename {fresh} to {dest}")
+    # Partition values are read with the types they were written from.
+    return spark.read.schema(df.schema).parquet(dest).select(*[f"`{c}`" for c in df.columns])
 
 
 CSV_OPTIONS = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statsmith.operators.taxes import assess_taxes
 from statsmith.presets import ICELAND_2025
-from statsmith.sources.tables import read_current, replace_table
+from statsmith.sources.tables import replace_table
 from statsmith.streaming.common import read_table_stream, stream_root
 
 LEVIES = ["income_tax", "municipal_tax", "capital_gains_tax", "fixed_fees", "total_tax"]
@@ -45,4 +45,4 @@ def tax_totals_stream(spark: SparkSession, folder: str, root: str | None = None)
     """Run the stream over everything available, then return the rounded per-year totals."""
     query, root = start_tax_totals(spark, folder, root)
     query.awaitTermination()
-    return rounded_totals(read_current(spark, f"{root}/totals"))
+    return rounded_totals(spark.read.parquet(f"{root}/totals"))

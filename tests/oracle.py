@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "residents", "cube_documents", "file_lines", "sheet_rows", "ledger_records",
-    "municipalities", "occupation_weights",
+    "municipalities", "occupation_weights", "household_members", "census_documents",
 )
 
 
@@ -21,7 +21,8 @@ def run_sql(sql: str, folder: str | Path) -> pd.DataFrame:
     for t in TABLES:
         p = Path(folder) / f"{t}.parquet"
         if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+            # A table, since a filter on NaN finds nothing in Parquet files whose statistics leave NaN out.
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{p}')")
     return con.execute(sql).df()
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from statsmith.sources.csv_files import clean_name, load_directory, normalize_columns, read_delimited
-from statsmith.sources.tables import read_current
 
 PRICES = "\ufeffMánuður;Matur og  drykkur;Föt, skór\r\n2024M01;165,8;101\r\n2024M02;166,1;102\r\n"
 VALUES = "Ár,Fjöldi fasteigna,Brunabótamat ,Fasteignamat\r\n2023,100,5000.5,4000\r\n2024,110,5100,\r\n"
@@ -33,9 +32,9 @@ def test_load_directory(spark, tmp_path):
     dest = tmp_path / "silver"
     report = {r.table: r for r in load_directory(spark, str(src), str(dest)).collect()}
     assert {t: r.columns for t, r in report.items()} == {"prices": 3, "values": 4}
-    values = read_current(spark, report["values"].path)
+    values = spark.read.parquet(report["values"].path)
     assert values.columns == ["year", "Fjöldi_fasteigna", "Brunabótamat", "Fasteignamat"]
     assert dict(values.dtypes) == {"year": "int", "Fjöldi_fasteigna": "int", "Brunabótamat": "double", "Fasteignamat": "int"}
     assert sorted((r.year, r.Fasteignamat) for r in values.collect()) == [(2023, 4000), (2024, None)]
     load_directory(spark, str(src), str(dest))
-    assert read_current(spark, report["prices"].path).count() == 2
+    assert spark.read.parquet(report["prices"].path).count() == 2

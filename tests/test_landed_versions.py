@@ -56,6 +56,21 @@ def test_only_the_newest_fetch_counts(spark, landed):
     assert all(3_500_000 < r.wages < 6_500_000 for r in people)
 
 
+def test_a_fetch_without_cells_replaces_nothing(spark, tmp_path):
+    """Made-up second fetches that are valid but empty."""
+    rows = [
+        (1, "population", 5, "2024", datetime(2024, 1, 1), population_cube({a: 3 if a == 40 else 0 for a in range(111)})),
+        (2, "population", 5, "2024", datetime(2024, 2, 1), population_cube({})),
+        (3, "income", 5, "2024", datetime(2024, 1, 1), income_cube(5000)),
+        (4, "income", 5, "2024", datetime(2024, 2, 1), json.dumps({"columns": [], "data": []})),
+    ]
+    spark.createDataFrame(rows, "doc_id long, cube string, municipality_id int, period string, fetched_at timestamp, body string").write.parquet(str(tmp_path / "cube_documents.parquet"))
+    spark.createDataFrame([("Male", "Specialist", 1), ("Female", "Specialist", 1)], "gender string, occupation string, weight long").write.parquet(str(tmp_path / "occupation_weights.parquet"))
+    official = {(r.gender, r.age): r.wages for r in reports.official_profile(spark, str(tmp_path)).collect()}
+    assert official["Male", 40] == 5_000_000
+    assert [(r.doc_id, r.age) for r in microdata.synthesize_microdata_job(spark, str(tmp_path)).collect()] == [(1, 40)] * 3
+
+
 def test_files_with_one_name_share_a_table(spark, tmp_path):
     lines = {
         (1, "landing/x/2023/prices.csv"): ["a,b", "1,2", "3,4"],

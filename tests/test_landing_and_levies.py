@@ -208,12 +208,13 @@ def test_revenue_gap_and_reconciliation_agree(spark, root, folder):
 def test_revenue_statement_rows(spark, root, folder):
     path = str(root / folder)
     rows = reports.revenue_statement_job(spark, path).collect()
-    assert all(r.value_mkr is not None for r in rows)
+    assert all(r.value is not None for r in rows)
     for r in rows:
-        whole = round(r.value_mkr)
-        assert r.text == f"{whole:,}".replace(",", ".")
+        assert r.text == (f"{r.value:.3f}%" if r.unit == "%" else f"{round(r.value):,}".replace(",", "."))
+    levy = reports.property_levy_estimate_job(spark, path).first()
+    assert [r.value for r in rows if r.label == "Property tax effective rate"] == [x * 100 for x in [levy.effective_rate] if x is not None]
     comp = {r.tax_year: r for r in reports.computed_revenue(spark, path).collect()}
-    computed = {(r.year, r.label): r.value_mkr for r in rows if r.section == "computed"}
+    computed = {(r.year, r.label): r.value for r in rows if r.section == "computed"}
     for y, c in comp.items():
         for label, v in (("Income tax", c.income_tax_mkr), ("Total tax", c.total_tax_mkr)):
             if v is None:
@@ -265,11 +266,16 @@ def test_cost_of_living_reprice_brute_force(spark, root, folder):
     if not months:
         assert all(r.repriced is None for r in got)
         return
-    base, target = months[0], months[-1]
+    def base_of(file_id):
+        """The month nearest to the middle of the file's year, the earlier of two."""
+        middle = int(_lines(path, "household_spending")[file_id][0][1].split("/")[2]) * 12 + 6
+        return min(months, key=lambda m: (abs(int(m[:4]) * 12 + int(m[5:]) - 1 - middle), m))
+
+    bases, target = {f: base_of(f) for f, *_ in _spending(path)}, months[-1]
     want = {}
     for file_id, n, cat, cost in _spending(path):
         code = _code(cat)
-        b, t = index.get((base, code)), index.get((target, code))
+        b, t = index.get((bases[file_id], code)), index.get((target, code))
         if not code or b is None or t is None or b == 0:
             continue
         want[(file_id, n)] = (cat, cost, None if cost is None else cost * (t / b))
@@ -277,7 +283,7 @@ def test_cost_of_living_reprice_brute_force(spark, root, folder):
     assert set(cats) == set(want)
     for k, (cat, cost, repriced) in want.items():
         r = cats[k]
-        assert (r.category, r.base_month, r.target_month) == (cat, base, target)
+        assert (r.category, r.base_month, r.target_month) == (cat, bases[k[0]], target)
         assert r.repriced == (pytest.approx(repriced, rel=1e-12) if repriced is not None else None)
     totals = {r.file_id: r for r in got if r.line_no is None}
     for file_id in {f for f, _ in want}:

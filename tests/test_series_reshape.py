@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statsmith.operators import joins
 from statsmith.operators.common import broadcast_if_small
-from statsmith.operators.joins import attach_profile, band_histogram, lookup_with_default, reprice_by_index
+from statsmith.operators.joins import attach_profile, band_histogram, join_nearest, lookup_with_default, reprice_by_index
 from statsmith.operators.reshape import densify_axis, disaggregate_bands, expand_counts, pivot_first, union_groups, unpivot_wide
 from statsmith.operators.series import (
     fill_edges,
@@ -158,6 +158,14 @@ def test_reprice_by_index(spark):
     assert len(out) == 1 and out[0].repriced == pytest.approx(1_170_243.72, abs=0.01)
 
 
+def test_the_nearest_point_is_attached(spark):
+    years = spark.createDataFrame([(y, y) for y in (1990, 2000, 2003, 2004, 2005, 2010, 2030, 2003, None)], "y int, `a b` int")
+    points = spark.createDataFrame([(2000, "a"), (2006, "b"), (2010, "c")], "p int, name string")
+    got = {(r.y, r.name) for r in join_nearest(years, points, "y", "p").collect()}
+    assert got == {(1990, "a"), (2000, "a"), (2003, "a"), (2004, "b"), (2005, "b"), (2010, "c"), (2030, "c"), (None, None)}
+    assert {r.name for r in join_nearest(years, points.limit(0), "y", "p").collect()} == {None}
+
+
 @pytest.mark.parametrize("closed", ["both", "left"])
 @pytest.mark.parametrize("edge_limit, open_limit", [(1024, 10_000), (0, 10_000), (0, 0)])
 def test_band_histogram_matches_brute_force(spark, closed, edge_limit, open_limit, monkeypatch):
@@ -171,9 +179,9 @@ def test_band_histogram_matches_brute_force(spark, closed, edge_limit, open_limi
     out = band_histogram(df, bdf, "occ", "income", closed=closed, bucket=70_000.0)
     got = {(r.occ, r.band): (r["count"], r.percent) for r in out.collect()}
     for g in ("A", "B"):
-        xs = [v for o, v in values if o == g and v is not None]
+        xs = [v for o, v in values if o == g]
         for label, lo, hi in bands:
-            inside = [x for x in xs if x >= lo and (hi is None or (x <= hi if closed == "both" else x < hi))]
+            inside = [x for x in xs if x is not None and x >= lo and (hi is None or (x <= hi if closed == "both" else x < hi))]
             assert got[(g, label)] == (len(inside), pytest.approx(100.0 * len(inside) / len(xs)))
     assert {k[0] for k in got} == {"A", "B"}
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from statsmith.sources.cubes import flatten_cube, quarantine
 from statsmith.sources.delimited import file_headers, long_fields, split_lines
 from statsmith.sources.sheets import cell, first_match, read_sheet
-from statsmith.sources.tables import export_csv, read_csv_folder, read_current, replace_table, scan_table
+from statsmith.sources.tables import export_csv, read_csv_folder, replace_table, scan_table
 
 POP_BODY = json.dumps({
     "columns": [
@@ -74,13 +75,29 @@ def test_sheet_cells_and_first_match(spark):
     assert got == {1: "0.1497", 2: "14,9", 3: None}
 
 
-def test_replace_table_versions_and_csv_round_trip(spark, tmp_path):
-    df = spark.createDataFrame([(1, 2024, "a,b", None), (2, 2023, 'say "x"', 1.5)], "id long, y int, t string, v double")
+@pytest.mark.parametrize("keys", [None, ["code", "y"]])
+def test_a_replaced_table_is_plain_parquet(spark, tmp_path, keys):
+    dest = str(tmp_path / "t")
+    for last in range(3):
+        rows = [(f"0{k}", 2020 + k, k + last) for k in range(3)]
+        stored = replace_table(spark.createDataFrame(rows, "code string, y int, v int"), dest, keys)
+        assert sorted(map(tuple, stored.collect())) == rows
+    assert sorted((r.y, r.v) for r in spark.read.parquet(dest).collect()) == [(y, v) for _, y, v in rows]
+    # A table may be made from the one it replaces.
+    assert sorted(r.v for r in replace_table(stored.where("v > 2"), dest, keys).collect()) == [3, 4]
+
+
+def test_a_failed_write_leaves_the_table(spark, tmp_path):
     dest = str(tmp_path / "t")
-    first = replace_table(df, dest, ["y"])
-    assert sorted(r.id for r in first.collect()) == [1, 2]
-    replace_table(df.where("id = 2"), dest, ["y"])
-    assert [r.id for r in read_current(spark, dest).collect()] == [2]
+    replace_table(spark.range(3), dest)
+    with pytest.raises(Exception, match="stop"):
+        replace_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id")), dest)
+    assert sorted(r.id for r in spark.read.parquet(dest).collect()) == [0, 1, 2]
+    assert [p.name for p in tmp_path.iterdir()] == ["t"]
+
+
+def test_csv_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2024, "a,b", None), (2, 2023, 'say "x"', 1.5)], "id long, y int, t string, v double")
     csv_dir = str(tmp_path / "csv")
     export_csv(df, csv_dir)
     back = read_csv_folder(spark, csv_dir, df.schema)
