@@ -51,6 +51,20 @@ def bucketize(c: Column | str, edges: Sequence[float]) -> tuple[Column, Column]:
     return lo, hi
 
 
+def place_among(c: Column | str, edges: Sequence[float]) -> Column:
+    """Where a number lies among sorted ``edges``: ``2 * n`` above the first ``n`` of them, ``2 * n + 1`` at the next one.
+
+    A binary search, so a thousand edges take ten comparisons.  Null gives null.
+    """
+    x = _col(c)
+    sorted_edges = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(edges).bit_length()))], F.lit(0))
+    place = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when((step > 0) & (F.get(sorted_edges, n + step - 1) < x), n + step).otherwise(n),
+        lambda n: n * 2 + F.when(F.get(sorted_edges, n) == x, F.lit(1)).otherwise(F.lit(0)))
+    return F.when(x.isNotNull(), place)
+
+
 def format_amount(c: Column | str) -> Column:
     """Whole-number report text: half-even rounding, '.' between thousands.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statsmith.functions.numbers import place_among
 from statsmith.operators.common import as_list, broadcast_if_small
 from statsmith.session import materialize
 
@@ -149,12 +150,9 @@ def band_histogram(
     inside = (F.col(value) >= F.col("band_lo")) & upper
     edges = b.select(F.explode(F.array("band_lo", "band_hi")).alias("e")).where(F.col("e").isNotNull()).distinct()
     if edges.count() <= EDGE_LIMIT:
-        cut = F.array(*[F.lit(float(r["e"])) for r in edges.collect()])
-        x = F.col(value)
-        cls = F.size(F.filter(cut, lambda e: e < x)) * F.lit(2) + F.when(F.array_contains(cut, x), F.lit(1)).otherwise(F.lit(0))
-        cls = F.when(x.isNotNull(), cls)  # rows without a value are a class that no band holds
-        per_value = materialize(kept.groupBy(group, cls.alias("_class")).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias(value)),
-                                "band_classes")
+        place = place_among(value, sorted(r["e"] for r in edges.collect()))  # null without a value, which no band holds
+        per_value = kept.groupBy(group, place.alias("_class")).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias(value))
+        per_value = materialize(per_value, "band_classes")
         hits = per_value.join(broadcast_if_small(b), inside)
     else:
         per_value = kept.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))

@@ -246,8 +246,14 @@ def compare_means(
     aggregated before the join.
     """
     a = actual.groupBy(*keys).agg(*[F.avg(null_if_nan(F.col(ac))).alias(name) for name, (ac, _) in metrics.items()])
-    t = target.groupBy(*keys).agg(*[F.avg(null_if_nan(F.col(tc))).alias("ref_" + name) for name, (_, tc) in metrics.items()])
-    out = t.join(a, list(keys), "full_outer")
+    t = target.groupBy(*keys).agg(*[F.avg(null_if_nan(F.col(tc))).alias(name) for name, (_, tc) in metrics.items()])
+    return align_means(a, t, keys, list(metrics), missing)
+
+
+def align_means(actual: DataFrame, target: DataFrame, keys: Sequence[str], metrics: Sequence[str], missing: str = "zero") -> DataFrame:
+    """``compare_means`` for sides that already have one row of means per key."""
+    reference = target.select(*keys, *[F.col(m).alias("ref_" + m) for m in metrics])
+    out = reference.join(actual.select(*keys, *metrics), list(keys), "full_outer")
     if missing == "zero":
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for name in metrics for c in (name, "ref_" + name)})
-    return out.withColumns({"err_" + name: F.col(name) - F.col("ref_" + name) for name in metrics})
+        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for m in metrics for c in (m, "ref_" + m)})
+    return out.withColumns({"err_" + m: F.col(m) - F.col("ref_" + m) for m in metrics})

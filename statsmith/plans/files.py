@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statsmith.functions.bands import parse_amount_band
@@ -361,6 +364,9 @@ def band_histogram_job(spark: SparkSession, folder: str, monthly: bool = True) -
 
 # ---------------------------------------------------------------- landing files to tables
 
+# Tables of different layouts that are written at the same time.
+WRITES_AT_ONCE = 16
+
 # From narrow to wide.
 TYPES = ("bigint", "double", "string")
 
@@ -426,9 +432,18 @@ def load_landing_files_job(spark: SparkSession, folder: str) -> DataFrame:
             value = {"bigint": raw.try_cast("long"), "double": parse_locale_number(raw)}.get(c["type"], text)
             yield value.alias(c["name"])
 
-    for r in layout.where("rows > 0").select("layout_id", "layout").distinct().collect():
+    def write_filled(r: Row) -> None:
         table_rows = staged.where(F.col("layout_id") == F.lit(r["layout_id"])).select("table", "line_no", *typed(r["layout"]))
-        table_rows.repartition("table", F.floor(F.col("line_no") / 1_000_000)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table").parquet(base)
-    for r in layout.where("rows = 0").collect():
+        spread = table_rows.repartition("table", F.floor(F.col("line_no") / 1_000_000))
+        spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table").parquet(base)
+
+    def write_empty(r: Row) -> None:
         staged.limit(0).select("line_no", *typed(r["layout"])).write.mode("overwrite").parquet(f"{base}/table={r['table']}")
+
+    # No two writes share a table, so they run side by side and a small one waits for no large one.
+    filled, empty = layout.where("rows > 0").select("layout_id", "layout").distinct().collect(), layout.where("rows = 0").collect()
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), r) for write, rows in ((write_filled, filled), (write_empty, empty)) for r in rows]
+    for write in writes:
+        write.result()
     return schema.select("table", "file_id", F.col("position").cast("int"), F.col("column").alias("source_column"), "name", "type", "rows")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsmith.functions.numbers import bucketize, format_amount, format_percent
+from statsmith.functions.numbers import bucketize, format_amount, format_percent, null_if_nan
 from statsmith.functions.text import path_year, recode_gender
 from statsmith.operators import stats
 from statsmith.operators.joins import attach_profile
@@ -26,20 +26,23 @@ from statsmith.plans.sheets import (
     sheet_rows,
 )
 from statsmith.presets import AGE_BIN_EDGES, ICELAND_2025, LEDGER_YEAR
-from statsmith.session import materialize
-
-METRICS = {m: (m, m) for m in PERSON_MEASURES}
+from statsmith.session import materialize, table_path
+from statsmith.sources.tables import source_path, stored_once
 
 
 def official_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Official mean incomes per gender and age 0..110, pooled over the newest fetch of every income cube.
+    """Official mean incomes per gender and age 0..110, pooled over the newest usable fetch of every income cube.
 
-    The cubes cover ages 1..109; the first and last age take the nearest value.
+    The cubes cover ages 1..109; the first and last age take the nearest
+    value.  Stored until the landed cubes change.
     """
-    prof = newest_only(build_income_profile_frame(spark, folder), spark, folder, "income")
-    prof = prof.groupBy("gender", "age").agg(*[F.avg(m).alias(m) for m in PERSON_MEASURES])
-    dense = fill_edges(densify_axis(prof, "age", 0, 110, "gender"), "age", PERSON_MEASURES, "gender")
-    return materialize(dense, "official_profile")
+
+    def build() -> DataFrame:
+        prof = newest_only(build_income_profile_frame(spark, folder), spark, folder, "income")
+        prof = prof.groupBy("gender", "age").agg(*[F.avg(m).alias(m) for m in PERSON_MEASURES])
+        return fill_edges(densify_axis(prof, "age", 0, 110, "gender"), "age", PERSON_MEASURES, "gender")
+
+    return stored_once(spark, table_path(spark, "official_profile"), [source_path(folder, "cube_documents")], build)
 
 
 def person_records_for_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,18 +54,35 @@ def person_records_for_fit(spark: SparkSession, folder: str) -> DataFrame:
     """
     g = recode_gender(F.col("gender"))
     coded = residents(spark, folder).withColumn("gender", F.when(g == "Male", F.lit(1)).when(g == "Female", F.lit(2)))
-    cur = current_residents_frame(coded, ["gender", "age", *PERSON_MEASURES])
+    cur = current_residents_frame(coded, ["tax_year", "gender", "age", *PERSON_MEASURES])
     cur = cur.withColumn("gender", F.when(F.col("gender") == 1, F.lit("Male")).when(F.col("gender") == 2, F.lit("Female")))
     return cur.where(F.col("gender").isNotNull() & F.col("age").between(0, 110))
 
 
+def income_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum and count of each income measure of current person records per tax year, gender and age.
+
+    One row per cell, stored until the person records change, so that all
+    reports on the fit read the records once.
+    """
+
+    def build() -> DataFrame:
+        values = {m: null_if_nan(F.col(m)) for m in PERSON_MEASURES}
+        sums = [f(v).alias(f"{m}_{name}") for m, v in values.items() for name, f in (("sum", F.sum), ("count", F.count))]
+        return person_records_for_fit(spark, folder).groupBy("tax_year", "gender", "age").agg(*sums)
+
+    return stored_once(spark, table_path(spark, "income_sums"), [source_path(folder, "residents")], build)
+
+
 def compare_means_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean incomes of person records against the official profile by gender and age, with signed errors.
 
     A side missing for a cell counts as 0, so ages nobody has show the whole
     official mean as error.
     """
-    out = stats.compare_means(person_records_for_fit(spark, folder), official_profile(spark, folder), ["gender", "age"], METRICS, "zero")
+    means = [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(m) for m in PERSON_MEASURES]
+    records = income_sums(spark, folder).groupBy("gender", "age").agg(*means)
+    out = stats.align_means(records, official_profile(spark, folder), ["gender", "age"], PERSON_MEASURES, "zero")
     cols = ["gender", "age"] + [f"ref_{m}" for m in PERSON_MEASURES] + PERSON_MEASURES + [f"err_{m}" for m in PERSON_MEASURES]
     return out.select(*cols)
 

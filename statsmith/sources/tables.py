@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(source_path(folder, name))
+
+
+def source_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def scan_table(df: DataFrame, columns: Sequence[str], filters: Mapping[str, object] | None = None) -> DataFrame:
@@ -69,6 +74,31 @@ def replace_table(df: DataFrame, dest: str, partition_by: Sequence[str] | None =
     return spark.read.schema(df.schema).parquet(dest).select(*[f"`{c}`" for c in df.columns])
 
 
+def stored_once(spark: SparkSession, dest: str, sources: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``build()``, computed only if ``dest`` has none for the present files of ``sources``.
+
+    A version is named by the path, size and time of every source file, so a
+    changed source gets a new version and readers of an old one are not
+    disturbed.  Suits small tables that several reports derive from large
+    ones.  A table whose definition changes needs a new ``dest``.
+    """
+    files = []
+    for source in sources:
+        fs, path = _fs(spark, source)
+        found = fs.listFiles(path, True)
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    version = f"{dest}/{hashlib.sha256(chr(10).join(sorted(files)).encode()).hexdigest()}"
+    fs, path = _fs(spark, version)
+    if not fs.exists(path):
+        fresh = f"{dest}/_{uuid.uuid4().hex}"
+        build().write.parquet(fresh)
+        if fs.exists(path) or not fs.rename(_fs(spark, fresh)[1], path):
+            return spark.read.parquet(fresh)  # another run was faster
+    return spark.read.parquet(version)
+
+
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

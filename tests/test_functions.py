@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statsmith.functions.bands import parse_age_band, parse_amount_band
-from statsmith.functions.numbers import bucketize, format_amount, parse_locale_number
+from statsmith.functions.numbers import bucketize, format_amount, parse_locale_number, place_among
 from statsmith.functions.text import recode, recode_gender, split_delimited, strip_line
 from statsmith.presets import AGE_BIN_EDGES
 
@@ -80,3 +80,10 @@ def test_split_delimited_quotes_and_separators(spark):
     assert got[0] == ["Laun", "Alls", "2,5", "0"]
     assert got[1] == ["a", "b;c", 'say "hi"']
     assert got[2] == ["x", "", "y", ""]
+
+
+def test_place_among_edges(spark):
+    for edges in ([], [5.0], [1.0, 2.0, 4.0], [float(k * k) for k in range(1000)]):
+        values = [None, -1.0, 0.0, 1.0, 3.0, 4.0, 5.0, 998001.0, 1e9]
+        rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", place_among("v", edges).alias("place")).collect()
+        assert [r.place for r in rows] == [None if v is None else 2 * sum(e < v for e in edges) + (v in edges) for v in values]

@@ -65,3 +65,14 @@ def test_tax_by_age_reads_only_what_it_needs(spark, root):
 def test_status_by_age_scans_once(spark, root):
     plan = executed_plan(persons.status_by_age_job(spark, str(root / "sf0.001")))
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_reports_on_the_fit_read_the_records_once(spark, root, tmp_path):
+    for name in ("residents", "cube_documents"):
+        spark.read.parquet(str(root / "sf0.001" / f"{name}.parquet")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = reports.mean_absolute_error_job(spark, str(tmp_path)).first()
+    plan = executed_plan(reports.worst_cells_job(spark, str(tmp_path)))
+    assert str(tmp_path) not in plan
+    # New records make a new version.
+    spark.read.parquet(str(root / "sf0.001" / "residents.parquet")).selectExpr("* except (wages)", "wages + 1000000D as wages").write.mode("append").parquet(str(tmp_path / "residents.parquet"))
+    assert reports.mean_absolute_error_job(spark, str(tmp_path)).first() != before
