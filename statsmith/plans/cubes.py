@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsmith.functions.bands import parse_age_band
+from statsmith.functions.series import computed_once, dense_series, fill_on_line, pin_series
 from statsmith.operators.reshape import densify_axis, expand_counts, pivot_first, union_groups
 from statsmith.operators.series import fill_edges, interpolate_linear, pin_ranges, running_offset, smooth_centered
 from statsmith.presets import (
@@ -18,7 +21,7 @@ from statsmith.presets import (
     UNDER_15_WEIGHTS,
 )
 from statsmith.session import materialize, table_path
-from statsmith.sources.cubes import flatten_cube, quarantine
+from statsmith.sources.cubes import cell_number, flatten_cube, key_codes, parse_cubes, quarantine
 from statsmith.sources.tables import read_table, replace_table
 
 DOC_COLUMNS = ["doc_id", "cube", "municipality_id", "period"]
@@ -38,13 +41,37 @@ def cube_cells(spark: SparkSession, folder: str, cube: str | None = None, keep_e
     return flatten_cube(docs, keep=DOC_COLUMNS, keep_empty=keep_empty)
 
 
-def store_quarantine(spark: SparkSession, folder: str, cube: str | None = None) -> None:
+def store_quarantine(spark: SparkSession, bad: DataFrame, cube: str) -> None:
     """Set aside documents whose body is not valid JSON, with the time they were found."""
+    replace_table(bad.withColumn("quarantined_at", F.current_timestamp()), table_path(spark, f"cube_quarantine_{cube}"))
+
+
+def cubes_with_cells(spark: SparkSession, folder: str, cube: str, dims: Mapping[str, str]) -> DataFrame:
+    """One row per document of a kind with its ``cells``, in order: the texts of ``dims`` and the ``value``.
+
+    ``dims`` maps names to column codes.  ``body`` is kept only where it is
+    not valid JSON; such documents have no cells.
+    """
     docs = cube_documents(spark, folder)
-    if cube:
-        docs = docs.where(F.col("cube") == F.lit(cube))
-    bad = quarantine(docs).withColumn("quarantined_at", F.current_timestamp())
-    replace_table(bad, table_path(spark, f"cube_quarantine_{cube or 'all'}"))
+    parsed = parse_cubes(docs.where(F.col("cube") == F.lit(cube)))
+    codes = key_codes(F.col("_cube.columns"))
+    places = F.struct(*[(F.array_position(codes, code) - 1).cast("int").alias(name) for name, code in dims.items()])
+    cells = computed_once(places, lambda place: F.transform("_cube.data", lambda c: F.struct(
+        *[F.get(c["key"], place[name]).alias(name) for name in dims], cell_number(F.get(c["values"], 0)).alias("value"))))
+    return parsed.select(*[c for c in docs.columns if c != "body"], F.when(~F.col("valid"), F.col("body")).alias("body"), "valid",
+                         F.when(F.col("valid"), cells).alias("cells"))
+
+
+def parse_and_quarantine(spark: SparkSession, folder: str, cube: str, dims: Mapping[str, str]) -> DataFrame:
+    """``cubes_with_cells``, stored so that the landed table is read once, with invalid documents set aside."""
+    parsed = materialize(cubes_with_cells(spark, folder, cube, dims), f"{cube}-cubes")
+    store_quarantine(spark, parsed.where(~F.col("valid")).drop("valid", "cells"), cube)
+    return parsed
+
+
+def first_year(cells: Column) -> Column:
+    """Year of the first cell that states one."""
+    return F.get(F.filter(F.transform(cells, lambda c: whole_number(c["year"])), lambda y: y.isNotNull()), 0)
 
 
 def dim(name: str) -> Column:
@@ -60,7 +87,7 @@ def whole_number(c: Column) -> Column:
 
 def flatten_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per cell of every valid cube, with dimension codes and a numeric value."""
-    store_quarantine(spark, folder)
+    store_quarantine(spark, quarantine(cube_documents(spark, folder)), "all")
     return flatten_cube(cube_documents(spark, folder), keep=["doc_id", "cube"])
 
 
@@ -109,17 +136,25 @@ def population_counts(spark: SparkSession, folder: str) -> DataFrame:
     return densify_axis(firsts, "age", 0, 110, ["doc_id"], groups=docs)
 
 
+POPULATION_DIMS = {"age": "Aldur", "year": "Ár"}
+
+
+def age_distribution(parsed: DataFrame) -> DataFrame:
+    """Whole counts for every age 0..110 of each parsed population cube that states any."""
+    points = F.transform("cells", lambda c: F.struct(whole_number(c["age"]).alias("age"), c["value"].alias("value")))
+    counts = fill_on_line(dense_series(points, "age", "value", 0, 110), lead=True)
+    series = parsed.where("valid").select("doc_id", "municipality_id", first_year(F.col("cells")).alias("year"), counts.alias("counts"))
+    rows = series.select("doc_id", "municipality_id", "year", F.posexplode("counts").alias("age", "count")).where(F.col("count").isNotNull())
+    return rows.select("doc_id", "municipality_id", "year", "age", F.bround("count", 0).cast("long").alias("population"))
+
+
 def build_age_distribution_frame(spark: SparkSession, folder: str) -> DataFrame:
-    counts = population_counts(spark, folder)
-    filled = fill_edges(interpolate_linear(counts, "age", ["population"], "doc_id"), "age", ["population"], "doc_id")
-    filled = filled.where(F.col("population").isNotNull())
-    return filled.select("doc_id", "municipality_id", F.col("year").cast("int"), F.col("age").cast("int"), F.bround("population", 0).cast("long").alias("population"))
+    return age_distribution(cubes_with_cells(spark, folder, "population", POPULATION_DIMS))
 
 
 def build_age_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dense count of people for every age 0..110 per population cube; stored as a table."""
-    store_quarantine(spark, folder, "population")
-    out = build_age_distribution_frame(spark, folder)
+    out = age_distribution(parse_and_quarantine(spark, folder, "population", POPULATION_DIMS))
     return replace_table(out, table_path(spark, "age_distribution")).select(*out.columns)
 
 
@@ -270,15 +305,35 @@ def interpolated_profile(spark: SparkSession, folder: str) -> DataFrame:
     return interpolate_linear(dense, "age", PROFILE_MEASURES, ["doc_id", "gender"])
 
 
+INCOME_DIMS = {"measure": "Eining", "gender": "Kyn", "age": "Aldur", "year": "Ár"}
+
+
+def income_profile(parsed: DataFrame) -> DataFrame:
+    """Six measures in ISK for every age 1..109 of each gender in each parsed income cube."""
+    genders = F.array(*[F.struct(F.lit(code).alias("code"), F.lit(name).alias("gender")) for code, name in CUBE_GENDERS.items()])
+    rows = parsed.where("valid").select("doc_id", "municipality_id", "cells", F.inline(genders))
+    own = rows.withColumn("cells", F.filter("cells", lambda c: c["gender"] == F.col("code"))).where(F.size("cells") > 0)
+    label = r"^\s*([0-9]+)\+?\s*$"
+    points = F.transform(F.filter("cells", lambda c: c["value"].isNotNull()), lambda c: F.struct(
+        c["measure"].alias("measure"), F.regexp_extract(c["age"], label, 1).try_cast("int").alias("age"), (c["value"] * 1000.0).alias("value")))
+    own = own.select("doc_id", "municipality_id", "gender", first_year(F.col("cells")).alias("year"), points.alias("points"))
+
+    def series(measure: str) -> Column:
+        known = F.filter("points", lambda p: p["measure"] == measure)
+        return pin_series(fill_on_line(dense_series(known, "age", "value", 1, 109)), zero=15, plateau=84)
+
+    wide = own.select("doc_id", "municipality_id", "year", "gender", *[series(code).alias(name) for code, name in INCOME_MEASURES])
+    rows = wide.select("doc_id", "municipality_id", "year", "gender", F.posexplode(F.arrays_zip(*PROFILE_MEASURES)).alias("i", "m"))
+    return rows.select("doc_id", "municipality_id", "year", "gender", (F.col("i") + 1).alias("age"), "m.*")
+
+
 def build_income_profile_frame(spark: SparkSession, folder: str) -> DataFrame:
-    pinned = pin_ranges(interpolated_profile(spark, folder), "age", PROFILE_MEASURES, (1, 15), (85, 109), ["doc_id", "gender"])
-    return pinned.select("doc_id", "municipality_id", F.col("year").cast("int"), "gender", F.col("age").cast("int"), *PROFILE_MEASURES)
+    return income_profile(cubes_with_cells(spark, folder, "income", INCOME_DIMS))
 
 
 def build_income_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Six income measures in ISK for each gender and age 1..109 per income cube; stored as a table."""
-    store_quarantine(spark, folder, "income")
-    out = build_income_profile_frame(spark, folder)
+    out = income_profile(parse_and_quarantine(spark, folder, "income", INCOME_DIMS))
     return replace_table(out, table_path(spark, "income_profile")).select(*out.columns)
 
 
@@ -416,7 +471,7 @@ def build_employment_profile_frame(spark: SparkSession, folder: str) -> DataFram
 
 def build_employment_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Employed count per gender and single age from each employment cube; stored as a table."""
-    store_quarantine(spark, folder, "employment")
+    store_quarantine(spark, quarantine(cube_documents(spark, folder).where("cube = 'employment'")), "employment")
     out = build_employment_profile_frame(spark, folder)
     return replace_table(out, table_path(spark, "employment_profile")).select(*out.columns)
 
@@ -470,8 +525,8 @@ FROM spread GROUP BY ALL"""
 
 
 def union_groups_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Employment profile rows of the Male and Female groups stacked, duplicates kept."""
-    prof = build_employment_profile_frame(spark, folder)
+    """Employment profile rows of the Male and Female groups stacked, duplicates kept; the profile is built once."""
+    prof = materialize(build_employment_profile_frame(spark, folder), "employment-profile")
     return union_groups(prof.where(F.col("gender") == "Male"), prof.where(F.col("gender") == "Female"))
 
 

@@ -8,7 +8,7 @@ silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CUBE_SCHEMA = (
@@ -38,6 +38,11 @@ def cell_number(raw):
     return F.when(raw.rlike(NUMBER_PATTERN), F.trim(raw).try_cast("double"))
 
 
+def key_codes(columns: Column) -> Column:
+    """Codes of the columns that cell keys follow: all but the measures."""
+    return F.transform(F.filter(columns, lambda c: ~F.coalesce(c["type"] == "c", F.lit(False))), lambda c: c["code"])
+
+
 def flatten_cube(docs: DataFrame, keep: list[str] | None = None, body: str = "body", keep_empty: bool = False) -> DataFrame:
     """One row per ``data[]`` entry of each valid document.
 
@@ -49,8 +54,7 @@ def flatten_cube(docs: DataFrame, keep: list[str] | None = None, body: str = "bo
     """
     keep = keep if keep is not None else [c for c in docs.columns if c != body]
     parsed = parse_cubes(docs, body).where(F.col("valid"))
-    codes = F.transform(F.filter(F.col("_cube.columns"), lambda c: ~F.coalesce(c["type"] == "c", F.lit(False))), lambda c: c["code"])
-    cells = parsed.select(*keep, codes.alias("_codes"), (F.posexplode_outer if keep_empty else F.posexplode)(F.col("_cube.data")).alias("position", "_cell"))
+    cells = parsed.select(*keep, key_codes(F.col("_cube.columns")).alias("_codes"), (F.posexplode_outer if keep_empty else F.posexplode)(F.col("_cube.data")).alias("position", "_cell"))
     key = F.col("_cell.key")
     m = F.least(F.coalesce(F.size(F.col("_codes")), F.lit(0)), F.coalesce(F.size(key), F.lit(0)))
     m = F.greatest(m, F.lit(0))
