@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,8 @@ def _cell(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if type(v) is date:
+        return (v - date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, dict):
