@@ -3,19 +3,22 @@
 The root holds all documents.  A node is split in two at a weighted median
 along the dimension in which its documents are spread most widely, weights
 being sizes in bytes, until every leaf holds one shard's worth.  Documents of
-a shard are therefore alike in length, language and script.  All dimensions
-follow from the text, so equal texts share a shard unless a cut has to part
-them to keep the sizes near equal.
+a shard are therefore alike in length, language and script.  Equal texts of
+one language share a shard unless a cut has to part a large group to keep the
+sizes near equal.
 
 Medians are found without sorting: the bytes of every node are counted in
 classes of the chosen dimension, and the class where the cut falls is
 divided again until what is left in it no longer matters.  All nodes of a
-level share each pass.  What the driver holds grows with the number of
-shards only.
+level share each pass, and the tree is one expression over a row's keys, so
+rows are written once.  What the driver holds grows with the number of shards
+only.  Where shards hold few documents, some small ones change places at the
+end, since no cut between two documents comes near the wanted size there.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,15 @@ TOLERANCE = 0.001
 # Bits of a key: the coordinate first, then the text, then the document.
 COORDINATE_BITS, TEXT_BITS, ROW_BITS = 22, 20, 20
 
+# Copies of one text that no cut parts; a larger group is parted where it outweighs the tolerance.
+FEW_COPIES = 16
+
+# Groups of equal texts of each shard that may change places when shards are evened out.
+MOVABLE = 64
+
+# An exchange must bring a shard nearer to the mean by this share of it.
+WORTH_MOVING = 0.005
+
 # Rows that are numbered together.
 ROWS_PER_SLICE = 4096
 
@@ -61,74 +73,132 @@ def _key(coordinate: Column) -> Column:
     return F.shiftleft(F.shiftleft(place, TEXT_BITS) + text, ROW_BITS) + row
 
 
-def _pick(values: list, index: Column) -> Column:
-    return F.get(F.array(*[F.lit(v).cast("long") for v in values]), index)
+def _split(cuts: dict[int, tuple[int, int]], nodes: dict[int, Column], node: int = 1) -> Column:
+    """The tree as one expression: ``nodes`` gives each node's value, ``cuts`` each split's dimension and last key on the left.
+
+    The halves of node n are nodes 2n and 2n + 1.
+    """
+    if node not in cuts:
+        return nodes.get(node, F.lit(None))
+    dimension, last = cuts[node]
+    return F.when(F.col(f"k{dimension}") <= last, _split(cuts, nodes, 2 * node)).otherwise(_split(cuts, nodes, 2 * node + 1))
 
 
-def _dimension(values: list[int], node: Column) -> Column:
-    """The key of the dimension that the row's node is split along."""
-    return F.get(F.array("k0", "k1", "k2"), _pick(values, node))
+def _extents() -> list[Column]:
+    """Bytes, rows and the lowest and highest key of each dimension."""
+    return [F.sum("size").alias("bytes"), F.count("*").alias("n"), F.array(*[F.min(f"k{d}") for d in range(3)]).alias("low"), F.array(*[F.max(f"k{d}") for d in range(3)]).alias("high")]
 
 
-def _cuts(rows: DataFrame, shares: list[float], allowed: float) -> tuple[list[int], list[int]]:
-    """For each node, the dimension to split and the largest key of its left part.
+def _merged(parts: list) -> dict:
+    return {"bytes": sum(p["bytes"] for p in parts), "low": [min(p["low"][d] for p in parts) for d in range(3)], "high": [max(p["high"][d] for p in parts) for d in range(3)]}
 
-    ``shares`` is the part of each node's bytes that goes left; 1 leaves the
-    node whole.
+
+def _find_cuts(rows: DataFrame, cuts: dict[int, tuple[int, int]], nodes: dict[int, dict], shares: dict[int, float], allowed: float) -> tuple[dict, dict]:
+    """Where to split each node, and the extents of both halves.
+
+    ``nodes`` holds the nodes' own extents and ``shares`` the part of their bytes that goes left.
+    """
+    found, halves = {}, {}
+    widest = {n: max(range(3), key=lambda d: e["high"][d] - e["low"][d]) for n, e in nodes.items()}
+    ranges = {n: (e["low"][widest[n]], e["high"][widest[n]]) for n, e in nodes.items()}
+    wanted = {n: e["bytes"] * shares[n] for n, e in nodes.items()}
+    sides = {n: ([], []) for n in nodes}
+    while ranges:
+        # Every row in a node's present range gets one number for its node and class.
+        places = {}
+        for n, (low, high) in ranges.items():
+            key, width = f"k{widest[n]}", -(-(high - low + 1) // CLASSES)
+            places[n] = F.when(F.col(key).between(low, high), F.expr(f"{n * CLASSES} + ({key} - {low}) div {width}"))
+        classes = {n: [] for n in ranges}
+        for c in rows.groupBy(_split(cuts, places).alias("class")).agg(*_extents()).collect():
+            if c["class"] is not None:
+                classes[c["class"] // CLASSES].append(c)
+        for n, held in classes.items():
+            d, (left, right) = widest[n], sides[n]
+            held.sort(key=lambda c: c["class"])
+            while held[0]["bytes"] < wanted[n] and len(held) > 1:
+                wanted[n] -= held[0]["bytes"]
+                left.append(held.pop(0))
+            middle = held.pop(0)
+            right += held
+            low, high = middle["low"][d], middle["high"][d]
+            if middle["bytes"] > allowed and low < high and (low >> ROW_BITS < high >> ROW_BITS or middle["n"] > FEW_COPIES):
+                ranges[n] = (low, high)
+                continue
+            # Cut at the nearer end of the class.
+            after = wanted[n] >= middle["bytes"] / 2
+            (left if after else right).append(middle)
+            found[n] = (d, high if after else low - 1)
+            halves |= {2 * n + side: _merged(parts) for side, parts in enumerate((left, right)) if parts}
+            del ranges[n]
+    return found, halves
+
+
+def _exchanges(loads: dict[int, int], groups: dict[int, list[tuple[int, tuple]]]) -> dict[tuple, int]:
+    """New shards for some groups, found by exchanges between two shards that bring both nearer to the mean.
+
+    Shards that differ most come first.  An exchange moves one group, or two in opposite directions.
+    """
+    moved, least = {}, WORTH_MOVING * sum(loads.values()) / len(loads)
+    nothing = (0, None)
+    while True:
+        pairs = sorted(((loads[a] - loads[b], a, b) for a in loads for b in loads if loads[a] - loads[b] > 2 * least), reverse=True)
+        for gap, full, spare in pairs:
+            net = np.subtract.outer([g[0] for g in groups[full]], [0, *[g[0] for g in groups[spare]]])
+            off = np.where((net >= least) & (net <= gap - least), abs(gap - 2 * net), gap)
+            if off.size and off.min() < gap:
+                break
+        else:
+            return moved
+        i, j = np.unravel_index(off.argmin(), off.shape)
+        for group, old, new in ((groups[full][i], full, spare), ([nothing, *groups[spare]][j], spare, full)):
+            if group != nothing:
+                groups[old].remove(group)
+                groups[new].append(group)
+                moved[group[1]] = new
+                loads[old] -= group[0]
+                loads[new] += group[0]
+
+
+def level_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """Even out shards that hold few documents each, where no cut between two documents comes near the wanted size.
+
+    The smallest groups of equal texts of each shard, ``MOVABLE`` at most, may
+    change places.  In large shards they weigh too little to be worth it.
     """
-    n = len(shares)
-    stats = {r["node"]: r for r in rows.groupBy("node").agg(
-        F.sum("size").alias("bytes"), *[f(f"k{d}").alias(f"{name}{d}") for d in range(3) for name, f in (("low", F.min), ("high", F.max))]).collect()}
-    dimension, cut, low, high, wanted = [0] * n, [(1 << 62)] * n, [0] * n, [0] * n, [0.0] * n
-    active = []
-    for node, s in stats.items():
-        if shares[node] < 1:
-            dimension[node] = max(range(3), key=lambda d: s[f"high{d}"] - s[f"low{d}"])
-            low[node], high[node] = s[f"low{dimension[node]}"], s[f"high{dimension[node]}"]
-            wanted[node] = s["bytes"] * shares[node]
-            active.append(node)
-    while active:
-        # Width of a class in each node's present range; 0 leaves the node out.
-        widths = [max(1, -(-(high[k] - low[k] + 1) // CLASSES)) if k in active else 0 for k in range(n)]
-        node, key = F.col("node"), F.col("key")
-        inside = rows.select("node", "size", _dimension(dimension, node).alias("key")).where(
-            (_pick(widths, node) > 0) & (key >= _pick(low, node)) & (key <= _pick(high, node)))
-        place = F.expr("offset div width")
-        classes = (
-            inside.select("node", "size", (key - _pick(low, node)).alias("offset"), _pick(widths, node).alias("width"))
-            .groupBy("node", place.alias("class")).agg(F.sum("size").alias("bytes"))
-        )
-        upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("class"))
-        reached = classes.withColumn("upto", upto).where(F.col("upto") >= _pick([int(w) for w in wanted], node))
-        found = {r["node"]: r["c"] for r in reached.groupBy("node").agg(F.min(F.struct("class", "bytes", "upto")).alias("c")).collect()}
-        for k in list(active):
-            c = found[k]
-            first = low[k] + c["class"] * widths[k]
-            before = c["upto"] - c["bytes"]
-            if c["bytes"] <= allowed or widths[k] == 1:
-                # Cut at the nearer end of the class.
-                cut[k] = first - 1 if wanted[k] - before < c["upto"] - wanted[k] else first + widths[k] - 1
-                active.remove(k)
-            else:
-                low[k], high[k], wanted[k] = first, min(high[k], first + widths[k] - 1), wanted[k] - before
-    return dimension, cut
+    group = ["shard", "text_crc32", "size"]
+    groups = rows.groupBy(*group).agg(F.sum("size").alias("bytes"))
+    loads = dict.fromkeys(range(shards), 0) | {r["shard"]: r["bytes"] for r in rows.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
+    smallest = Window.partitionBy("shard").orderBy("bytes", "text_crc32", "size")
+    movable = {s: [] for s in loads}
+    for r in groups.withColumn("rank", F.row_number().over(smallest)).where(F.col("rank") <= MOVABLE).collect():
+        movable[r["shard"]].append((r["bytes"], (r["shard"], r["text_crc32"], r["size"])))
+    moved = [(*key, new) for key, new in _exchanges(loads, movable).items()]
+    if not moved:
+        return rows
+    moves = rows.sparkSession.createDataFrame(moved, "shard int, text_crc32 long, size long, new int")
+    return rows.join(F.broadcast(moves), group, "left").withColumn("shard", F.coalesce("new", "shard")).drop("new")
 
 
 def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` to rows with ``size``, ``doc_id``, ``text_crc32``, ``lang`` and ``n_chars``."""
     rows = rows.withColumns({f"k{d}": _key(c) for d, c in enumerate(_coordinates())})
     rows = materialize(rows.drop("lang", "n_chars"), "shard-keys")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    tree, placed = [(0, shards)], rows.withColumn("node", F.lit(0).cast("long"))
-    while any(count > 1 for _, count in tree):
-        shares = [(count // 2) / count if count > 1 else 1.0 for _, count in tree]
-        dimension, cut = _cuts(placed, shares, TOLERANCE * total / shards)
-        node = F.col("node")
-        right = (_dimension(dimension, node) > _pick(cut, node)).cast("long")
-        placed = materialize(placed.withColumn("node", 2 * node + right), "shard-nodes")
-        tree = [half for first, count in tree for half in (
-            ((first, count // 2), (first + count // 2, count - count // 2)) if count > 1 else ((first, 1), (first, 0)))]
-    return placed.withColumn("shard", _pick([first for first, _ in tree], F.col("node")).cast("int")).drop("k0", "k1", "k2", "node")
+    root = rows.agg(*_extents()).first()
+    allowed = TOLERANCE * (root["bytes"] or 0) / shards
+    # Each node's first shard and number of shards.
+    tree, extents, cuts, leaves = {1: (0, shards)}, {1: root} if root["n"] else {}, {}, {}
+    while tree:
+        # A node without documents is not split.
+        whole = {n for n, (_, count) in tree.items() if count == 1 or n not in extents}
+        leaves |= {n: F.lit(tree[n][0]) for n in whole}
+        tree = {n: node for n, node in tree.items() if n not in whole}
+        found, extents = _find_cuts(rows, cuts, {n: extents[n] for n in tree}, {n: count // 2 / count for n, (_, count) in tree.items()}, allowed)
+        cuts |= found
+        tree = {half: node for n, (first, count) in tree.items() for half, node in (
+            (2 * n, (first, count // 2)), (2 * n + 1, (first + count // 2, count - count // 2)))}
+    placed = rows.withColumn("shard", _split(cuts, leaves).cast("int")).drop("k0", "k1", "k2")
+    return level_shards(placed, shards)
 
 
 def number_rows(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,20 @@ def test_shards_are_even_and_numbered(docs, texts, empty):
     assert kd_shards.shard_documents(empty).count() == 0
 
 
+def test_few_documents_fill_all_shards_evenly(spark):
+    # Two long documents outweigh a shard; the short ones have to fill the others.
+    sizes = [900, 800, *range(20, 140)]
+    rows = [(i, "en" if i % 3 else "de", chr(97 + i % 26) * n) for i, n in enumerate(sizes)]
+    rows += [(1000 + i, lang, text) for i, lang, text in rows[2:40]]
+    shards, loads = {}, {}
+    for r in kd_shards.shard_documents(spark.createDataFrame(rows, "doc_id long, lang string, text string"), shards=20).collect():
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+        loads[r.shard] = loads.get(r.shard, 0) + r["size"]
+    assert all(len(s) == 1 for s in shards.values())
+    even = sorted(loads.values())[:-2]
+    assert len(loads) == 20 and max(even) - min(even) <= 0.05 * sum(loads.values()) / 20
+
+
 def test_edited_texts_and_likeness(docs, texts, monkeypatch):
     monkeypatch.setattr(spot_signatures, "ROWS_PER_RANGE", 15)
     rows = {r.doc_id: r for r in spot_signatures.fingerprint_documents(docs.dropDuplicates(["doc_id"])).collect()}
