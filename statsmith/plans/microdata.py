@@ -65,6 +65,7 @@ def synthesize_microdata(
     tail_q: float = 0.999,
     employment_rate: F.Column | None = None,
     employment_rates: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One seeded row per person of the newest fetch of every population cube, with income, gender, status and occupation.
 
@@ -77,7 +78,8 @@ def synthesize_microdata(
     the gender weights for the employed; finally boost capital gains of old
     top-income persons.  ``employment_rates`` (``municipality_id``, ``year``,
     ``age``, ``rate``, as from ``employment_rate_by_age_job``) gives each
-    person's employment chance, capped at 1, with 0.5 where it has none.  Every draw is keyed by ``doc_id:id``, so the output
+    person's employment chance, capped at 1, with 0.5 where it has none.
+    ``counts`` replaces the landed age counts.  Every draw is keyed by ``doc_id:id``, so the output
     is the same under any partitioning or retry.
 
     The small inputs (the dense age counts and the smoothed profile, one row
@@ -87,7 +89,8 @@ def synthesize_microdata(
     computed, so the quantile pass and the final pass read the stored rows
     instead of recomputing the expansion.
     """
-    counts = newest_only(build_age_distribution_frame(spark, folder), spark, folder, "population")
+    if counts is None:
+        counts = newest_only(build_age_distribution_frame(spark, folder), spark, folder, "population")
     counts = materialize(counts.withColumn("year", F.coalesce("year", F.lit(UNKNOWN_YEAR))), "synthesis_counts")
     persons = numbered_persons(spark, folder, counts).select("doc_id", "municipality_id", "year", "age", F.col("row_id").alias("id"))
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("id").cast("string"))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from statsmith.plans import cubes, files, microdata, reports
+from statsmith.plans import cubes, files, microdata, reports, simulation
 from statsmith.session import table_path
 from statsmith.streaming.current_residents import current_residents_stream
 from statsmith.streaming.tax_totals import tax_totals_stream
@@ -93,3 +93,14 @@ def test_streams_read_a_table_stored_as_a_folder(spark, root, tmp_path):
     for stream in (tax_totals_stream, current_residents_stream):
         from_folder, from_file = stream(spark, str(tmp_path)), stream(spark, str(root / "sf0.001"))
         assert from_folder.count() == from_file.count() > 0
+
+
+def test_simulated_revenue_counts_the_newest_fetch_once(spark, landed):
+    rows = {r.municipality_id: r for r in simulation.simulate_tax_revenue_job(spark, landed).collect()}
+    persons = spark.read.parquet(table_path(spark, "simulated_persons")).collect()
+    assert set(rows) == {5} and (rows[5].people, rows[5].adults, rows[5].fixed_fees) == (3, 3, 3 * 34649)
+    assert len(persons) == 3 and all(0 <= p.municipal_tax <= p.income_tax for p in persons)
+    assert rows[5].total_tax == pytest.approx(sum(p.income_tax + p.capital_gains_tax + p.fixed_fees for p in persons))
+    errors = spark.read.parquet(table_path(spark, "simulated_income_errors")).where("tax_year = 2024 and age = 40 and err_wages is not null").collect()
+    assert {e.gender for e in errors} == {p.gender for p in persons}
+    assert all(e.err_wages == pytest.approx(e.wages - e.ref_wages) for e in errors)
