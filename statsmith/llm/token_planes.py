@@ -38,6 +38,9 @@ WORDS_KEPT = 1_200_000
 # Words encoded in one call.
 LINE_WORDS = 2000
 
+# A text whose ids are those of its lower-cased words if a tokenizer can encode word by word.
+PROBE = "Some  WORDS in\n\n Mixed\tcase"
+
 # Punctuation that may close a word; none of it belongs to a special token or a contraction.
 CLOSING = ".,;:!?*%$&#"
 
@@ -70,7 +73,7 @@ class WordEncoder:
 
     Such a tokenizer, which must also lower-case its input, encodes every word
     by itself, so each new word goes through the library once and is then
-    looked up.
+    looked up.  Other tokenizers raise ``ValueError``.
     """
 
     def __init__(self, definition: str):
@@ -78,7 +81,10 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
-        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        whole, *words = (e.ids for e in self.tokenizer.encode_batch([PROBE, *PROBE.lower().split()], add_special_tokens=False))
+        if not suffix or whole != sum(words, []):
+            raise ValueError("only tokenizers that lower-case, mark the ends of words and drop white space can encode word by word")
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 

@@ -1,5 +1,6 @@
 """Encoders and the token store against the tokenizers library."""
 
+import json
 import os
 import random
 import zlib
@@ -70,3 +71,14 @@ def test_stored_documents_come_back(spark, docs, texts, tmp_path, block_ids):
         assert (rows[i].start, zlib.crc32(rows[i].ids)) == (start, zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert len(rows) == len(texts)
+
+
+def test_word_encoder_refuses_other_tokenizers():
+    with open(BYTE_LEVEL, encoding="utf-8") as f:
+        byte_level = f.read()
+    with open(WORD_ENDS, encoding="utf-8") as f:
+        cased = json.loads(f.read())
+    cased["normalizer"] = None
+    for definition in (byte_level, json.dumps(cased)):
+        with pytest.raises(ValueError):
+            token_planes.WordEncoder(definition)
